@@ -243,3 +243,172 @@ def merge_instance_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sourcegauge.plans.outputs import write_and_read
 
     return write_and_read(spark, Corpus(spark, tables_dir).stored, "stored_results")
+
+
+# --- corpus-wide analyses --------------------------------------------------------------
+
+
+def library_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sourcegauge.operators.libraries import library_usage as usage
+
+    return usage(Corpus(spark, tables_dir).features)
+
+
+def top_libraries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sourcegauge.operators import libraries as LB
+
+    return LB.top_libraries(LB.library_usage(Corpus(spark, tables_dir).features))
+
+
+def library_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sourcegauge.operators.libraries import library_cooccurrence as cooc
+
+    return cooc(Corpus(spark, tables_dir).features)
+
+
+def frequent_library_sets(spark: SparkSession, tables_dir: str, min_support: float = 0.2, max_items: int = 3) -> DataFrame:
+    from sourcegauge.operators.libraries import frequent_library_sets as fls
+
+    return fls(Corpus(spark, tables_dir).features, min_support, max_items)
+
+
+def cross_repo_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sourcegauge.operators.duplicates import cross_repo_duplicate_lines as cross
+
+    return cross(Corpus(spark, tables_dir).features)
+
+
+def duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sourcegauge.operators.duplicates import duplicate_files as dup
+
+    return dup(Corpus(spark, tables_dir).python_files)
+
+
+def near_duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sourcegauge.operators.duplicates import near_duplicate_files as near
+
+    c = Corpus(spark, tables_dir)
+    return near(c.features, c.python_files)
+
+
+def fork_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sourcegauge.operators.duplicates import fork_families as forks
+
+    return forks(Corpus(spark, tables_dir).python_files)
+
+
+def corpus_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sourcegauge.operators.summary import corpus_summary as summary
+
+    c = Corpus(spark, tables_dir)
+    return summary(c.measures, c.features)
+
+
+def top_repos_by_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sourcegauge.operators.summary import top_repos_by_lines as top
+
+    return top(Corpus(spark, tables_dir).report)
+
+
+def parameter_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sourcegauge.operators.summary import parameter_histogram as hist
+
+    return hist(Corpus(spark, tables_dir).features)
+
+
+def metric_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sourcegauge.operators.summary import metric_quantiles as mq
+
+    return mq(Corpus(spark, tables_dir).report)
+
+
+def approx_library_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sourcegauge.operators.summary import approx_library_counts as alc
+
+    return alc(Corpus(spark, tables_dir).features)
+
+
+def approx_distinct_code_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sourcegauge.operators.summary import approx_distinct_code_lines as adc
+
+    return adc(Corpus(spark, tables_dir).features)
+
+
+def approx_code_duplication(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sourcegauge.operators.summary import approx_code_duplication as acd
+
+    c = Corpus(spark, tables_dir)
+    return acd(c.features, c.repositories)
+
+
+# --- sinks and whole jobs ------------------------------------------------------------
+
+
+def write_results_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sourcegauge.session import new_run_folder
+    from sourcegauge.sinks.results import append_jsonl
+
+    folder = new_run_folder(spark, "results")
+    return append_jsonl(Corpus(spark, tables_dir).report, folder, batch_id=0)
+
+
+def write_results_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sourcegauge.session import new_run_folder
+    from sourcegauge.sinks.results import write_legacy
+
+    folder = new_run_folder(spark, "results-legacy")
+    write_legacy(Corpus(spark, tables_dir).report, folder)
+    from sourcegauge.sinks.results import legacy_lines
+
+    # Pair each written line with its URL by reading the folder back.
+    written = spark.read.schema("line string").text(folder).withColumnRenamed("value", "line")
+    return written.join(legacy_lines(Corpus(spark, tables_dir).report), "line").select("repository_url", "line")
+
+
+def _stored_table(spark: SparkSession, c: Corpus) -> str:
+    from sourcegauge.session import new_run_folder
+    from sourcegauge.sinks.results import stored_from_merged
+
+    folder = new_run_folder(spark, "stored-results")
+    stored_from_merged(c.stored).write.parquet(folder)
+    return folder
+
+
+def upsert_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sourcegauge.sinks import results as R
+
+    c = Corpus(spark, tables_dir)
+    table = _stored_table(spark, c)
+    merged = R.upsert_results(spark, R.keyed(c.report), table)
+    return merged.select("repo_key", *R.LEGACY_FIELDS, "source")
+
+
+def legacy_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sourcegauge.plans.batch import legacy_comparison as compare
+
+    c = Corpus(spark, tables_dir)
+    return compare(c.stored, c.report)
+
+
+def repo_report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sourcegauge.plans.batch import repo_report_batch as batch
+    from sourcegauge.session import new_run_folder
+
+    c = Corpus(spark, tables_dir)
+    results = new_run_folder(spark, "results")
+    quarantine = new_run_folder(spark, "quarantine")
+    return batch(spark, c.url_list, c.result_log, c.repo_files, results, quarantine, batch_id=1)
+
+
+def refresh_changed_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sourcegauge.plans.batch import refresh_changed_repos as refresh
+    from sourcegauge.sinks import results as R
+
+    c = Corpus(spark, tables_dir)
+    table = _stored_table(spark, c)
+    due = refresh(spark, spark.read.parquet(table), c.repo_files)
+    from sourcegauge.plans.outputs import write_and_read
+
+    due = write_and_read(spark, due, "refresh-due")
+    R.upsert_results(spark, due.select("repo_key", *R.LEGACY_FIELDS), table)
+    return due
