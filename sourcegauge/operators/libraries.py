@@ -105,7 +105,7 @@ def frequent_library_sets(features: DataFrame, min_support: float = 0.2, max_ite
         )
         counts = grown.groupBy("items").agg(F.count(F.lit(1)).alias("n_repos")).where(F.col("n_repos") >= F.lit(threshold))
         results.append(counts)
-        level_rows = grown.join(broadcast_if_small(counts.select("items")), "items", "left_semi")
+        level_rows = cut_lineage(grown.join(broadcast_if_small(counts.select("items")), "items", "left_semi"))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

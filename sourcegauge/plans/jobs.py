@@ -412,3 +412,20 @@ def refresh_changed_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
     due = write_and_read(spark, due, "refresh-due")
     R.upsert_results(spark, due.select("repo_key", *R.LEGACY_FIELDS), table)
     return due
+
+
+# --- fetching ----------------------------------------------------------------------------
+
+
+def fetch_repos(spark: SparkSession, tables_dir: str, branch: str | None = "master") -> DataFrame:
+    """Clone every unseen repository of the uploaded list and store its files.
+
+    The fetched rows are written once to a table (every read of the fetch frame
+    would clone again) and returned read back.
+    """
+    from sourcegauge.plans.outputs import write_and_read
+    from sourcegauge.sources.checkouts import fetch_repos as fetch
+
+    c = Corpus(spark, tables_dir)
+    unseen = IN.unseen_repos(IN.dedup_urls(c.listed), c.done_keys)
+    return write_and_read(spark, fetch(unseen.select("repository_url"), branch=branch), "fetched_files")

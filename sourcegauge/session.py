@@ -8,7 +8,6 @@ setting gets a private folder, which is what tests and single-machine runs use.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -75,17 +74,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
-
-
-def executor_scratch_dir() -> str:
-    """Scratch space on the executor running the current task.
-
-    Spark points ``SPARK_LOCAL_DIRS`` (or ``LOCAL_DIRS`` on YARN) at the
-    executor's own disks; Python workers inherit it. Falls back to the worker's
-    temporary folder in local mode.
-    """
-    for var in ("SPARK_LOCAL_DIRS", "LOCAL_DIRS"):
-        value = os.environ.get(var)
-        if value:
-            return value.split(",")[0]
-    return tempfile.gettempdir()
