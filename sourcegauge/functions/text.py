@@ -1,9 +1,8 @@
 """Per-line column expressions.
 
-All are native Spark expressions (JVM-side, inside whole-stage codegen). The
-regular expressions are Java patterns; ``\\z`` anchors at the very end of the
-text, since ``$`` would also match before a trailing line separator such as
-U+2028.
+All are native Spark expressions (JVM-side, inside whole-stage codegen).
+Character-set trims are used instead of regular expressions wherever they say
+the same thing; the remaining patterns are Java regular expressions.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 # Characters with code points up to U+0020: controls, tab, form feed and space.
 LOW_CHARS = r"[\x00-\x20]"
+LOW_SET = "".join(chr(c) for c in range(0x21))
 
 # Assignment-like pattern: a word, one non-word character, '=', non-word
 # characters, a word; Unicode classes. The look-behind only skips start
@@ -50,7 +50,7 @@ def split_physical_lines(text) -> Column:
 
 def stripped(line) -> Column:
     """The line without leading characters up to U+0020."""
-    return F.regexp_replace(_col(line), "^" + LOW_CHARS + "+", "")
+    return F.ltrim(_col(line), F.lit(LOW_SET))
 
 
 def indent(line) -> Column:
@@ -60,11 +60,11 @@ def indent(line) -> Column:
 
 def trimmed(line) -> Column:
     """The line without leading and trailing characters up to U+0020."""
-    return F.regexp_replace(stripped(line), LOW_CHARS + r"+\z", "")
+    return F.btrim(_col(line), F.lit(LOW_SET))
 
 
 def is_blank(line) -> Column:
-    return stripped(line) == F.lit("")
+    return trimmed(line) == F.lit("")
 
 
 def is_fence(line) -> Column:
@@ -90,13 +90,13 @@ def starts_loop(trimmed_text) -> Column:
 
 def import_pieces(line) -> Column:
     """The raw line split at single spaces, trailing empty pieces dropped."""
-    return F.split(F.regexp_replace(_col(line), r" +\z", ""), " ", -1)
+    return F.split(F.rtrim(_col(line), F.lit(" ")), " ", -1)
 
 
 def import_token(line) -> Column:
     """Second space-separated piece of the raw line, if it holds a visible character."""
     second = F.get(import_pieces(line), 1)
-    return F.when(second.rlike(r"[^\x00-\x20]"), second)
+    return F.when(F.btrim(second, F.lit(LOW_SET)) != F.lit(""), second)
 
 
 def import_malformed(line) -> Column:
@@ -110,7 +110,7 @@ def param_count(line) -> Column:
     Trailing empty pieces are dropped, so ``a,b,`` is 2 and a lone ``,`` is 0.
     """
     inner = F.regexp_extract(_col(line), r"^[^(]*\(([^)]*)\)", 1)
-    body = F.regexp_replace(inner, r",+\z", "")
+    body = F.rtrim(inner, F.lit(","))
     return (
         F.when(inner == F.lit(""), F.lit(None).cast("int"))
         .when(body == F.lit(""), F.lit(0))
@@ -127,7 +127,7 @@ def assignment_count(line) -> Column:
 
 def repo_key(url) -> Column:
     """Last non-empty '/'-separated segment of a URL; empty when it is only slashes."""
-    return F.substring_index(F.regexp_replace(_col(url), r"/+\z", ""), "/", -1)
+    return F.substring_index(F.rtrim(_col(url), F.lit("/")), "/", -1)
 
 
 def file_extension(path) -> Column:

@@ -129,21 +129,61 @@ def duplication_pct(n, d) -> F.Column:
     return F.when(n > 0, (n - d).cast("double") * F.lit(100.0) / n.cast("double"))
 
 
+def repo_text_groups(features: DataFrame) -> DataFrame:
+    """Lines grouped by ``(repository_url, line_class, line)``.
+
+    Every per-line feature except the nesting mark depends only on the text
+    and class, so one row per group carries them, with the group's size, its
+    counted loops, its first position and the number of files starting in it
+    (first lines and empty-file placeholders). The shuffle is keyed by the
+    text, so a huge repository spreads over all partitions, and map-side
+    partial aggregation collapses repeated lines before they move.
+    """
+    return features.groupBy("repository_url", "line_class", "line").agg(
+        F.count("line_no").alias("n"),
+        F.count_if(F.col("counted")).alias("counted"),
+        F.count_if(F.col("line_no").isNull() | (F.col("line_no") == 1)).alias("files"),
+        F.min(F.when(F.col("token").isNotNull(), F.struct("path", "line_no"))).alias("first"),
+        F.first("token", ignorenulls=True).alias("token"),
+        F.first("param_count", ignorenulls=True).alias("param_count"),
+        F.first("n_assign", ignorenulls=True).alias("n_assign"),
+        F.max(F.col("malformed").cast("int")).alias("malformed"),
+    )
+
+
 def repo_measures(features: DataFrame, repos: DataFrame) -> DataFrame:
     """All per-repository figures, one row per repository of ``repos``.
 
-    ``repos`` has ``repository_url`` and ``fetch_error``. Columns are the
-    additive totals plus the six metrics; missing totals become 0.
+    ``repos`` has ``repository_url`` and ``fetch_error``. Two aggregations:
+    per (repository, class, text), then per repository. The nesting factor is
+    the mean of per-file loop counts, i.e. all counted loops over the number
+    of Python files. Libraries are the distinct tokens ordered by first
+    occurrence (path, then line number).
     """
-    totals = repo_file_totals(features)
-    distinct = repo_distinct_code(features)
-    libs = repo_libraries(features, repos)
-    joined = repos.select("repository_url", "fetch_error").join(totals, "repository_url", "left").join(
-        distinct, "repository_url", "left"
-    ).join(libs, "repository_url", "left")
+    groups = repo_text_groups(features)
+    n = F.col("n")
+    is_code = F.col("line_class") == "code"
+    ordered_tokens = F.array_sort(F.collect_list(F.when(F.col("token").isNotNull(), F.struct("first", "token"))))
+    totals = groups.groupBy("repository_url").agg(
+        F.sum("files").alias("python_files"),
+        F.sum(n).alias("physical_lines"),
+        F.sum(F.when(is_code, n)).alias("code_lines"),
+        F.count_if(is_code).alias("n_distinct"),
+        F.sum("counted").alias("counted"),
+        F.sum(F.when(F.col("param_count").isNotNull(), n)).alias("param_samples"),
+        F.sum(n * F.col("param_count")).alias("param_sum"),
+        F.sum(n * F.col("n_assign")).alias("assign_sum"),
+        F.sum(F.when(F.col("malformed") == 1, n)).alias("malformed_imports"),
+        F.sum(F.when(F.col("line_class") == "fence", n)).alias("fence"),
+        F.sum(F.when(F.col("line_class") == "comment", n)).alias("comment"),
+        F.sum(F.when(F.col("line_class") == "docstring", n)).alias("docstring"),
+        F.sum(F.when(F.col("line_class") == "blank", n)).alias("blank"),
+        F.array_distinct(F.transform(ordered_tokens, lambda x: x["token"])).alias("libraries"),
+    )
+    joined = repos.select("repository_url", "fetch_error").join(totals, "repository_url", "left")
 
     def z(name):
-        return F.coalesce(F.col(name), _zero())
+        return F.coalesce(F.col(name), _zero()).cast("long")
 
     return joined.select(
         "repository_url",
@@ -158,8 +198,8 @@ def repo_measures(features: DataFrame, repos: DataFrame) -> DataFrame:
         z("n_distinct").alias("n_distinct"),
         z("param_samples").alias("n_samples"),
         z("malformed_imports").alias("malformed_import_lines"),
-        "libraries",
-        F.coalesce(F.col("nesting_factor"), F.lit(0.0)).cast("double").alias("nesting_factor"),
+        F.coalesce("libraries", F.array().cast("array<string>")).alias("libraries"),
+        F.when(z("python_files") > 0, z("counted") / z("python_files")).otherwise(F.lit(0.0)).alias("nesting_factor"),
         duplication_pct(z("code_lines"), z("n_distinct")).alias("code_duplication"),
         F.when(z("param_samples") > 0, z("param_sum") / z("param_samples")).otherwise(F.lit(0.0)).alias(
             "average_parameters"

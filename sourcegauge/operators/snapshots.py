@@ -96,7 +96,7 @@ def repo_inventory(repo_files: DataFrame, snapshot: DataFrame, suffix: str = ".p
         F.coalesce(F.sum(F.when(F.col("path").isNotNull(), size)), F.lit(0)).cast("long").alias("total_bytes"),
         F.count_if(is_py).alias("n_python_files"),
         F.coalesce(F.sum(F.when(is_py, size)), F.lit(0)).cast("long").alias("python_bytes"),
-        F.count_if(is_py & (size == 0)).alias("n_empty_python_files"),
+        F.count_if(is_py & (F.length("content") == 0)).alias("n_empty_python_files"),
     )
     fetches = repo_files.groupBy("repository_url").agg(F.count_distinct("fetch_id").alias("n_fetches"))
     return per_repo.join(fetches, "repository_url", "left").select(

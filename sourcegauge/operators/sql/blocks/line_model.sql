@@ -13,7 +13,7 @@ src_lines AS (
   SELECT repository_url, path, generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line FROM split
 ),
 empty_files AS (
-  SELECT repository_url, path FROM split WHERE len(lines) = 0
+  SELECT repository_url, path FROM split WHERE lines IS NULL OR len(lines) = 0
 ),
 state AS (
   SELECT *,
