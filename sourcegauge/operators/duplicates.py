@@ -59,9 +59,11 @@ def _ceil_fraction(n, num: int, den: int):
 def similar_set_pairs(sets: DataFrame, num: int, den: int) -> DataFrame:
     """Pairs ``(a, b)`` with ``a < b`` of set ids whose Jaccard index is at least ``num/den``.
 
-    ``sets`` holds one row per distinct ``(id, elem)``. Returns ``a, b,
-    inter, n_a, n_b, similarity``.
+    ``sets`` holds one row per distinct ``(id, elem)``; it is read several
+    times, so it is materialised first. Returns ``a, b, inter, n_a, n_b,
+    similarity``.
     """
+    sets = cut_lineage(sets)
     sizes = sets.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
     freq = sets.groupBy("elem").agg(F.count(F.lit(1)).alias("df"))
     ranked = sets.join(freq, "elem").join(sizes, "id")
@@ -73,7 +75,9 @@ def similar_set_pairs(sets: DataFrame, num: int, den: int) -> DataFrame:
     pb = prefix.select(F.col("id").alias("b"), "elem", F.col("n").alias("n_b"))
     # Sizes must allow the threshold: den * min >= num * max.
     size_ok = (F.least("n_a", "n_b") * F.lit(den)) >= (F.greatest("n_a", "n_b") * F.lit(num))
-    candidates = pa.join(pb, "elem").where((F.col("a") < F.col("b")) & size_ok).select("a", "b", "n_a", "n_b").distinct()
+    candidates = cut_lineage(
+        pa.join(pb, "elem").where((F.col("a") < F.col("b")) & size_ok).select("a", "b", "n_a", "n_b").distinct()
+    )
 
     ea = sets.select(F.col("id").alias("a"), "elem")
     eb = sets.select(F.col("id").alias("b"), "elem")
