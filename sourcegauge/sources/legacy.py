@@ -45,8 +45,8 @@ def parse_legacy_lines(result_log: DataFrame) -> DataFrame:
     good = (
         F.col("l").isNotNull()
         & F.col("l." + _CORRUPT).isNull()
-        & F.col("body").startswith("{")
-        & F.col("body").endswith("}")
+        & F.col("body").rlike(r"^\s*\{")
+        & F.col("body").rlike(r"\}\s*\z")
         & F.col("l.repository_url").isNotNull()
         & F.col("u")
     )
