@@ -71,7 +71,7 @@ def skipped_url_audit(listed: DataFrame, done_keys: DataFrame) -> DataFrame:
         .agg(F.min("seq").alias("winner_seq"))
     )
     done = done_keys.select("repo_key").withColumn("is_done", F.lit(True))
-    joined = keyed.join(winners, "repo_key", "left").join(broadcast_if_small(done), "repo_key", "left")
+    joined = keyed.join(broadcast_if_small(winners), "repo_key", "left").join(broadcast_if_small(done), "repo_key", "left")
     outcome = (
         F.when(F.col("repo_key") == F.lit(""), F.lit("empty_key"))
         .when(F.col("is_done").isNotNull(), F.lit("done"))

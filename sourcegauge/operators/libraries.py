@@ -70,7 +70,8 @@ def token_pairs_in_repos(pairs_input: DataFrame, cell_tokens: int = PAIR_CELL_TO
 
 def library_cooccurrence(features: DataFrame) -> DataFrame:
     """Per unordered pair of distinct tokens (``lib_a < lib_b``): repositories holding both."""
-    pairs = token_pairs_in_repos(repo_tokens(features))
+    # The distinct (repository, token) table is read twice (sizes and cells).
+    pairs = token_pairs_in_repos(cut_lineage(repo_tokens(features)))
     return pairs.groupBy("lib_a", "lib_b").agg(F.count(F.lit(1)).alias("n_repos"))
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sourcegauge.functions import text
 from sourcegauge.operators.lines import FILE_KEYS
 
 
@@ -130,24 +131,32 @@ def duplication_pct(n, d) -> F.Column:
 
 
 def repo_text_groups(features: DataFrame) -> DataFrame:
-    """Lines grouped by ``(repository_url, line_class, line)``.
-
-    Every per-line feature except the nesting mark depends only on the text
-    and class, so one row per group carries them, with the group's size, its
-    counted loops, its first position and the number of files starting in it
-    (first lines and empty-file placeholders). The shuffle is keyed by the
-    text, so a huge repository spreads over all partitions, and map-side
-    partial aggregation collapses repeated lines before they move.
+    """Lines grouped by ``(repository_url, line_class, line)``, and also by path
+    for lines that carry an import token.
+
+    Every per-line feature except the nesting mark is a function of the class
+    and text, so it is recomputed once per group afterwards instead of being
+    aggregated; the aggregates are all numeric, which keeps this a hash
+    aggregate. Import-token groups keep their path and first line number, the
+    occurrence order of the libraries figure. The shuffle is keyed by the text,
+    so a huge repository spreads over all partitions, and map-side partial
+    aggregation collapses repeated lines before they move.
     """
-    return features.groupBy("repository_url", "line_class", "line").agg(
+    token_path = F.when(F.col("token").isNotNull(), F.col("path")).alias("token_path")
+    groups = features.groupBy("repository_url", "line_class", "line", token_path).agg(
         F.count("line_no").alias("n"),
         F.count_if(F.col("counted")).alias("counted"),
         F.count_if(F.col("line_no").isNull() | (F.col("line_no") == 1)).alias("files"),
-        F.min(F.when(F.col("token").isNotNull(), F.struct("path", "line_no"))).alias("first"),
-        F.first("token", ignorenulls=True).alias("token"),
-        F.first("param_count", ignorenulls=True).alias("param_count"),
-        F.first("n_assign", ignorenulls=True).alias("n_assign"),
-        F.max(F.col("malformed").cast("int")).alias("malformed"),
+        F.min("line_no").alias("first_no"),
+    )
+    is_code = F.col("line_class") == "code"
+    is_import = is_code & text.starts_import(text.trimmed("line"))
+    return groups.select(
+        "*",
+        F.when(is_import, text.import_token("line")).alias("token"),
+        F.when(text.is_def_line("line"), text.param_count("line")).alias("param_count"),
+        text.assignment_count("line").alias("n_assign"),
+        (is_import & text.import_malformed("line")).alias("malformed"),
     )
 
 
@@ -163,22 +172,31 @@ def repo_measures(features: DataFrame, repos: DataFrame) -> DataFrame:
     groups = repo_text_groups(features)
     n = F.col("n")
     is_code = F.col("line_class") == "code"
-    ordered_tokens = F.array_sort(F.collect_list(F.when(F.col("token").isNotNull(), F.struct("first", "token"))))
+    has_token = F.col("token_path").isNotNull()
+    token_groups = F.collect_list(
+        F.when(has_token, F.struct(F.col("token_path").alias("path"), F.col("first_no"), F.col("token"), F.col("line")))
+    )
     totals = groups.groupBy("repository_url").agg(
         F.sum("files").alias("python_files"),
         F.sum(n).alias("physical_lines"),
         F.sum(F.when(is_code, n)).alias("code_lines"),
-        F.count_if(is_code).alias("n_distinct"),
+        F.count_if(is_code & ~has_token).alias("plain_distinct"),
         F.sum("counted").alias("counted"),
         F.sum(F.when(F.col("param_count").isNotNull(), n)).alias("param_samples"),
         F.sum(n * F.col("param_count")).alias("param_sum"),
         F.sum(n * F.col("n_assign")).alias("assign_sum"),
-        F.sum(F.when(F.col("malformed") == 1, n)).alias("malformed_imports"),
+        F.sum(F.when(F.col("malformed"), n)).alias("malformed_imports"),
         F.sum(F.when(F.col("line_class") == "fence", n)).alias("fence"),
         F.sum(F.when(F.col("line_class") == "comment", n)).alias("comment"),
         F.sum(F.when(F.col("line_class") == "docstring", n)).alias("docstring"),
         F.sum(F.when(F.col("line_class") == "blank", n)).alias("blank"),
-        F.array_distinct(F.transform(ordered_tokens, lambda x: x["token"])).alias("libraries"),
+        F.array_sort(token_groups).alias("token_groups"),
+    ).select(
+        "*",
+        (F.col("plain_distinct") + F.size(F.array_distinct(F.transform("token_groups", lambda x: x["line"])))).alias(
+            "n_distinct"
+        ),
+        F.array_distinct(F.transform("token_groups", lambda x: x["token"])).alias("libraries"),
     )
     joined = repos.select("repository_url", "fetch_error").join(totals, "repository_url", "left")
 

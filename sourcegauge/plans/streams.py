@@ -53,10 +53,12 @@ def ingest_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_repo_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_folder(spark, "stream_repo_reports")
     c = Corpus(spark, tables_dir)
+    # Measure the fetched snapshots once into a per-repository table.
+    c.report.write.parquet(f"{run}/reports")
     query = Q.stream_repo_reports(
         spark,
         _queue(spark, tables_dir),
-        c.repo_files,
+        spark.read.parquet(f"{run}/reports"),
         c.done_keys,
         f"{run}/results",
         f"{run}/quarantine",

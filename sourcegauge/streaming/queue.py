@@ -130,21 +130,27 @@ def close_open_windows(emitted: DataFrame, records_batch: DataFrame) -> DataFram
 def stream_repo_reports(
     spark: SparkSession,
     records: DataFrame,
-    repo_files: DataFrame,
+    reports: DataFrame,
     done_keys: DataFrame,
     results: str,
     quarantine: str,
     checkpoint: str,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Measure each new repository key once as URL records arrive.
+    """Emit each new repository key's record once as URL records arrive.
+
+    ``reports`` is a stored table of report rows (``repo_report`` of the fetched
+    snapshots, one row per repository URL); each micro-batch only joins its new
+    URLs against it, so a batch costs a join with a per-repository table, not a
+    pass over the files. A URL without a report gets the zero record.
 
     Keyed state holds every key seen (rejected records are keyed by their
     position, so redeliveries are dropped too). Each micro-batch writes its
-    rejected records to ``quarantine/batch=<id>`` and the reports of its new,
+    rejected records to ``quarantine/batch=<id>`` and the records of its new,
     not yet stored keys to ``results/batch=<id>`` as JSON Lines.
     """
-    from sourcegauge.plans.batch import REPORT_COLUMNS, measure_urls
+    from sourcegauge.operators.common import broadcast_if_small
+    from sourcegauge.plans.batch import REPORT_COLUMNS, zero_report
 
     keyed = _keyed(records)
     ok = _accepted(keyed)
@@ -152,15 +158,15 @@ def stream_repo_reports(
         F.concat(F.lit("r:"), F.col("partition").cast("string"), F.lit(":"), F.col("offset").cast("string"))
     )
     firsts = keyed.withColumn("dedup_key", dedup_key).withColumn("ok", ok).dropDuplicates(["dedup_key"])
-    done = done_keys.select("repo_key").distinct()
+    done = broadcast_if_small(done_keys.select("repo_key").distinct())
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rejects = IN.queue_rejects(batch.where(~F.col("ok")).select("repository_url", "partition", "offset"))
         rejects.write.mode("overwrite").parquet(R.batch_folder(quarantine, batch_id))
         new = batch.where(F.col("ok")).select("repo_key", "repository_url").join(done, "repo_key", "left_anti")
-        report = measure_urls(spark, repo_files, new)
-        records_out = new.join(report, "repository_url").select(*REPORT_COLUMNS)
-        R.append_jsonl(records_out, results, batch_id)
+        measured = new.join(reports.select(*REPORT_COLUMNS), "repository_url")
+        missing = zero_report(new.join(reports.select("repository_url"), "repository_url", "left_anti"))
+        R.append_jsonl(measured.select(*REPORT_COLUMNS).unionByName(missing), results, batch_id)
 
     return _start(firsts.writeStream.foreachBatch(process), checkpoint, available_now).start()
 

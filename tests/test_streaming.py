@@ -106,11 +106,14 @@ def test_ingest_rate_by_hour(spark, landing):
 def test_stream_repo_reports(spark, landing, small_tables):
     corpus = Corpus(spark, small_tables)
     done = corpus.done_keys
+    reports_table = tempfile.mkdtemp(prefix="reports-") + "/t"
+    corpus.report.write.parquet(reports_table)
+    reports = spark.read.parquet(reports_table)
     run = _run_twice(
         spark,
         landing,
         lambda s, r: Q.stream_repo_reports(
-            spark, s, corpus.repo_files, done, f"{r}/results", f"{r}/quarantine", f"{r}/checkpoint", available_now=True
+            spark, s, reports, done, f"{r}/results", f"{r}/quarantine", f"{r}/checkpoint", available_now=True
         ),
     )
     got = Q.read_stream_reports(spark, f"{run}/results").collect()
