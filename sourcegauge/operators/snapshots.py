@@ -128,8 +128,10 @@ def file_extension_counts(snapshot: DataFrame) -> DataFrame:
 def changed_repos(repo_files: DataFrame, suffix: str = ".py") -> DataFrame:
     """Repositories whose newest fetch changed their Python files against the fetch before.
 
-    Fetches are ranked per repository on the small fetch table; only the two
-    newest fetches' Python files are compared, by path and SHA-256 of content.
+    Fetches are ranked per repository on the small fetch table (one row per
+    fetch); the Python files of the two newest fetches are read once, hashed
+    (SHA-256), and folded per (repository, path) into "in new", "in old" and
+    the two hashes, so no join of file rows is needed.
     """
     fetches = repo_files.select("repository_url", "fetch_id", "fetched_at").distinct()
     ranked = fetches.withColumn(
@@ -146,26 +148,26 @@ def changed_repos(repo_files: DataFrame, suffix: str = ".py") -> DataFrame:
         )
         .where(F.col("old_fetch_id").isNotNull())
     )
-    wanted = ranked.select("fetch_id")
+    compared = broadcast_if_small(
+        pairs.select(F.col("new_fetch_id").alias("fetch_id"), F.lit(1).alias("r")).unionByName(
+            pairs.select(F.col("old_fetch_id").alias("fetch_id"), F.lit(2).alias("r"))
+        )
+    )
     files = (
         repo_files.where(F.lower(F.col("path")).endswith(suffix))
-        .join(broadcast_if_small(wanted), "fetch_id", "left_semi")
-        .select("repository_url", "fetch_id", "path", F.sha2("content", 256).alias("h"))
-        .distinct()
+        .join(compared, "fetch_id")
+        .select("repository_url", "path", "r", F.sha2("content", 256).alias("h"))
     )
-    new = files.join(pairs.select("repository_url", F.col("new_fetch_id").alias("fetch_id")), ["repository_url", "fetch_id"], "left_semi")
-    old = files.join(pairs.select("repository_url", F.col("old_fetch_id").alias("fetch_id")), ["repository_url", "fetch_id"], "left_semi")
-    cmp = new.alias("n").join(
-        old.alias("o"),
-        (F.col("n.repository_url") == F.col("o.repository_url")) & (F.col("n.path") == F.col("o.path")),
-        "full_outer",
+    per_path = files.groupBy("repository_url", "path").agg(
+        F.max(F.col("r") == 1).alias("in_new"),
+        F.max(F.col("r") == 2).alias("in_old"),
+        F.max(F.when(F.col("r") == 1, F.col("h"))).alias("h_new"),
+        F.max(F.when(F.col("r") == 2, F.col("h"))).alias("h_old"),
     )
-    diff = cmp.groupBy(F.coalesce(F.col("n.repository_url"), F.col("o.repository_url")).alias("repository_url")).agg(
-        F.count_if(F.col("o.path").isNull()).alias("n_added"),
-        F.count_if(F.col("n.path").isNull()).alias("n_removed"),
-        F.count_if(F.col("n.path").isNotNull() & F.col("o.path").isNotNull() & (F.col("n.h") != F.col("o.h"))).alias(
-            "n_modified"
-        ),
+    diff = per_path.groupBy("repository_url").agg(
+        F.count_if(F.col("in_new") & ~F.col("in_old")).alias("n_added"),
+        F.count_if(F.col("in_old") & ~F.col("in_new")).alias("n_removed"),
+        F.count_if(F.col("in_new") & F.col("in_old") & (F.col("h_new") != F.col("h_old"))).alias("n_modified"),
     )
     return (
         pairs.join(diff, "repository_url", "left")
