@@ -1,9 +1,9 @@
 """The derived frames of one tables folder, built once and shared by the jobs.
 
 Every frame is a lazy plan over the raw tables; nothing is computed until a job
-writes or collects. Jobs that read the same derived frame several times (the
-report reads the line table three ways) rely on Spark reusing the identical
-file-level shuffle, or on ``materialise_lines`` for a written line table.
+writes or collects. A pipeline that runs several metric jobs over one corpus
+calls ``materialise_lines`` once, so later jobs read the written line table
+instead of recomputing the decoding, splitting and windows.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sourcegauge.operators import lines as L
 from sourcegauge.operators import metrics as M
@@ -107,25 +106,17 @@ class Corpus:
         return stored_keys(self.legacy_records)
 
     def materialise_lines(self, folder: str) -> DataFrame:
-        """Write the line table as Parquet under ``folder`` and read it back.
+        """Write the line table as Parquet under ``folder``, partitioned by
+        ``line_class``, and use it from then on.
 
         Written after the file-level shuffle, so each output file holds whole
-        source files; metric jobs read it without recomputing the windows.
+        source files; jobs that need one class (code lines for lines of code
+        and duplication, say) read only that partition, and no job recomputes
+        the windows.
         """
-        L.feature_columns(self.features).write.mode("overwrite").parquet(folder)
-        written = self.spark.read.parquet(folder)
+        L.feature_columns(self.features).write.mode("overwrite").partitionBy("line_class").parquet(folder)
+        written = self.spark.read.parquet(folder).select(*L.feature_columns(self.features).columns)
         self.__dict__["features"] = written
         for name in ("measures", "report", "libraries"):
             self.__dict__.pop(name, None)
         return written
-
-
-def keyed_report(report: DataFrame) -> DataFrame:
-    """Report rows with ``repo_key``; empty keys dropped and, per key, the row with
-    the smallest repository_url kept."""
-    from sourcegauge.functions import text
-
-    keyed = report.withColumn("repo_key", text.repo_key(F.col("repository_url"))).where(F.col("repo_key") != F.lit(""))
-    cols = [c for c in report.columns]
-    best = keyed.groupBy("repo_key").agg(F.min(F.struct(*cols)).alias("r"))
-    return best.select("repo_key", *[F.col("r." + c).alias(c) for c in cols])
