@@ -429,3 +429,18 @@ def fetch_repos(spark: SparkSession, tables_dir: str, branch: str | None = "mast
     c = Corpus(spark, tables_dir)
     unseen = IN.unseen_repos(IN.dedup_urls(c.listed), c.done_keys)
     return write_and_read(spark, fetch(unseen.select("repository_url"), branch=branch), "fetched_files")
+
+
+# --- module and host views -------------------------------------------------------------------
+
+
+def module_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sourcegauge.operators.modules import module_usage as usage
+
+    return usage(Corpus(spark, tables_dir).features)
+
+
+def host_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sourcegauge.operators.modules import host_summary as hosts
+
+    return hosts(Corpus(spark, tables_dir).measures)
