@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sourcegauge import schemas
+from sourcegauge.functions import text
 from sourcegauge.operators import intake as IN
 from sourcegauge.operators.common import broadcast_if_small
 from sourcegauge.plans.corpus import Corpus
 from sourcegauge.sinks import results as R
 from sourcegauge.sources import intake as I
+from sourcegauge.session import cut_lineage
 from sourcegauge.sources import legacy
 
 REPORT_COLUMNS = [f.name for f in schemas.REPO_REPORT.fields]
@@ -42,7 +44,8 @@ def measure_urls(spark: SparkSession, repo_files: DataFrame, urls: DataFrame) ->
     wanted = broadcast_if_small(urls.select("repository_url").distinct())
     subset = repo_files.join(wanted, "repository_url", "left_semi")
     measured = Corpus(spark, "", repo_files=subset).report
-    missing = zero_report(urls.select("repository_url").distinct().join(measured.select("repository_url"), "repository_url", "left_anti"))
+    fetched = subset.select("repository_url").distinct()
+    missing = zero_report(urls.select("repository_url").distinct().join(fetched, "repository_url", "left_anti"))
     return measured.unionByName(missing)
 
 
@@ -65,11 +68,12 @@ def repo_report_batch(
     legacy_keys = IN.stored_keys(legacy.read_legacy_results(result_log))
     own_keys = IN.stored_keys(_earlier_batches(spark, results_folder, batch_id))
     done = legacy_keys.unionByName(own_keys).distinct()
-    unseen = IN.unseen_repos(IN.dedup_urls(listed), done)
+    # One row per new key; read by the size check, the measuring and the output.
+    unseen = cut_lineage(IN.unseen_repos(IN.dedup_urls(listed), done))
     report = measure_urls(spark, repo_files, unseen)
-    records = unseen.select("repo_key", "repository_url").join(report, "repository_url", "left")
+    records = unseen.select("repository_url").join(report, "repository_url", "left")
     appended = R.append_jsonl(records.select(*REPORT_COLUMNS), results_folder, batch_id)
-    return appended.join(unseen.select("repo_key", "repository_url"), "repository_url").select("repo_key", *REPORT_COLUMNS)
+    return appended.select(text.repo_key(F.col("repository_url")).alias("repo_key"), *REPORT_COLUMNS)
 
 
 def _earlier_batches(spark: SparkSession, results_folder: str, batch_id: str | int) -> DataFrame:
@@ -92,7 +96,7 @@ def refresh_changed_repos(
     due = keyed.join(stored, "repo_key", "left").where(
         F.col("stored_at").isNull() | (F.col("fetched_at") > F.col("stored_at"))
     )
-    winners = due.groupBy("repo_key").agg(F.min("repository_url").alias("repository_url"))
+    winners = cut_lineage(due.groupBy("repo_key").agg(F.min("repository_url").alias("repository_url")))
     report = measure_urls(spark, repo_files, winners)
     return winners.join(report, "repository_url").select("repo_key", *REPORT_COLUMNS)
 
