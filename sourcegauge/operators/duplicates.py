@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sourcegauge.session import cut_lineage
+from sourcegauge.session import cut_lineage, materialise
 
 
 def cross_repo_duplicate_lines(features: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def similar_set_pairs(sets: DataFrame, num: int, den: int) -> DataFrame:
     times, so it is materialised first. Returns ``a, b, inter, n_a, n_b,
     similarity``.
     """
-    sets = cut_lineage(sets)
+    sets = materialise(sets, "similarity-sets")
     sizes = sets.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
     freq = sets.groupBy("elem").agg(F.count(F.lit(1)).alias("df"))
     ranked = sets.join(freq, "elem").join(sizes, "id")
@@ -75,8 +75,9 @@ def similar_set_pairs(sets: DataFrame, num: int, den: int) -> DataFrame:
     pb = prefix.select(F.col("id").alias("b"), "elem", F.col("n").alias("n_b"))
     # Sizes must allow the threshold: den * min >= num * max.
     size_ok = (F.least("n_a", "n_b") * F.lit(den)) >= (F.greatest("n_a", "n_b") * F.lit(num))
-    candidates = cut_lineage(
-        pa.join(pb, "elem").where((F.col("a") < F.col("b")) & size_ok).select("a", "b", "n_a", "n_b").distinct()
+    candidates = materialise(
+        pa.join(pb, "elem").where((F.col("a") < F.col("b")) & size_ok).select("a", "b", "n_a", "n_b").distinct(),
+        "similarity-candidates",
     )
 
     ea = sets.select(F.col("id").alias("a"), "elem")

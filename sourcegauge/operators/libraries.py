@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sourcegauge.operators.common import broadcast_if_small, top_k
-from sourcegauge.session import cut_lineage
+from sourcegauge.session import cut_lineage, materialise
 
 # Distinct tokens of one repository handled by one join cell when pairs are
 # enumerated; a repository with more tokens is split over a grid of cells.
@@ -71,7 +71,7 @@ def token_pairs_in_repos(pairs_input: DataFrame, cell_tokens: int = PAIR_CELL_TO
 def library_cooccurrence(features: DataFrame) -> DataFrame:
     """Per unordered pair of distinct tokens (``lib_a < lib_b``): repositories holding both."""
     # The distinct (repository, token) table is read twice (sizes and cells).
-    pairs = token_pairs_in_repos(cut_lineage(repo_tokens(features)))
+    pairs = token_pairs_in_repos(materialise(repo_tokens(features), "repo-tokens"))
     return pairs.groupBy("lib_a", "lib_b").agg(F.count(F.lit(1)).alias("n_repos"))
 
 
@@ -85,7 +85,7 @@ def frequent_library_sets(features: DataFrame, min_support: float = 0.2, max_ite
     count per repository divided by ``min_support``.
     """
     # The distinct (repository, token) pairs are read once per level; keep them.
-    pairs = cut_lineage(repo_tokens(features))
+    pairs = materialise(repo_tokens(features), "repo-tokens")
     n_total = pairs.select("repository_url").distinct().count()
     threshold = float(min_support) * float(n_total)
     if n_total == 0:

@@ -129,7 +129,9 @@ def line_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sourcegauge.session import new_run_folder
 
     c = Corpus(spark, tables_dir)
-    return c.materialise_lines(new_run_folder(spark, "line_features"))
+    # The written table keeps empty-file placeholder rows (they count files);
+    # the job's rows are the physical lines.
+    return L.only_lines(c.materialise_lines(new_run_folder(spark, "line_features")))
 
 
 # --- per-file and per-repository metrics ---------------------------------------------

@@ -77,5 +77,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder under the checkpoint root
+    and return the table: a lineage cut that stores large intermediates
+    columnar and compressed."""
+    folder = new_run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
