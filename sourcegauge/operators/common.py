@@ -53,3 +53,42 @@ def top_k(df: DataFrame, k: int, order: list[Column], rank_name: str = "rank") -
     """
     best = df.orderBy(*order).limit(k)
     return best.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+# Items of one group handled by one join cell when pairs inside the group are
+# enumerated; a bigger group is split over a grid of cells.
+PAIR_CELL_ITEMS = 256
+
+
+def pairs_within_groups(
+    rows: DataFrame, group: str, item: str, extra: list[str] | None = None, cell_items: int = PAIR_CELL_ITEMS
+) -> DataFrame:
+    """Every two distinct items of one group: ``group, <item>_a, <item>_b`` (with
+    ``item_a < item_b``) plus each side's ``extra`` columns suffixed ``_a``/``_b``.
+
+    ``rows`` holds distinct ``(group, item)``. A group's items are hashed into
+    ``s`` buckets, ``s`` growing with the group's size; each left row is copied
+    to the ``s`` cells of its grid row and each right row to the ``s`` cells of
+    its grid column, so every pair meets in exactly one cell and a large group's
+    pairs are spread over ``s * s`` join keys instead of one task.
+    """
+    extra = extra or []
+    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("__k"))
+    sized = rows.join(sizes, group).withColumn(
+        "__s", F.greatest(F.lit(1), F.ceil(F.col("__k") / F.lit(cell_items)).cast("int"))
+    )
+    bucket = F.pmod(F.xxhash64(item), F.col("__s").cast("long")).cast("int")
+    cells = F.sequence(F.lit(0), F.col("__s") - 1)
+    left = sized.select(
+        group, F.col(item).alias(f"{item}_a"), *[F.col(c).alias(f"{c}_a") for c in extra],
+        bucket.alias("__i"), F.explode(cells).alias("__j"),
+    )
+    right = sized.select(
+        group, F.col(item).alias(f"{item}_b"), *[F.col(c).alias(f"{c}_b") for c in extra],
+        F.explode(cells).alias("__i"), bucket.alias("__j"),
+    )
+    return (
+        left.join(right, [group, "__i", "__j"])
+        .where(F.col(f"{item}_a") < F.col(f"{item}_b"))
+        .drop("__i", "__j")
+    )

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sourcegauge.operators.common import pairs_within_groups
 from sourcegauge.session import cut_lineage, materialise
 
 
@@ -71,14 +72,14 @@ def similar_set_pairs(sets: DataFrame, num: int, den: int) -> DataFrame:
     order = Window.partitionBy("id").orderBy("df", "elem")
     prefix = ranked.withColumn("r", F.row_number().over(order)).where(F.col("r") <= prefix_len).select("id", "elem", "n")
 
-    pa = prefix.select(F.col("id").alias("a"), "elem", F.col("n").alias("n_a"))
-    pb = prefix.select(F.col("id").alias("b"), "elem", F.col("n").alias("n_b"))
-    # Sizes must allow the threshold: den * min >= num * max.
-    size_ok = (F.least("n_a", "n_b") * F.lit(den)) >= (F.greatest("n_a", "n_b") * F.lit(num))
-    candidates = materialise(
-        pa.join(pb, "elem").where((F.col("a") < F.col("b")) & size_ok).select("a", "b", "n_a", "n_b").distinct(),
-        "similarity-candidates",
+    # Sets sharing a prefix element; a very common element's pairs are spread
+    # over a grid of join cells. Sizes must allow the threshold:
+    # den * min >= num * max.
+    shared_prefix = pairs_within_groups(prefix, "elem", "id", ["n"]).select(
+        F.col("id_a").alias("a"), F.col("id_b").alias("b"), "n_a", "n_b"
     )
+    size_ok = (F.least("n_a", "n_b") * F.lit(den)) >= (F.greatest("n_a", "n_b") * F.lit(num))
+    candidates = materialise(shared_prefix.where(size_ok).distinct(), "similarity-candidates")
 
     ea = sets.select(F.col("id").alias("a"), "elem")
     eb = sets.select(F.col("id").alias("b"), "elem")

@@ -10,14 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sourcegauge.operators.common import broadcast_if_small, top_k
+from sourcegauge.operators.common import broadcast_if_small, pairs_within_groups, top_k
 from sourcegauge.session import cut_lineage, materialise
 
-# Distinct tokens of one repository handled by one join cell when pairs are
-# enumerated; a repository with more tokens is split over a grid of cells.
-PAIR_CELL_TOKENS = 256
-
-
 def token_rows(features: DataFrame) -> DataFrame:
     """``repository_url, path, token`` of every import line with a token."""
     return features.where(F.col("token").isNotNull()).select("repository_url", "path", "token")
@@ -46,26 +41,11 @@ def top_libraries(usage: DataFrame, k: int = 100) -> DataFrame:
     return ranked.select("rank", "token", "n_repos", "n_files")
 
 
-def token_pairs_in_repos(pairs_input: DataFrame, cell_tokens: int = PAIR_CELL_TOKENS) -> DataFrame:
-    """``repository_url, lib_a, lib_b`` for every two distinct tokens of one repository.
-
-    A repository's tokens are hashed into ``s`` buckets (``s`` grows with its
-    token count); each left row is copied to the ``s`` cells of its row of a
-    grid and each right row to the ``s`` cells of its column, so every pair
-    meets in exactly one cell and one repository's pairs spread over ``s * s``
-    join keys instead of one task.
-    """
-    sizes = pairs_input.groupBy("repository_url").agg(F.count(F.lit(1)).alias("k"))
-    sized = pairs_input.join(sizes, "repository_url").withColumn(
-        "s", F.greatest(F.lit(1), F.ceil(F.col("k") / F.lit(cell_tokens)).cast("int"))
-    )
-    bucket = F.pmod(F.xxhash64("token"), F.col("s").cast("long")).cast("int")
-    cells = F.sequence(F.lit(0), F.col("s") - 1)
-    left = sized.select("repository_url", F.col("token").alias("lib_a"), bucket.alias("i"), F.explode(cells).alias("j"))
-    right = sized.select("repository_url", F.col("token").alias("lib_b"), F.explode(cells).alias("i"), bucket.alias("j"))
-    return left.join(right, ["repository_url", "i", "j"]).where(F.col("lib_a") < F.col("lib_b")).select(
-        "repository_url", "lib_a", "lib_b"
-    )
+def token_pairs_in_repos(pairs_input: DataFrame) -> DataFrame:
+    """``repository_url, lib_a, lib_b`` for every two distinct tokens of one
+    repository, a large repository's pairs spread over a grid of join cells."""
+    pairs = pairs_within_groups(pairs_input, "repository_url", "token")
+    return pairs.select("repository_url", F.col("token_a").alias("lib_a"), F.col("token_b").alias("lib_b"))
 
 
 def library_cooccurrence(features: DataFrame) -> DataFrame:

@@ -151,3 +151,14 @@ def test_frequent_library_sets_brute_force(spark, small_tables):
     for items, (count, sup) in got.items():
         assert count == support[items]
         assert sup == pytest.approx(count / n)
+
+
+def test_pairs_within_groups_split_over_cells(spark):
+    from sourcegauge.operators.common import pairs_within_groups
+
+    rows = [("big", f"t{i:02d}") for i in range(20)] + [("small", "x"), ("small", "y"), ("one", "z")]
+    df = spark.createDataFrame(rows, "g string, item string")
+    got = [(r.g, r.item_a, r.item_b) for r in pairs_within_groups(df, "g", "item", cell_items=3).collect()]
+    want = [(g, a, b) for g in ("big", "small", "one") for a in [i for gg, i in rows if gg == g]
+            for b in [i for gg, i in rows if gg == g] if a < b]
+    assert sorted(got) == sorted(want)
