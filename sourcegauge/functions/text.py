@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters with code points up to U+0020: controls, tab, form feed and space.
-LOW_CHARS = r"[\x00-\x20]"
 LOW_SET = "".join(chr(c) for c in range(0x21))
 
 # Assignment-like pattern: a word, one non-word character, '=', non-word

@@ -1,10 +1,11 @@
 """Per-file and per-repository metrics over the line table.
 
 Every repository of the snapshot gets a row, also when its fetch failed or it
-has no Python file. Aggregates run in two steps: per file (no shuffle, the line
-table is already partitioned by file) and per repository (a shuffle of small
-partial aggregates). Exact distinct counts group by (repository, text) first,
-so a huge repository's lines spread over many tasks.
+has no Python file. Per-file figures aggregate by file, which needs no shuffle
+because the line table is already partitioned by file. Per-repository figures
+take two aggregations: lines grouped by (repository, class, text), which is
+keyed by the text so a huge repository spreads over every partition and
+repeated lines collapse map-side, then one small aggregation per repository.
 """
 
 from __future__ import annotations
@@ -20,24 +21,6 @@ def _zero():
     return F.lit(0).cast("long")
 
 
-def file_stats(features: DataFrame) -> DataFrame:
-    """One row per Python file (empty files included) with additive counters."""
-    is_code = F.col("line_class") == "code"
-    return features.groupBy(*FILE_KEYS).agg(
-        F.count("line_no").alias("physical_lines"),
-        F.count_if(is_code).alias("code_lines"),
-        F.count_if(F.col("counted")).alias("nesting"),
-        F.count("param_count").alias("param_samples"),
-        F.coalesce(F.sum("param_count"), _zero()).alias("param_sum"),
-        F.coalesce(F.sum("n_assign"), _zero()).alias("assign_sum"),
-        F.count_if(F.col("malformed")).alias("malformed_imports"),
-        F.count_if(F.col("line_class") == "fence").alias("fence"),
-        F.count_if(F.col("line_class") == "comment").alias("comment"),
-        F.count_if(F.col("line_class") == "docstring").alias("docstring"),
-        F.count_if(F.col("line_class") == "blank").alias("blank"),
-    )
-
-
 def file_metrics(features: DataFrame) -> DataFrame:
     """Measurements of each Python file, to find which files drive a repository's figures."""
     is_code = F.col("line_class") == "code"
@@ -68,36 +51,6 @@ def file_nesting(features: DataFrame) -> DataFrame:
     return features.groupBy(*FILE_KEYS).agg(F.count_if(F.col("counted")).alias("nesting"))
 
 
-def repo_file_totals(features: DataFrame) -> DataFrame:
-    """Per-repository sums of the per-file counters, and the mean nesting over files."""
-    return file_stats(features).groupBy("repository_url").agg(
-        F.count(F.lit(1)).alias("python_files"),
-        F.sum("physical_lines").alias("physical_lines"),
-        F.sum("code_lines").alias("code_lines"),
-        F.avg("nesting").alias("nesting_factor"),
-        F.sum("param_samples").alias("param_samples"),
-        F.sum("param_sum").alias("param_sum"),
-        F.sum("assign_sum").alias("assign_sum"),
-        F.sum("malformed_imports").alias("malformed_imports"),
-        F.sum("fence").alias("fence"),
-        F.sum("comment").alias("comment"),
-        F.sum("docstring").alias("docstring"),
-        F.sum("blank").alias("blank"),
-    )
-
-
-def repo_distinct_code(features: DataFrame) -> DataFrame:
-    """Per repository: code lines ``n_code_lines`` and distinct code texts ``n_distinct``."""
-    per_text = (
-        features.where(F.col("line_class") == "code")
-        .groupBy("repository_url", "line")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return per_text.groupBy("repository_url").agg(
-        F.sum("n").alias("n_code_lines"), F.count(F.lit(1)).alias("n_distinct")
-    )
-
-
 def repo_libraries(features: DataFrame, repos: DataFrame) -> DataFrame:
     """Distinct import tokens of each repository in first-seen order (path, then line).
 

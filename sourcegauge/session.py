@@ -84,7 +84,3 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     folder = new_run_folder(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.parquet(folder)
-
-
-def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")

@@ -226,3 +226,15 @@ def test_fetch_local_repositories(spark):
     assert report["file://" + base + "/alpha"].numberOfLines == 16
     assert report["file://" + base + "/beta"].nestingFactor == 4.0
     assert report["file://" + main_only].numberOfLines == 0 and report["file://" + main_only].fetch_error
+
+
+def test_read_url_csv(spark):
+    from sourcegauge.sources.intake import read_url_csv
+
+    folder = tempfile.mkdtemp(prefix="upload-")
+    # A made-up upload: header, quoted fields, a doubled quote, CR LF, blanks.
+    body = 'repository_url\r\n"https://h.example/a/x",\r\n\r\nhttps://h.example/b/y ,extra\r\n"https://h.example/c/""q"""\r\n'
+    with open(os.path.join(folder, "urls.csv"), "w", newline="") as fh:
+        fh.write(body)
+    got = [r.repository_url for r in read_url_csv(spark, folder).orderBy("seq").collect()]
+    assert got == ["https://h.example/a/x", "https://h.example/b/y ", 'https://h.example/c/"q"']
