@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sourcegauge.operators import lines as L
 from sourcegauge.operators.common import pairs_within_groups
 from sourcegauge.session import cut_lineage, materialise
 
@@ -57,15 +58,16 @@ def _ceil_fraction(n, num: int, den: int):
     return ((n * F.lit(num) + F.lit(den - 1)) / F.lit(den)).cast("long")
 
 
-def similar_set_pairs(sets: DataFrame, num: int, den: int) -> DataFrame:
-    """Pairs ``(a, b)`` with ``a < b`` of set ids whose Jaccard index is at least ``num/den``.
+def similar_set_pairs(sets: DataFrame, num: int, den: int, min_size: int = 1) -> DataFrame:
+    """Pairs ``(a, b)`` with ``a < b`` of set ids whose Jaccard index is at least
+    ``num/den``, among sets of at least ``min_size`` elements.
 
     ``sets`` holds one row per distinct ``(id, elem)``; it is read several
     times, so it is materialised first. Returns ``a, b, inter, n_a, n_b,
     similarity``.
     """
     sets = materialise(sets, "similarity-sets")
-    sizes = sets.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    sizes = sets.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_size)
     freq = sets.groupBy("elem").agg(F.count(F.lit(1)).alias("df"))
     ranked = sets.join(freq, "elem").join(sizes, "id")
     prefix_len = F.col("n") - _ceil_fraction(F.col("n"), num, den) + F.lit(1)
@@ -92,27 +94,38 @@ def similar_set_pairs(sets: DataFrame, num: int, den: int) -> DataFrame:
     return scored.where(F.col("inter") * F.lit(den) >= union * F.lit(num))
 
 
-def near_duplicate_files(
-    features: DataFrame, python_files: DataFrame, min_lines: int = 10, num: int = 9, den: int = 10
-) -> DataFrame:
+def code_lines_by_content(python_files: DataFrame) -> DataFrame:
+    """``h, repository_url, path, line``: the code lines of every non-empty
+    Python file with the SHA-256 ``h`` of its content.
+
+    The hash is taken once per file before the split and carried on each
+    line, so sets keyed by content need no join back to the files.
+    """
+    hashed = python_files.where(F.length("content") > 0).withColumn("h", F.sha2("content", 256))
+    lines = L.docstring_state(L.split_source_lines(hashed, carry=("h",)))
+    is_code = F.col("line_no").isNotNull() & (L.line_class_expr() == F.lit("code"))
+    return lines.where(is_code).select("h", "repository_url", "path", "line")
+
+
+def near_duplicate_files(python_files: DataFrame, min_lines: int = 10, num: int = 9, den: int = 10) -> DataFrame:
     """Pairs of differing Python files in different repositories whose distinct
     code line sets have Jaccard index at least ``num/den`` (0.9 by default).
 
     Sets are keyed by content hash, so byte-identical files are compared once
     and never paired with each other; pairs are expanded back to files last.
+    The code lines are split, classified and written once; the sets and the
+    hash-to-file map are both read from that table.
     """
-    hashed = content_hashes(python_files).select("repository_url", "path", "h")
-    code = features.where(F.col("line_class") == "code").select("repository_url", "path", "line")
-    per_content = code.join(hashed, ["repository_url", "path"]).select(F.col("h").alias("id"), F.col("line").alias("elem")).distinct()
-    big = per_content.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_lines).select("id")
-    sets = per_content.join(big, "id", "left_semi")
-    pairs = similar_set_pairs(sets, num, den).select("a", "b", "similarity")
-
-    fa = hashed.select(F.col("h").alias("a"), F.col("repository_url").alias("ra"), F.col("path").alias("pa"))
-    fb = hashed.select(F.col("h").alias("b"), F.col("repository_url").alias("rb"), F.col("path").alias("pb"))
-    files = pairs.join(fa, "a").join(fb, "b").where(F.col("ra") != F.col("rb"))
+    code = materialise(code_lines_by_content(python_files), "near-duplicate-code-lines")
+    sets = code.select(F.col("h").alias("id"), F.col("line").alias("elem")).distinct()
+    pairs = similar_set_pairs(sets, num, den, min_size=min_lines).select("a", "b", "similarity")
+
+    files = code.select("h", "repository_url", "path").distinct()
+    fa = files.select(F.col("h").alias("a"), F.col("repository_url").alias("ra"), F.col("path").alias("pa"))
+    fb = files.select(F.col("h").alias("b"), F.col("repository_url").alias("rb"), F.col("path").alias("pb"))
+    matched = pairs.join(fa, "a").join(fb, "b").where(F.col("ra") != F.col("rb"))
     a_first = (F.col("ra") < F.col("rb")) | ((F.col("ra") == F.col("rb")) & (F.col("pa") < F.col("pb")))
-    return files.select(
+    return matched.select(
         F.when(a_first, F.col("ra")).otherwise(F.col("rb")).alias("repo_a"),
         F.when(a_first, F.col("pa")).otherwise(F.col("pb")).alias("path_a"),
         F.when(a_first, F.col("rb")).otherwise(F.col("ra")).alias("repo_b"),

@@ -36,16 +36,17 @@ def _file_window():
     return Window.partitionBy(*FILE_KEYS).orderBy("line_no")
 
 
-def split_source_lines(python_files: DataFrame) -> DataFrame:
-    """One row per physical line: ``repository_url, path, line_no, line``.
+def split_source_lines(python_files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per physical line: ``repository_url, path, line_no, line``, plus
+    the file columns named in ``carry``.
 
     Content is decoded as UTF-8 with invalid sequences replaced, and split at
     LF, CR and CR LF; a final terminator adds no line. An empty file yields one
     row with null ``line_no`` and ``line`` so that it still counts as a file.
     """
     lines = text.split_physical_lines(text.decode_utf8("content"))
-    exploded = python_files.select(*FILE_KEYS, F.posexplode_outer(lines).alias("pos", "line"))
-    return exploded.select(*FILE_KEYS, (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    exploded = python_files.select(*FILE_KEYS, *carry, F.posexplode_outer(lines).alias("pos", "line"))
+    return exploded.select(*FILE_KEYS, *carry, (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
 def only_lines(df: DataFrame) -> DataFrame:

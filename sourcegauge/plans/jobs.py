@@ -289,8 +289,7 @@ def duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sourcegauge.operators.duplicates import near_duplicate_files as near
 
-    c = Corpus(spark, tables_dir)
-    return near(c.features, c.python_files)
+    return near(Corpus(spark, tables_dir).python_files)
 
 
 def fork_families(spark: SparkSession, tables_dir: str) -> DataFrame:

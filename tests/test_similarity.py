@@ -59,7 +59,7 @@ def brute_force_pairs(features, hashed):
 
 
 def check_near_duplicates(corpus):
-    got = D.near_duplicate_files(corpus.features, corpus.python_files).collect()
+    got = D.near_duplicate_files(corpus.python_files).collect()
     pairs = {((r.repo_a, r.path_a), (r.repo_b, r.path_b)): r.similarity for r in got}
     assert len(pairs) == len(got)
     truth = brute_force_pairs(corpus.features, D.content_hashes(corpus.python_files).select("repository_url", "path", "h"))
