@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sourcegauge.operators.common import broadcast_if_small, pairs_within_groups, top_k
-from sourcegauge.session import cut_lineage, materialise
+from sourcegauge.session import materialise
 
 def token_rows(features: DataFrame) -> DataFrame:
     """``repository_url, path, token`` of every import line with a token."""
@@ -78,15 +78,23 @@ def frequent_library_sets(features: DataFrame, min_support: float = 0.2, max_ite
 
     level_rows = kept.select("repository_url", F.array("token").alias("items"))
     results = [token_counts.where(F.col("n_repos") >= F.lit(threshold)).select(F.array("token").alias("items"), "n_repos")]
-    for _ in range(2, max_items + 1):
+    for size in range(2, max_items + 1):
         grown = (
             level_rows.join(kept, "repository_url")
             .where(F.col("token") > F.element_at("items", -1))
             .select("repository_url", F.concat("items", F.array("token")).alias("items"))
         )
-        counts = grown.groupBy("items").agg(F.count(F.lit(1)).alias("n_repos")).where(F.col("n_repos") >= F.lit(threshold))
+        # Each level's frequent sets are written once: the size check, the
+        # next level's filter and the result all read them.
+        counts = materialise(
+            grown.groupBy("items").agg(F.count(F.lit(1)).alias("n_repos")).where(F.col("n_repos") >= F.lit(threshold)),
+            f"library-sets-{size}",
+        )
         results.append(counts)
-        level_rows = cut_lineage(grown.join(broadcast_if_small(counts.select("items")), "items", "left_semi"))
+        if size < max_items:
+            level_rows = materialise(
+                grown.join(broadcast_if_small(counts.select("items")), "items", "left_semi"), f"library-set-rows-{size}"
+            )
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
