@@ -21,7 +21,16 @@ VOCAB = [
 ASSIGN = regex.compile(r"(?<!\w)\w+\W=\W+\w+")
 
 
-def reference_report(files):
+def physical_lines(lines, final):
+    """The lines the generated text holds: without a final terminator, a last
+    empty line only leaves the previous line's terminator at the end of the
+    text, and a final terminator adds no line."""
+    if not final and lines and lines[-1] == "":
+        return lines[:-1]
+    return lines
+
+
+def reference_report(files, final):
     """Per repository: the six figures and malformed count, computed line by line."""
     out = {}
     for repo in sorted({r for r, _ in files}):
@@ -38,7 +47,7 @@ def reference_report(files):
             flag = False
             anchor = None
             loops = 0
-            for line in lines:
+            for line in physical_lines(lines, final):
                 if line.startswith("def"):
                     m = regex.match(r"[^(]*\(([^)]*)\)", line)
                     if m and m.group(1):
@@ -135,7 +144,7 @@ def rounded(ref):
 def test_report_matches_sequential_rules(spark, files, ending, final):
     rows = to_rows(files, ending, final)
     got = report_map(spark, rows)
-    assert got == rounded(reference_report(files))
+    assert got == rounded(reference_report(files, final))
     # Row order and partitioning do not matter.
     assert report_map(spark, list(reversed(rows)), partitions=3) == got
     # Copying every file to a second path doubles lines of code and keeps the means.
