@@ -142,7 +142,10 @@ def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFra
     label table is checkpointed every round so lineage stays short however
     long the chains are.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    # The edge list is read once per direction; it is written first, so both
+    # directions read a stored table rather than re-running its plan.
+    edges = materialise(edges.select("src", "dst"), "component-edges")
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = cut_lineage(both.distinct())
     labels = cut_lineage(
         both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
@@ -167,23 +170,27 @@ def fork_families(python_files: DataFrame, num: int = 1, den: int = 2) -> DataFr
     """Repositories linked, directly or through others, by Jaccard index at least
     ``num/den`` (0.5 by default) of their sets of distinct Python file contents.
 
-    Repositories with identical sets are collapsed to one set first; the
-    similarity join runs over distinct sets; components are found over
-    repository-to-set and set-to-set edges.
+    Repositories with identical sets are collapsed to one signature first; the
+    similarity join runs over distinct signatures, and components are found
+    over the linked signatures only. Each repository takes its signature's
+    component label, or the signature itself when it is linked to no other.
     """
-    repo_sets = content_hashes(python_files).select("repository_url", "h").distinct()
+    # Read twice (signatures and set rows); written once so contents are hashed once.
+    repo_sets = materialise(content_hashes(python_files).select("repository_url", "h").distinct(), "fork-repo-sets")
     signature = repo_sets.groupBy("repository_url").agg(
         F.sha2(F.array_join(F.array_sort(F.collect_list("h")), ","), 256).alias("sig")
     )
     sig_sets = repo_sets.join(signature, "repository_url").select(F.col("sig").alias("id"), F.col("h").alias("elem")).distinct()
     links = similar_set_pairs(sig_sets, num, den).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    member = signature.select(F.col("repository_url").alias("src"), F.concat(F.lit("\u0000"), F.col("sig")).alias("dst"))
-    sig_links = links.select(F.concat(F.lit("\u0000"), "src").alias("src"), F.concat(F.lit("\u0000"), "dst").alias("dst"))
-    comps = connected_components(member.unionByName(sig_links))
-    repos = comps.where(~F.col("node").startswith("\u0000"))
-    family = repos.groupBy("label").agg(F.min("node").alias("family_id"), F.count(F.lit(1)).alias("family_size"))
+    sig_labels = connected_components(links).select(F.col("node").alias("sig"), "label")
+    repos = signature.join(sig_labels, "sig", "left").select(
+        "repository_url", F.coalesce(F.col("label"), F.col("sig")).alias("label")
+    )
+    family = repos.groupBy("label").agg(
+        F.min("repository_url").alias("family_id"), F.count(F.lit(1)).alias("family_size")
+    )
     return (
         repos.join(family, "label")
         .where(F.col("family_size") >= 2)
-        .select(F.col("node").alias("repository_url"), "family_id", "family_size")
+        .select("repository_url", "family_id", "family_size")
     )

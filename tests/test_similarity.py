@@ -127,6 +127,29 @@ def test_fork_families(spark, small_tables, source):
         assert len(got) > 0
 
 
+def test_fork_families_chain_and_identical_sets(spark):
+    # Made-up repositories; each number stands for one distinct file content.
+    holdings = {
+        "a": {1, 2, 3, 4},
+        "b": {2, 3, 4, 5},  # 0.6 with a
+        "c": {3, 4, 5, 6},  # 0.6 with b, 1/3 with a: joined through b
+        "g": {1, 2, 3, 4},  # same set as a
+        "d": {10, 11},
+        "e": {10, 11},  # same set as d, linked to nothing else
+        "f": {20},  # alone
+    }
+    rows = [
+        (2000 + i, "https://h.example/o/" + repo, FETCHED, f"f{k}.py", f"value = {k}\n".encode(), None)
+        for i, (repo, ks) in enumerate(sorted(holdings.items()))
+        for k in sorted(ks)
+    ]
+    corpus = Corpus(spark, "unused", repo_files=repo_files_frame(spark, rows))
+    got = {r.repository_url[len("https://h.example/o/"):]: (r.family_id, r.family_size) for r in D.fork_families(corpus.python_files).collect()}
+    first = "https://h.example/o/a"
+    pair = "https://h.example/o/d"
+    assert got == {"a": (first, 4), "b": (first, 4), "c": (first, 4), "g": (first, 4), "d": (pair, 2), "e": (pair, 2)}
+
+
 def test_connected_components_long_chain(spark):
     n = 60
     edges = spark.createDataFrame([(f"n{i:03d}", f"n{i + 1:03d}") for i in range(n)], "src string, dst string")
