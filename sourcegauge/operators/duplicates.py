@@ -166,6 +166,39 @@ def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFra
     raise RuntimeError("connected components did not converge")
 
 
+def set_signatures(repo_sets: DataFrame) -> DataFrame:
+    """``repository_url, sig``: equal ``sig`` exactly when two repositories hold
+    the same set of contents (``repo_sets`` is distinct ``repository_url, h``).
+
+    The candidate signature is the set size and four sums of 60-bit pieces of
+    the member hashes, a per-repository aggregate with partial aggregation, so
+    no repository's hashes are gathered into one row. It is then verified: a
+    signature shared by repositories whose sets differ would show a union
+    larger than the set size, and such repositories keep one signature each.
+    """
+    pieces = [F.conv(F.substring("h", 1 + 15 * i, 15), 16, 10).cast("decimal(38,0)") for i in range(4)]
+    sums = repo_sets.groupBy("repository_url").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(p).alias(f"s{i}") for i, p in enumerate(pieces)]
+    )
+    candidate = sums.select(
+        "repository_url", "n", F.concat_ws(":", "n", "s0", "s1", "s2", "s3").alias("sig")
+    )
+    union = (
+        repo_sets.join(candidate, "repository_url")
+        .select("sig", "h")
+        .distinct()
+        .groupBy("sig")
+        .agg(F.count(F.lit(1)).alias("n_union"))
+    )
+    checked = candidate.join(union, "sig")
+    return checked.select(
+        "repository_url",
+        F.when(F.col("n_union") == F.col("n"), F.col("sig"))
+        .otherwise(F.concat(F.lit("repo:"), F.col("repository_url")))
+        .alias("sig"),
+    )
+
+
 def fork_families(python_files: DataFrame, num: int = 1, den: int = 2) -> DataFrame:
     """Repositories linked, directly or through others, by Jaccard index at least
     ``num/den`` (0.5 by default) of their sets of distinct Python file contents.
@@ -177,9 +210,7 @@ def fork_families(python_files: DataFrame, num: int = 1, den: int = 2) -> DataFr
     """
     # Read twice (signatures and set rows); written once so contents are hashed once.
     repo_sets = materialise(content_hashes(python_files).select("repository_url", "h").distinct(), "fork-repo-sets")
-    signature = repo_sets.groupBy("repository_url").agg(
-        F.sha2(F.array_join(F.array_sort(F.collect_list("h")), ","), 256).alias("sig")
-    )
+    signature = set_signatures(repo_sets)
     sig_sets = repo_sets.join(signature, "repository_url").select(F.col("sig").alias("id"), F.col("h").alias("elem")).distinct()
     links = similar_set_pairs(sig_sets, num, den).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     sig_labels = connected_components(links).select(F.col("node").alias("sig"), "label")

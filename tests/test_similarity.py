@@ -185,3 +185,18 @@ def test_pairs_within_groups_split_over_cells(spark):
     want = [(g, a, b) for g in ("big", "small", "one") for a in [i for gg, i in rows if gg == g]
             for b in [i for gg, i in rows if gg == g] if a < b]
     assert sorted(got) == sorted(want)
+
+
+def test_set_signatures_verify_collisions(spark):
+    # Made-up hashes: only the first 15 hex digits are non-zero, so the piece
+    # sums are easy to make equal. x = {1, 4} and y = {2, 3} share every sum and
+    # the size, but differ; p and q hold the same set; s is alone.
+    def h(v):
+        return f"{v:015x}" + "0" * 49
+
+    rows = [("x", h(1)), ("x", h(4)), ("y", h(2)), ("y", h(3)), ("p", h(9)), ("p", h(11)), ("q", h(11)), ("q", h(9)), ("s", h(7))]
+    sigs = {r.repository_url: r.sig for r in D.set_signatures(spark.createDataFrame(rows, "repository_url string, h string")).collect()}
+    assert set(sigs) == {"x", "y", "p", "q", "s"}
+    assert sigs["x"] != sigs["y"]
+    assert sigs["p"] == sigs["q"]
+    assert len({sigs["x"], sigs["y"], sigs["p"], sigs["s"]}) == 4
