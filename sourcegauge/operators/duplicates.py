@@ -134,36 +134,37 @@ def near_duplicate_files(python_files: DataFrame, min_lines: int = 10, num: int
     )
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, label``: the smallest node id reachable from each node.
 
-    Min-label propagation with pointer jumping over an undirected edge list
-    (``src, dst``), one join round per iteration until no label changes. The
-    label table is checkpointed every round so lineage stays short however
-    long the chains are.
+    Min-label propagation over an undirected edge list (``src, dst``). A round
+    gives every node the smallest label among its own, its neighbours' and that
+    of the node its label names (pointer jumping, which doubles the distance
+    labels travel). Rounds go on until none changes a label, so chains may have
+    any length; each writes its labels to the checkpoint folder, which keeps
+    the plan short and lets a lost executor's share be read again.
     """
-    # The edge list is read once per direction; it is written first, so both
-    # directions read a stored table rather than re-running its plan.
-    edges = materialise(edges.select("src", "dst"), "component-edges")
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = cut_lineage(both.distinct())
+    edges = edges.select("src", "dst")
+    both = cut_lineage(edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
     labels = cut_lineage(
-        both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
-    )
-    for _ in range(max_iterations):
-        via_edges = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
-        merged = via_edges.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = (
-            merged.alias("m")
-            .join(merged.alias("p"), F.col("m.label") == F.col("p.node"), "left")
-            .select(F.col("m.node").alias("node"), F.least(F.col("m.label"), F.coalesce(F.col("p.label"), F.col("m.label"))).alias("label"))
+        both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("dst")).select(
+            "node", F.least("node", "dst").alias("label"), F.lit(True).alias("changed")
         )
-        new_labels = cut_lineage(jumped)
-        changed = new_labels.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new_labels
-        if changed == 0:
-            return labels
-    raise RuntimeError("connected components did not converge")
+    )
+    while labels.where("changed").limit(1).count():
+        known = labels.select("node", "label")
+        near = both.join(known.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
+        named = known.select(F.col("node").alias("via"), F.col("label").alias("onward"))
+        own = known.join(named, F.col("label") == F.col("via")).select(
+            "node", F.col("onward").alias("label"), F.col("label").alias("old")
+        )
+        labels = cut_lineage(
+            own.unionByName(near.withColumn("old", F.lit(None).cast(near.schema["label"].dataType)))
+            .groupBy("node")
+            .agg(F.min("label").alias("label"), F.max("old").alias("old"))
+            .select("node", "label", (F.col("label") != F.col("old")).alias("changed"))
+        )
+    return labels.select("node", "label")
 
 
 def set_signatures(repo_sets: DataFrame) -> DataFrame:
