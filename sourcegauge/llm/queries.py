@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sourcegauge.llm import bpe, language, simhash, toxicity
+from sourcegauge.llm import bpe, language, mixing, ppm, quality, simhash, toxicity
+from sourcegauge.session import materialise
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -45,15 +46,11 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def _with_labels(docs: DataFrame, spark: SparkSession, tables: str) -> DataFrame:
-    labels = _table(spark, tables, "labels").select(F.col("doc_id").alias("labelled_id"), "toxic")
-    return docs.join(labels, F.col("doc_id") == F.col("labelled_id")).select("text", "toxic")
-
-
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's toxicity, learnt from labelled documents outside fold 0 of 5."""
     docs = _table(spark, tables, "documents").select("doc_id", "text", (fold("doc_id", 5) == 0).alias("held_out"))
-    model = toxicity.train(_with_labels(docs.where(~F.col("held_out")), spark, tables))
+    labels = _table(spark, tables, "labels").where(fold("doc_id", 5) != 0)
+    model = toxicity.train(docs.where(~F.col("held_out")), labels)
     return toxicity.score(docs, model).select(
         "doc_id",
         "held_out",
@@ -61,3 +58,34 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
         F.size("toxic_passages").alias("n_passages"),
     )
+
+
+def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's log-probability under a byte model and a word model of the documents outside fold 2 of 7."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text", (fold("doc_id", 7) == 2).alias("held_out"))
+    counts = materialise(ppm.corpus_counts(docs.where(~F.col("held_out"))), "corpus-counts")
+    return ppm.score(docs, counts)
+
+
+def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """What a training mix of 1.5 times all words takes of each document, in order of first use."""
+    placed = mixing.place(_table(spark, tables, "documents"))
+    first = placed.withColumn("first_position", F.array_min("positions"))
+    return first.drop("positions").orderBy(F.col("first_position").asc_nulls_last(), "doc_id")
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's quality measures and whether it passes the base limits and the rule cascade."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    rules = quality.order_rules(docs)
+    base_failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
+    return quality.measures(docs).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        base_failed.alias("base_failed"),
+        (~base_failed & quality.passes(rules, text_col=None)).alias("kept"),
+    )

@@ -3,9 +3,9 @@
 Words get the log-odds of appearing in toxic rather than clean documents. A
 passage is a stretch of words whose summed log-odds no shorter or longer stretch
 around it exceeds; all such stretches of a text are found in one linear scan.
-Since scores are log-likelihood ratios, the best score that chance gives in
-``n`` words follows an extreme-value law of scale one around ``log(n)``, so
-passages of long and short texts can be compared and added up.
+The best score that chance gives in ``n`` words follows an extreme-value law,
+fitted to clean documents, so passages of long and short texts can be compared
+and added up.
 """
 
 from __future__ import annotations
@@ -23,15 +23,22 @@ from sourcegauge.session import materialise
 ship_by_value(__name__)
 
 PREFIXES = range(10, 2, -1)
+# A passage is significant when chance gives one as good in fewer than one text in 20.
+SIGNIFICANT = 3.0
+MOST_EVIDENCE = 30.0
 EDGES = ".,;:!?\"'()[]{}<>|*#"
 
 
 @dataclass
 class ToxicityModel:
-    """Log-odds by word prefix, the drift taken off each word, and the score's calibration."""
+    """Log-odds by word prefix, the drift taken off each word, the extreme-value law
+    of clean texts (``P(best >= s) = 1 - exp(-rate * words * exp(-scale * s))``) and
+    the logistic curve from evidence to probability."""
 
     log_odds: dict[str, float]
     drift: float = 1.0
+    scale: float = 1.0
+    rate: float = 1.0
     offset: float = -2.0
     slope: float = 1.0
 
@@ -75,41 +82,60 @@ def best_passages(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(int(a), int(b), after - before) for a, b, before, after in found]
 
 
-def evidence(text: str, words: WordScores) -> tuple[float, list[tuple[int, int, float]]]:
-    """How far the passages of ``text`` exceed chance, and the significant ones.
+def passages_of(text: str, words: WordScores) -> tuple[int, list[tuple[int, int, float]]]:
+    """Number of words and the maximal scoring stretches of ``text``.
 
-    The best passage counts with its score less ``log(words)``, the level that
-    chance reaches; each further passage that passes that level adds its excess.
+    A word that repeats the one before it adds nothing to a stretch.
     """
     tokens = text.lower().split()
-    if not tokens:
-        return -1.0, []
-    chance = float(np.log(len(tokens)))
-    passages = best_passages(np.fromiter(map(words.__getitem__, tokens), np.float64, len(tokens)))
-    excess = sorted((score - chance for _, _, score in passages), reverse=True) or [-chance - words.drift]
-    return excess[0] + sum(x for x in excess[1:] if x > 0), [p for p in passages if p[2] > chance]
+    scores = np.fromiter(map(words.__getitem__, tokens), np.float64, len(tokens))
+    for i in np.flatnonzero(scores > 0).tolist():
+        if i and tokens[i] == tokens[i - 1]:
+            scores[i] = -words.drift
+    return len(tokens), best_passages(scores)
+
+
+def evidence(n_words: int, passages: list[tuple[int, int, float]], model: ToxicityModel) -> tuple[float, list]:
+    """Minus the log-probability that a clean text has such passages, and the significant ones.
+
+    The best passage counts with its own probability; each further passage adds
+    what its score exceeds the level that chance reaches in a text of this length.
+    """
+    if not passages:
+        return 0.0, []
+    chance = np.log(model.rate * n_words)
+    excess = sorted((model.scale * score - chance for _, _, score in passages), reverse=True)
+    best = -np.log(-np.expm1(-np.exp(-min(excess[0], 600.0))))
+    significant = [p for p in passages if model.scale * p[2] - chance > SIGNIFICANT]
+    return float(best + sum(x for x in excess[1:] if x > SIGNIFICANT)), significant
 
 
-def sample_labelled(docs: DataFrame, label_col: str, max_rows: int) -> DataFrame:
-    """At most about ``max_rows`` rows with a text and a label, spread evenly by a hash of the text."""
-    labelled = docs.where(F.col("text").isNotNull() & F.col(label_col).isNotNull()).select("text", F.col(label_col).cast("int").alias("toxic"))
-    total = labelled.count()
-    if total <= max_rows:
-        return labelled
-    return labelled.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 20)) < int(max_rows / total * (1 << 20)))
+def label_sample(labels: DataFrame, id_col: str, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` labelled ids, chosen by a hash of the id."""
+    known = labels.dropna(subset=[id_col, "toxic"]).groupBy(id_col).agg(F.max("toxic").cast("int").alias("toxic"))
+    return known.orderBy(F.xxhash64(id_col), id_col).limit(max_rows)
 
 
 def train(
-    docs: DataFrame, label_col: str = "toxic", max_rows: int = 20_000, min_docs: int = 5, prior_docs: float = 5.0
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    max_rows: int = 20_000,
+    min_docs: int = 5,
+    prior_docs: float = 5.0,
 ) -> ToxicityModel:
-    """Model from labelled ``docs`` (``text`` and a 0/1 ``label_col``).
+    """Model from the texts of ``docs`` that ``labels`` (``id_col``, 0/1 ``toxic``) covers.
 
-    ``max_rows`` bounds the labelled rows that are learnt from, and so the size of
-    the model. A prefix's toxic share has a Dirichlet prior worth ``prior_docs``
-    documents, centred on the share of the prefix one character shorter.
-    Prefixes in fewer than ``min_docs`` documents are left to that shorter one.
+    ``max_rows`` bounds the labelled documents that are learnt from, and so the
+    size of the model and of all that reaches the driver. A prefix's toxic share
+    has a Dirichlet prior worth ``prior_docs`` documents, centred on the share of
+    the prefix one character shorter. Prefixes in fewer than ``min_docs`` documents
+    are left to that shorter one. A quarter of the sample is kept for calibration.
     """
-    sample = materialise(sample_labelled(docs, label_col, max_rows), "toxicity-sample")
+    sample = F.broadcast(label_sample(labels, id_col, max_rows))
+    known = docs.where(F.col("text").isNotNull()).select(id_col, "text").join(sample, id_col)
+    kept_out = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
+    known = materialise(known.select("text", "toxic", kept_out.alias("kept_out")), "toxicity-sample")
 
     def count(batches):
         counts: dict[str, list[int]] = {"": [0, 0]}
@@ -124,7 +150,9 @@ def train(
         )
 
     counts = (
-        sample.mapInArrow(count, "stem string, clean bigint, toxic bigint")
+        known.where("not kept_out")
+        .select("text", "toxic")
+        .mapInArrow(count, "stem string, clean bigint, toxic bigint")
         .groupBy("stem")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .where((F.col("clean") + F.col("toxic") >= min_docs) | (F.col("stem") == ""))
@@ -133,39 +161,55 @@ def train(
     )
     counts.sort(key=lambda row: len(row["stem"]))
     if not counts or not counts[0]["toxic"] or not counts[0]["clean"]:
-        # One class only, or no labels: nothing tells toxic from clean.
-        return ToxicityModel({}, offset=-2.0, slope=0.0)
+        # No labels, or one class only: nothing tells toxic from clean.
+        return ToxicityModel({}, slope=0.0)
     base = counts[0]["toxic"] / (counts[0]["clean"] + counts[0]["toxic"])
     share = {"": base}
     for row in counts[1:]:
         prior = share.get(row["stem"][:-1], base)
         share[row["stem"]] = (row["toxic"] + prior_docs * prior) / (row["clean"] + row["toxic"] + prior_docs)
     logit = lambda p: float(np.log(p / (1 - p)))
-    model = ToxicityModel({stem: logit(p) - logit(base) for stem, p in share.items() if stem})
-    return calibrated(model, sample)
+    return calibrated({stem: logit(p) - logit(base) for stem, p in share.items() if stem}, known)
 
 
-def calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
-    """``model`` with a logistic curve from evidence to probability, fitted to the sample's labels."""
-    shared = sample.sparkSession.sparkContext.broadcast(model)
+def calibrated(log_odds: dict[str, float], known: DataFrame) -> ToxicityModel:
+    """Model with the extreme-value law of the clean documents kept out of the
+    counts, and a logistic curve fitted to all that were kept out."""
+    model = ToxicityModel(log_odds)
+    shared = known.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
         for batch in batches:
             words = WordScores(shared.value)
-            found = [evidence(text.as_py(), words)[0] for text in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.float64()), batch.column(1)], ["evidence", "toxic"])
-
-    table = sample.mapInArrow(run, "evidence double, toxic int").toArrow()
-    x, y = np.clip(table.column(0).to_numpy(), -10, 10), (table.column(1).to_numpy() > 0).astype(float)
-    design, beta = np.stack([np.ones_like(x), x], 1), np.zeros(2)
-    for _ in range(50):  # Newton steps with a weak pull towards zero
+            found = [passages_of(text.as_py(), words) for text in batch.column(0)]
+            n = pa.array([n for n, _ in found], pa.int64())
+            scores = pa.array([[s for _, _, s in own] for _, own in found], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([n, scores, batch.column(1)], ["n", "scores", "toxic"])
+
+    rows = known.where("kept_out").select("text", "toxic").mapInArrow(run, "n bigint, scores array<double>, toxic int")
+    rows = rows.where("n > 0").toArrow().to_pylist()
+    clean = [(r["n"], max(r["scores"])) for r in rows if not r["toxic"] and r["scores"]]
+    if clean:
+        n, best = np.array(clean, float).T
+        silent = sum(r["n"] for r in rows if not r["toxic"] and not r["scores"])
+        # Likeliest scale of the law; the rate follows from it.
+        scales = np.linspace(0.2, 5, 97)
+        exposure = np.array([n @ np.exp(-scale * best) for scale in scales]) + silent
+        likelihood = len(n) * np.log(scales / exposure) - scales * best.sum()
+        model.scale = float(scales[likelihood.argmax()])
+        model.rate = float(len(n) / exposure[likelihood.argmax()])
+    x = np.array([evidence(r["n"], [(0, 0, s) for s in r["scores"]], model)[0] for r in rows])
+    x, y = np.minimum(x, MOST_EVIDENCE), np.array([r["toxic"] > 0 for r in rows], float)
+    design, beta = np.stack([np.ones_like(x), x], 1), np.array([model.offset, model.slope])
+    for _ in range(100):  # Newton steps with a weak pull towards zero
         p = 1 / (1 + np.exp(-design @ beta))
-        gradient = design.T @ (y - p) - 0.01 * beta
-        step = np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(2), gradient)
-        beta = beta + np.clip(step, -2, 2)
+        gradient = design.T @ (y - p) - 0.1 * beta
+        step = np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + 0.1 * np.eye(2), gradient)
+        beta = beta + np.clip(step, -1, 1)
         if np.abs(step).max() < 1e-6:
             break
-    return ToxicityModel(model.log_odds, model.drift, float(beta[0]), max(0.0, float(beta[1])))
+    model.offset, model.slope = float(beta[0]), max(0.0, float(beta[1]))
+    return model
 
 
 def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -186,8 +230,8 @@ def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> Data
         model = shared.value
         for batch in batches:
             words = WordScores(model)
-            found = [evidence(text.as_py() or "", words) for text in batch.column(at)]
-            x = np.clip([e for e, _ in found], -10, 10)
+            found = [evidence(*passages_of(text.as_py() or "", words), model) for text in batch.column(at)]
+            x = np.minimum([e for e, _ in found], MOST_EVIDENCE)
             passages = [[dict(zip(("first_word", "end_word", "score"), p, strict=True)) for p in own] for _, own in found]
             columns = [pa.array(1 / (1 + np.exp(-(model.offset + model.slope * x)))), pa.array(passages, kind)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], schema.names)
