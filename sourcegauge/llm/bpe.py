@@ -14,9 +14,11 @@ import functools
 import heapq
 import json
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +38,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 # Beyond these scripts, Unicode versions differ on what is a letter; there the
 # vocabulary file's own splitter decides.
 OTHER_SCRIPT = re.compile("[^\0-\u0557]")
+BYTES_AT_ONCE = 8 << 20
 
 
 def byte_symbols() -> dict[str, int]:
@@ -61,7 +64,7 @@ class Vocabulary:
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.pieces = Tokenizer.from_file(path).pre_tokenizer
         self.byte_of = symbols
-        self.byte_ids = np.zeros(256, np.int64)
+        self.byte_ids = np.zeros(256, np.int32)
         for symbol, byte in symbols.items():
             self.byte_ids[byte] = ids[symbol]
         keys = np.array([ids[a] << 32 | ids[b] for a, b in merges], np.int64)
@@ -76,7 +79,7 @@ class Vocabulary:
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair's merge rule, -1 where it has none."""
-        keys = left << 32 | right
+        keys = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
         return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], -1)
 
@@ -130,8 +133,8 @@ def merge_pieces(text: bytes, starts: np.ndarray, vocabulary: Vocabulary) -> tup
     begins = np.zeros(size + 1, bool)
     begins[starts] = begins[size] = True
     # One spare position at the end stands for "no neighbour".
-    symbols = np.append(symbols, -1)
-    following, before = np.arange(1, size + 2), np.arange(-1, size)
+    symbols = np.append(symbols, np.int32(-1))
+    following, before = np.arange(1, size + 2, dtype=np.int32), np.arange(-1, size, dtype=np.int32)
     following[:size][begins[1:]] = following[size] = size
     before[begins] = size
     index = PairIndex()
@@ -159,7 +162,7 @@ def merge_pieces(text: bytes, starts: np.ndarray, vocabulary: Vocabulary) -> tup
         touched = np.concatenate([lefts, rights])
         index.add(touched, vocabulary.ranks(symbols[touched], symbols[following[touched]]))
     kept = np.flatnonzero(symbols[:size] >= 0)
-    return symbols[kept].astype(np.int32), kept
+    return symbols[kept], kept
 
 
 def units_of(text: str) -> list[str]:
@@ -230,6 +233,17 @@ def encode_texts(texts: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     return gathered, np.diff(text_stops, prepend=0)
 
 
+def in_parts(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices whose texts hold about ``BYTES_AT_ONCE`` bytes, a longer text alone."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy())
+    start = 0
+    while start < batch.num_rows:
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + BYTES_AT_ONCE, side="right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """``docs`` with the token ids of its whole text in ``ids_col`` (array of int).
 
@@ -244,7 +258,7 @@ def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", ids_co
 
     def run(batches):
         vocabulary = load_vocabulary(vocabulary_path)
-        for batch in batches:
+        for batch in (part for whole in batches for part in in_parts(whole, at)):
             ids, counts = encode_texts([t or "" for t in batch.column(at).to_pylist()], vocabulary)
             offsets = np.append(0, np.cumsum(counts))
             column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))

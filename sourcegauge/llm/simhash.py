@@ -92,23 +92,41 @@ def _first_agreeing_bit(differing: str, max_bits: int) -> str:
     return f"case {' '.join(cases)} end"
 
 
-def linked_fingerprints(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
-    """Every pair ``src, dst`` of ``node`` values whose fingerprints differ in at
-    most ``max_bits`` bits. ``distinct`` holds ``node, fingerprint``, each fingerprint once."""
-    keys = distinct.select("node", "fingerprint", F.explode(_variants("fingerprint", max_bits)).alias("v"))
-    keys = keys.select("node", "fingerprint", "v.bit", "v.rest")
+def linking_pairs(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
+    """Pairs ``src, dst`` of linked ``node`` values that join the same groups as all links do.
+
+    ``distinct`` holds ``node, fingerprint, n_docs``, each fingerprint once. In every
+    index entry the fingerprint of most documents is the hub. Fingerprints linked to
+    it are joined to it alone, since any two of them meet there; only pairs with a
+    member out of the hub's reach are compared. So a dense group of near copies costs
+    about one pair per copy, not one per pair of copies.
+    """
+    keys = distinct.select("node", "fingerprint", "n_docs", F.explode(_variants("fingerprint", max_bits)).alias("v"))
+    keys = keys.select("node", "fingerprint", "n_docs", "v.bit", "v.rest")
+    hubs = (
+        keys.groupBy("bit", "rest")
+        .agg(F.count("*").alias("n"), F.max(F.struct("n_docs", (-F.col("node")).alias("rank"), "fingerprint")).alias("hub"))
+        .where("n > 1")
+        .select("bit", "rest", (-F.col("hub.rank")).alias("hub"), F.col("hub.fingerprint").alias("hub_fingerprint"))
+    )
+    shared = keys.join(hubs, ["bit", "rest"]).withColumn(
+        "reached", F.expr(f"bit_count(fingerprint ^ hub_fingerprint) <= {max_bits}")
+    )
+    shared = materialise(shared.select("node", "fingerprint", "bit", "rest", "hub", "reached"), "simhash-index")
+    to_hub = shared.where("reached and node != hub").select(F.col("node").alias("src"), F.col("hub").alias("dst"))
     differing = "(a.fingerprint ^ b.fingerprint)"
-    return (
-        keys.alias("a")
+    beyond = (
+        shared.where("not reached").alias("a")
         .join(
-            keys.alias("b"),
+            shared.alias("b"),
             F.expr(
-                "a.bit = b.bit and a.rest = b.rest and a.fingerprint < b.fingerprint"
+                "a.bit = b.bit and a.rest = b.rest and (b.reached or a.fingerprint < b.fingerprint)"
                 f" and bit_count{differing} <= {max_bits} and a.bit = {_first_agreeing_bit(differing, max_bits)}"
             ),
         )
         .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst"))
     )
+    return to_hub.unionByName(beyond).distinct()
 
 
 def near_duplicate_groups(
@@ -124,10 +142,10 @@ def near_duplicate_groups(
     """
     marked = materialise(fingerprints(docs, shingle_words, id_col, text_col), "simhash-fingerprints")
     distinct = materialise(
-        marked.where(F.col(id_col).isNotNull()).groupBy("fingerprint").agg(F.min(id_col).alias("node")),
+        marked.where(F.col(id_col).isNotNull()).groupBy("fingerprint").agg(F.min(id_col).alias("node"), F.count("*").alias("n_docs")),
         "simhash-distinct",
     )
-    labels = connected_components(linked_fingerprints(distinct, max_bits))
+    labels = connected_components(linking_pairs(distinct, max_bits))
     groups = distinct.join(labels, "node", "left").select(
         "fingerprint", F.coalesce("label", "node").alias("component_id")
     )
