@@ -5,19 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key-only side at or below this many rows is broadcast; beyond it Spark
-# shuffles both sides (AQE still splits skewed partitions).
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
-
-    Counting scans ``df`` once (callers pass narrow, key-only frames); a larger
-    side is returned unchanged so the join falls back to a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+from sourcegauge.session import materialise
 
 
 def dense_rank_order(df: DataFrame, order: list[Column], name: str = "seq") -> DataFrame:
@@ -25,7 +13,8 @@ def dense_rank_order(df: DataFrame, order: list[Column], name: str = "seq") -> D
 
     Distributed: rows are range-partitioned and sorted, each partition numbers
     its rows locally, and a per-partition offset (one row per partition) turns
-    local numbers into global ones. The order keys must be unique.
+    local numbers into global ones. The numbered rows are stored first: a second
+    range partitioning could cut the rows elsewhere. The order keys must be unique.
     """
     spark = df.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -33,6 +22,7 @@ def dense_rank_order(df: DataFrame, order: list[Column], name: str = "seq") -> D
     numbered = ordered.withColumn("__pid", F.spark_partition_id()).withColumn(
         "__local", F.monotonically_increasing_id() - F.shiftleft(F.col("__pid").cast("long"), 33)
     )
+    numbered = materialise(numbered, "numbered-rows")
     counts = numbered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__pid",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sourcegauge.functions import text
-from sourcegauge.operators.common import broadcast_if_small, top_k
+from sourcegauge.operators.common import top_k
 
 
 def repo_keys(urls: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def stored_keys(stored: DataFrame) -> DataFrame:
 
 def unseen_repos(deduped: DataFrame, done_keys: DataFrame) -> DataFrame:
     """Deduplicated URLs whose key has no stored result."""
-    return deduped.join(broadcast_if_small(done_keys), "repo_key", "left_anti")
+    return deduped.join(done_keys, "repo_key", "left_anti")
 
 
 def key_collisions(listed: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def skipped_url_audit(listed: DataFrame, done_keys: DataFrame) -> DataFrame:
         .agg(F.min("seq").alias("winner_seq"))
     )
     done = done_keys.select("repo_key").withColumn("is_done", F.lit(True))
-    joined = keyed.join(broadcast_if_small(winners), "repo_key", "left").join(broadcast_if_small(done), "repo_key", "left")
+    joined = keyed.join(winners, "repo_key", "left").join(done, "repo_key", "left")
     outcome = (
         F.when(F.col("repo_key") == F.lit(""), F.lit("empty_key"))
         .when(F.col("is_done").isNotNull(), F.lit("done"))

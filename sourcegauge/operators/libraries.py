@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sourcegauge.operators.common import broadcast_if_small, pairs_within_groups, top_k
+from sourcegauge.operators.common import pairs_within_groups, top_k
 from sourcegauge.session import materialise
 
 def token_rows(features: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def frequent_library_sets(features: DataFrame, min_support: float = 0.2, max_ite
 
     token_counts = pairs.groupBy("token").agg(F.count(F.lit(1)).alias("n_repos"))
     frequent_tokens = token_counts.where(F.col("n_repos") >= F.lit(threshold)).select("token")
-    kept = pairs.join(broadcast_if_small(frequent_tokens), "token", "left_semi")
+    kept = pairs.join(frequent_tokens, "token", "left_semi")
 
     level_rows = kept.select("repository_url", F.array("token").alias("items"))
     results = [token_counts.where(F.col("n_repos") >= F.lit(threshold)).select(F.array("token").alias("items"), "n_repos")]
@@ -93,7 +93,7 @@ def frequent_library_sets(features: DataFrame, min_support: float = 0.2, max_ite
         results.append(counts)
         if size < max_items:
             level_rows = materialise(
-                grown.join(broadcast_if_small(counts.select("items")), "items", "left_semi"), f"library-set-rows-{size}"
+                grown.join(counts.select("items"), "items", "left_semi"), f"library-set-rows-{size}"
             )
     out = results[0]
     for r in results[1:]:

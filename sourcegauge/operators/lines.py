@@ -45,7 +45,8 @@ def split_source_lines(python_files: DataFrame, carry: tuple[str, ...] = ()) ->
     row with null ``line_no`` and ``line`` so that it still counts as a file.
     """
     lines = text.split_physical_lines(text.decode_utf8("content"))
-    exploded = python_files.select(*FILE_KEYS, *carry, F.posexplode_outer(lines).alias("pos", "line"))
+    split = python_files.select(*FILE_KEYS, *carry, lines.alias("__lines"))
+    exploded = split.select(*FILE_KEYS, *carry, F.posexplode_outer("__lines").alias("pos", "line"))
     return exploded.select(*FILE_KEYS, *carry, (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sourcegauge.functions import text
-from sourcegauge.operators.common import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 FILE_KEYS = ["repository_url", "path"]
 
@@ -26,7 +25,7 @@ def current_fetch_ids(repo_files: DataFrame) -> DataFrame:
     return repo_files.groupBy("repository_url").agg(newest.alias("m")).select(F.col("m.fetch_id").alias("fetch_id"))
 
 
-def latest_snapshot_files(repo_files: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def latest_snapshot_files(repo_files: DataFrame) -> DataFrame:
     """Rows of each repository's current fetch, each distinct row once.
 
     Rows sharing ``(fetch_id, path)`` are copies, so duplicates are removed by
@@ -34,7 +33,7 @@ def latest_snapshot_files(repo_files: DataFrame, broadcast_rows: int = DEFAULT_B
     per-line windows and per-file aggregates downstream reuse this one shuffle,
     and a repository with very many files spreads over all partitions.
     """
-    current = broadcast_if_small(current_fetch_ids(repo_files), broadcast_rows)
+    current = current_fetch_ids(repo_files)
     rows = repo_files.join(current, "fetch_id", "left_semi")
     return rows.repartition(*FILE_KEYS).dropDuplicates(["repository_url", "fetch_id", "path"])
 
@@ -148,11 +147,9 @@ def changed_repos(repo_files: DataFrame, suffix: str = ".py") -> DataFrame:
         )
         .where(F.col("old_fetch_id").isNotNull())
     )
-    compared = broadcast_if_small(
-        pairs.select(F.col("new_fetch_id").alias("fetch_id"), F.lit(1).alias("r")).unionByName(
+    compared = pairs.select(F.col("new_fetch_id").alias("fetch_id"), F.lit(1).alias("r")).unionByName(
             pairs.select(F.col("old_fetch_id").alias("fetch_id"), F.lit(2).alias("r"))
         )
-    )
     files = (
         repo_files.where(F.lower(F.col("path")).endswith(suffix))
         .join(compared, "fetch_id")

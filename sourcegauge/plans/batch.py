@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from sourcegauge import schemas
 from sourcegauge.functions import text
 from sourcegauge.operators import intake as IN
-from sourcegauge.operators.common import broadcast_if_small
 from sourcegauge.plans.corpus import Corpus
 from sourcegauge.sinks import results as R
 from sourcegauge.sources import intake as I
@@ -38,10 +37,18 @@ def zero_report(urls: DataFrame) -> DataFrame:
     )
 
 
+def or_zero(joined: DataFrame) -> DataFrame:
+    """Report rows, those without ``measured`` replaced by the zero record."""
+    zero = {"numberOfLines": 0, "libraries": "[]", "nestingFactor": 0.0, "averageParameters": 0.0, "averageVariables": 0.0, "malformed_import_lines": 0}
+    return joined.select(
+        *(F.when(F.col("measured"), F.col(c)).otherwise(F.lit(zero[c])).alias(c) if c in zero else F.col(c) for c in REPORT_COLUMNS)
+    )
+
+
 def measure_urls(spark: SparkSession, repo_files: DataFrame, urls: DataFrame) -> DataFrame:
     """Report rows for exactly the URLs of ``urls`` (column ``repository_url``);
     a URL without rows in ``repo_files`` gets the zero record."""
-    wanted = broadcast_if_small(urls.select("repository_url").distinct())
+    wanted = urls.select("repository_url").distinct()
     subset = repo_files.join(wanted, "repository_url", "left_semi")
     measured = Corpus(spark, "", repo_files=subset).report
     fetched = subset.select("repository_url").distinct()

@@ -9,6 +9,8 @@ checkpoint root and return what they wrote, read back.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -407,11 +409,13 @@ def refresh_changed_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     c = Corpus(spark, tables_dir)
     table = _stored_table(spark, c)
+    # Taken before any file is read, so a fetch that lands meanwhile counts as newer.
+    started = F.lit(datetime.now(timezone.utc))
     due = refresh(spark, spark.read.parquet(table), c.repo_files)
     from sourcegauge.plans.outputs import write_and_read
 
     due = write_and_read(spark, due, "refresh-due")
-    R.upsert_results(spark, due.select("repo_key", *R.LEGACY_FIELDS), table)
+    R.upsert_results(spark, due.select("repo_key", *R.LEGACY_FIELDS), table, written_at=started)
     return due
 
 

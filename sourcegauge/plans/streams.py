@@ -1,7 +1,6 @@
 """Streaming jobs over a tables folder, run to the end of the available input.
 
-The queue table is read as a file stream (``url_messages.parquet`` in the
-folder); each job checkpoints into a fresh run folder, processes everything
+The queue table ``url_messages`` is read as a file stream; each job checkpoints into a fresh run folder, processes everything
 available, stops, and returns its final result read back from the sink.
 """
 
@@ -11,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sourcegauge.plans.corpus import Corpus
 from sourcegauge.session import new_run_folder
-from sourcegauge.sources.intake import queue_records_stream
+from sourcegauge.sources.intake import queue_table_stream
+from sourcegauge.sources.tables import table_path
 from sourcegauge.streaming import queue as Q
 
 
 def _queue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return queue_records_stream(spark, tables_dir, glob="url_messages.parquet")
+    return queue_table_stream(spark, table_path(tables_dir, "url_messages"))
 
 
 def _run(query) -> None:

@@ -97,10 +97,14 @@ def merge_results(stored: DataFrame, new_batch: DataFrame, written_at=None) -> D
 
 
 def read_stored(spark: SparkSession, table_folder: str) -> DataFrame | None:
+    """The stored table, or None if there is none yet. A folder without readable
+    data raises: taking it for an empty table would lose what it should hold."""
     try:
         return spark.read.parquet(table_folder)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def upsert_results(spark: SparkSession, new_batch: DataFrame, table_folder: str, written_at=None) -> DataFrame:

@@ -44,6 +44,17 @@ def queue_records_stream(spark: SparkSession, folder: str, glob: str = "*.parque
     return reader.parquet(folder)
 
 
+def queue_table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The stored queue table at ``path`` read as a stream, whether it is one
+    Parquet file or a folder of part files."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(location).isDirectory():
+        return queue_records_stream(spark, path)
+    folder, _, name = path.rpartition("/")
+    return queue_records_stream(spark, folder, glob=name)
+
+
 def decode_queue_records(records: DataFrame) -> DataFrame:
     """Decode record values as UTF-8 (invalid sequences replaced) into ``repository_url``.
 

@@ -38,7 +38,14 @@ def parse_legacy_lines(result_log: DataFrame) -> DataFrame:
     body = _body(F.col("line"))
     loose = F.from_json(body, _AS_TEXT, _JSON_OPTIONS)
     typed = F.from_json(body, _TYPED, {"allowNonNumericNumbers": "true"})
-    url_is_string = body.rlike(r'"repository_url"\s*:\s*"')
+    # The parser ignores what follows a value, so the body is read inside an object
+    # and inside a list: only a single JSON value fits both. Its own URL field must
+    # be a string. The strict parser has no bare NaN.
+    strict = F.regexp_replace(body, r":\s*NaN\s*(?=[,}])", ":null")
+    inside = F.try_parse_json(F.concat(F.lit('{"record":'), strict, F.lit("}")))
+    listed = F.try_parse_json(F.concat(F.lit("["), strict, F.lit("]")))
+    url_type = F.schema_of_variant(F.try_variant_get(inside, "$.record.repository_url", "variant"))
+    url_is_string = (url_type == "STRING") & listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
     parsed = rows.select(
         "instance", "line_no", "shipped_at", "line", loose.alias("l"), typed.alias("t"), body.alias("body"), url_is_string.alias("u")
     )

@@ -149,8 +149,7 @@ def stream_repo_reports(
     rejected records to ``quarantine/batch=<id>`` and the records of its new,
     not yet stored keys to ``results/batch=<id>`` as JSON Lines.
     """
-    from sourcegauge.operators.common import broadcast_if_small
-    from sourcegauge.plans.batch import REPORT_COLUMNS, zero_report
+    from sourcegauge.plans.batch import REPORT_COLUMNS, or_zero
 
     keyed = _keyed(records)
     ok = _accepted(keyed)
@@ -158,15 +157,15 @@ def stream_repo_reports(
         F.concat(F.lit("r:"), F.col("partition").cast("string"), F.lit(":"), F.col("offset").cast("string"))
     )
     firsts = keyed.withColumn("dedup_key", dedup_key).withColumn("ok", ok).dropDuplicates(["dedup_key"])
-    done = broadcast_if_small(done_keys.select("repo_key").distinct())
+    done = done_keys.select("repo_key").distinct()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rejects = IN.queue_rejects(batch.where(~F.col("ok")).select("repository_url", "partition", "offset"))
         rejects.write.mode("overwrite").parquet(R.batch_folder(quarantine, batch_id))
         new = batch.where(F.col("ok")).select("repo_key", "repository_url").join(done, "repo_key", "left_anti")
-        measured = new.join(reports.select(*REPORT_COLUMNS), "repository_url")
-        missing = zero_report(new.join(reports.select("repository_url"), "repository_url", "left_anti"))
-        R.append_jsonl(measured.select(*REPORT_COLUMNS).unionByName(missing), results, batch_id)
+        # One join reads the batch once: a second reading could keep another URL per key.
+        known = reports.select(*REPORT_COLUMNS, F.lit(True).alias("measured"))
+        R.append_jsonl(or_zero(new.join(known, "repository_url", "left")), results, batch_id)
 
     return _start(firsts.writeStream.foreachBatch(process), checkpoint, available_now).start()
 
