@@ -3,9 +3,9 @@
 Every repository of the snapshot gets a row, also when its fetch failed or it
 has no Python file. Per-file figures aggregate by file, which needs no shuffle
 because the line table is already partitioned by file. Per-repository figures
-take two aggregations: lines grouped by (repository, class, text), which is
-keyed by the text so a huge repository spreads over every partition and
-repeated lines collapse map-side, then one small aggregation per repository.
+first group lines by (repository, class, text), which is keyed by the text so a
+huge repository spreads over every partition and repeated lines collapse
+map-side, then by import token, and last by repository.
 """
 
 from __future__ import annotations
@@ -116,8 +116,10 @@ def repo_text_groups(features: DataFrame) -> DataFrame:
 def repo_measures(features: DataFrame, repos: DataFrame) -> DataFrame:
     """All per-repository figures, one row per repository of ``repos``.
 
-    ``repos`` has ``repository_url`` and ``fetch_error``. Two aggregations:
-    per (repository, class, text), then per repository. The nesting factor is
+    ``repos`` has ``repository_url`` and ``fetch_error``. Three aggregations, each
+    combined before its shuffle: per (repository, class, text), per (repository,
+    import token), then per repository. So only one row per distinct token reaches
+    a repository's list, however many lines import it. The nesting factor is
     the mean of per-file loop counts, i.e. all counted loops over the number
     of Python files. Libraries are the distinct tokens ordered by first
     occurrence (path, then line number).
@@ -126,30 +128,34 @@ def repo_measures(features: DataFrame, repos: DataFrame) -> DataFrame:
     n = F.col("n")
     is_code = F.col("line_class") == "code"
     has_token = F.col("token_path").isNotNull()
-    token_groups = F.collect_list(
-        F.when(has_token, F.struct(F.col("token_path").alias("path"), F.col("first_no"), F.col("token"), F.col("line")))
-    )
-    totals = groups.groupBy("repository_url").agg(
+
+    def lines_of(line_class):
+        return F.sum(F.when(F.col("line_class") == line_class, n)).alias(line_class)
+
+    sums = [
         F.sum("files").alias("python_files"),
         F.sum(n).alias("physical_lines"),
-        F.sum(F.when(is_code, n)).alias("code_lines"),
-        F.count_if(is_code & ~has_token).alias("plain_distinct"),
         F.sum("counted").alias("counted"),
         F.sum(F.when(F.col("param_count").isNotNull(), n)).alias("param_samples"),
         F.sum(n * F.col("param_count")).alias("param_sum"),
         F.sum(n * F.col("n_assign")).alias("assign_sum"),
         F.sum(F.when(F.col("malformed"), n)).alias("malformed_imports"),
-        F.sum(F.when(F.col("line_class") == "fence", n)).alias("fence"),
-        F.sum(F.when(F.col("line_class") == "comment", n)).alias("comment"),
-        F.sum(F.when(F.col("line_class") == "docstring", n)).alias("docstring"),
-        F.sum(F.when(F.col("line_class") == "blank", n)).alias("blank"),
-        F.array_sort(token_groups).alias("token_groups"),
-    ).select(
-        "*",
-        (F.col("plain_distinct") + F.size(F.array_distinct(F.transform("token_groups", lambda x: x["line"])))).alias(
-            "n_distinct"
-        ),
-        F.array_distinct(F.transform("token_groups", lambda x: x["token"])).alias("libraries"),
+        *map(lines_of, ("code", "fence", "comment", "docstring", "blank")),
+    ]
+    names = [
+        "python_files", "physical_lines", "counted", "param_samples", "param_sum", "assign_sum",
+        "malformed_imports", "code", "fence", "comment", "docstring", "blank",
+    ]
+    per_token = groups.groupBy("repository_url", F.when(has_token, F.col("token")).alias("token")).agg(
+        *sums,
+        # A line without a token is one group already; one with a token has a group per path.
+        (F.count_if(is_code & ~has_token) + F.count_distinct(F.when(has_token, F.col("line")))).alias("n_distinct"),
+        F.min(F.when(has_token, F.struct(F.col("token_path").alias("path"), F.col("first_no")))).alias("first"),
+    )
+    tokens = F.collect_list(F.when(F.col("token").isNotNull(), F.struct("first", "token")))
+    totals = per_token.groupBy("repository_url").agg(
+        *(F.sum(name).alias(name) for name in (*names, "n_distinct")),
+        F.transform(F.array_sort(tokens), lambda x: x["token"]).alias("libraries"),
     )
     joined = repos.select("repository_url", "fetch_error").join(totals, "repository_url", "left")
 
@@ -161,7 +167,7 @@ def repo_measures(features: DataFrame, repos: DataFrame) -> DataFrame:
         "fetch_error",
         z("python_files").alias("python_files"),
         z("physical_lines").alias("physical_lines"),
-        z("code_lines").alias("number_of_lines"),
+        z("code").alias("number_of_lines"),
         z("fence").alias("fence"),
         z("comment").alias("comment"),
         z("docstring").alias("docstring"),
@@ -171,7 +177,7 @@ def repo_measures(features: DataFrame, repos: DataFrame) -> DataFrame:
         z("malformed_imports").alias("malformed_import_lines"),
         F.coalesce("libraries", F.array().cast("array<string>")).alias("libraries"),
         F.when(z("python_files") > 0, z("counted") / z("python_files")).otherwise(F.lit(0.0)).alias("nesting_factor"),
-        duplication_pct(z("code_lines"), z("n_distinct")).alias("code_duplication"),
+        duplication_pct(z("code"), z("n_distinct")).alias("code_duplication"),
         F.when(z("param_samples") > 0, z("param_sum") / z("param_samples")).otherwise(F.lit(0.0)).alias(
             "average_parameters"
         ),

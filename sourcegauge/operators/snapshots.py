@@ -44,9 +44,12 @@ def python_files(snapshot: DataFrame, suffix: str = ".py") -> DataFrame:
 
 
 def repositories(snapshot: DataFrame) -> DataFrame:
-    """One row per repository of the snapshot with its fetch error, if any."""
+    """One row per repository of the snapshot with its fetch error, if any.
+
+    An error on a row with a path concerns that file alone.
+    """
     return snapshot.groupBy("repository_url").agg(
-        F.max("fetch_error").alias("fetch_error"),
+        F.max(F.when(F.col("path").isNull(), F.col("fetch_error"))).alias("fetch_error"),
         F.max("fetch_id").alias("fetch_id"),
         F.max("fetched_at").alias("fetched_at"),
     )

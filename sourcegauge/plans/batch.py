@@ -18,6 +18,7 @@ from sourcegauge.sinks import results as R
 from sourcegauge.sources import intake as I
 from sourcegauge.session import cut_lineage
 from sourcegauge.sources import legacy
+from sourcegauge.sources.checkouts import fetch_repos
 
 REPORT_COLUMNS = [f.name for f in schemas.REPO_REPORT.fields]
 
@@ -56,33 +57,75 @@ def measure_urls(spark: SparkSession, repo_files: DataFrame, urls: DataFrame) ->
     return measured.unionByName(missing)
 
 
-def repo_report_batch(
+def new_urls(
     spark: SparkSession,
     url_list: DataFrame,
     result_log: DataFrame,
-    repo_files: DataFrame,
     results_folder: str,
     quarantine_folder: str,
     batch_id: str | int,
 ) -> DataFrame:
-    """Read the list, quarantine rejected lines, deduplicate, skip keys with stored
-    results (legacy logs and this job's earlier batches), measure the rest and
-    append their records as batch ``batch_id``. Returns the appended records
-    with ``repo_key``."""
+    """One listed URL per repository key without stored results (legacy logs and
+    earlier batches). Rejected lines go to the batch's quarantine."""
     parsed = I.parse_url_list(url_list)
     IN.list_rejects(parsed).write.mode("overwrite").parquet(R.batch_folder(quarantine_folder, batch_id))
     listed = I.read_url_list(url_list)
     legacy_keys = IN.stored_keys(legacy.read_legacy_results(result_log))
     own_keys = IN.stored_keys(_earlier_batches(spark, results_folder, batch_id))
     done = legacy_keys.unionByName(own_keys).distinct()
-    # One row per new key; read by the size check, the measuring and the output.
-    unseen = cut_lineage(IN.unseen_repos(IN.dedup_urls(listed), done))
+    # Read by the measuring (or fetching) and by the output.
+    return cut_lineage(IN.unseen_repos(IN.dedup_urls(listed), done))
+
+
+def append_records(
+    spark: SparkSession, unseen: DataFrame, repo_files: DataFrame, results_folder: str, batch_id: str | int
+) -> DataFrame:
+    """Measure the URLs of ``unseen`` and append their records as batch ``batch_id``."""
     report = measure_urls(spark, repo_files, unseen)
     records = unseen.select("repository_url").join(report, "repository_url", "left")
     appended = R.append_jsonl(records.select(*REPORT_COLUMNS), results_folder, batch_id)
     return appended.select(text.repo_key(F.col("repository_url")).alias("repo_key"), *REPORT_COLUMNS)
 
 
+def repo_report_batch(
+    spark: SparkSession,
+    url_list: DataFrame,
+    result_log: DataFrame,
+    repo_files: DataFrame,
+    results_folder: str,
+    quarantine_folder: str,
+    batch_id: str | int,
+) -> DataFrame:
+    """Read the list, quarantine rejected lines, deduplicate, skip keys with stored
+    results, measure the rest from ``repo_files`` and append their records as
+    batch ``batch_id``. Returns the appended records with ``repo_key``."""
+    unseen = new_urls(spark, url_list, result_log, results_folder, quarantine_folder, batch_id)
+    return append_records(spark, unseen, repo_files, results_folder, batch_id)
+
+
+def fetch_report_batch(
+    spark: SparkSession,
+    url_list: DataFrame,
+    result_log: DataFrame,
+    files_folder: str,
+    results_folder: str,
+    quarantine_folder: str,
+    batch_id: str | int,
+    **fetch_options,
+) -> DataFrame:
+    """From listed URLs to appended records in one run: like ``repo_report_batch``,
+    but every new repository is fetched first.
+
+    The fetched files are kept as batch ``batch_id`` of ``files_folder``. A URL that
+    cannot be fetched gets a record with the error and zero figures, and is not
+    fetched again by later batches. ``fetch_options`` go to ``fetch_repos``.
+    """
+    unseen = new_urls(spark, url_list, result_log, results_folder, quarantine_folder, batch_id)
+    folder = R.batch_folder(files_folder, batch_id)
+    fetch_repos(unseen.select("repository_url"), **fetch_options).write.mode("overwrite").parquet(folder)
+    return append_records(spark, unseen, spark.read.parquet(folder), results_folder, batch_id)
+
+
 def _earlier_batches(spark: SparkSession, results_folder: str, batch_id: str | int) -> DataFrame:
     """Records of every batch but ``batch_id`` (so a retried batch is not its own stored result)."""
     rows = R.read_results(spark, results_folder)

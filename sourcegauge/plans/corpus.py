@@ -114,8 +114,8 @@ class Corpus:
         and duplication, say) read only that partition, and no job recomputes
         the windows.
         """
-        L.feature_columns(self.features).write.mode("overwrite").partitionBy("line_class").parquet(folder)
-        written = self.spark.read.parquet(folder).select(*L.feature_columns(self.features).columns)
+        self.features.write.mode("overwrite").partitionBy("line_class").parquet(folder)
+        written = self.spark.read.parquet(folder).select(*self.features.columns)
         self.__dict__["features"] = written
         for name in ("measures", "report", "libraries"):
             self.__dict__.pop(name, None)

@@ -361,11 +361,9 @@ def write_results_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     folder = new_run_folder(spark, "results-legacy")
     write_legacy(Corpus(spark, tables_dir).report, folder)
-    from sourcegauge.sinks.results import legacy_lines
-
-    # Pair each written line with its URL by reading the folder back.
-    written = spark.read.schema("line string").text(folder).withColumnRenamed("value", "line")
-    return written.join(legacy_lines(Corpus(spark, tables_dir).report), "line").select("repository_url", "line")
+    record = F.expr("substring(line, 1, length(line) - 1)")
+    written = spark.read.schema("line string").text(folder)
+    return written.select(F.get_json_object(record, "$.repository_url").alias("repository_url"), "line")
 
 
 def _stored_table(spark: SparkSession, c: Corpus) -> str:
@@ -411,7 +409,7 @@ def refresh_changed_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = _stored_table(spark, c)
     # Taken before any file is read, so a fetch that lands meanwhile counts as newer.
     started = F.lit(datetime.now(timezone.utc))
-    due = refresh(spark, spark.read.parquet(table), c.repo_files)
+    due = refresh(spark, R.read_stored(spark, table), c.repo_files)
     from sourcegauge.plans.outputs import write_and_read
 
     due = write_and_read(spark, due, "refresh-due")
@@ -422,7 +420,19 @@ def refresh_changed_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- fetching ----------------------------------------------------------------------------
 
 
-def fetch_repos(spark: SparkSession, tables_dir: str, branch: str | None = "master") -> DataFrame:
+def fetch_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch and measure every unseen repository of the uploaded list and append its record."""
+    from sourcegauge.plans.batch import fetch_report_batch
+    from sourcegauge.session import new_run_folder
+
+    c = Corpus(spark, tables_dir)
+    folders = [new_run_folder(spark, name) for name in ("fetched-files", "results", "quarantine")]
+    return fetch_report_batch(spark, c.url_list, c.result_log, *folders, batch_id=1)
+
+
+def fetch_repos(
+    spark: SparkSession, tables_dir: str, branch: str | None = "master", stall_s: float = 600
+) -> DataFrame:
     """Clone every unseen repository of the uploaded list and store its files.
 
     The fetched rows are written once to a table (every read of the fetch frame
@@ -433,7 +443,7 @@ def fetch_repos(spark: SparkSession, tables_dir: str, branch: str | None = "mast
 
     c = Corpus(spark, tables_dir)
     unseen = IN.unseen_repos(IN.dedup_urls(c.listed), c.done_keys)
-    return write_and_read(spark, fetch(unseen.select("repository_url"), branch=branch), "fetched_files")
+    return write_and_read(spark, fetch(unseen.select("repository_url"), branch=branch, stall_s=stall_s), "fetched_files")
 
 
 # --- module and host views -------------------------------------------------------------------

@@ -15,7 +15,6 @@ from pyspark.sql.utils import AnalysisException
 
 from sourcegauge import schemas
 from sourcegauge.functions import text
-from sourcegauge.session import new_run_folder
 
 LEGACY_FIELDS = [f.name for f in schemas.LEGACY_RECORD.fields]
 STORED_COLUMNS = ["repo_key", *LEGACY_FIELDS, "source", "written_at"]
@@ -46,8 +45,10 @@ def read_results(spark: SparkSession, results_folder: str) -> DataFrame:
         return spark.read.schema(schemas.REPO_REPORT).option("basePath", results_folder).json(
             f"{results_folder.rstrip('/')}/batch=*"
         )
-    except AnalysisException:
-        return spark.createDataFrame([], schemas.REPO_REPORT)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schemas.REPO_REPORT)
+        raise
 
 
 def legacy_lines(report: DataFrame) -> DataFrame:
@@ -96,9 +97,25 @@ def merge_results(stored: DataFrame, new_batch: DataFrame, written_at=None) -> D
     return kept.unionByName(new_rows)
 
 
+def _versions(spark: SparkSession, table_folder: str, ending: str = "") -> list[int]:
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table_folder.rstrip('/')}/version=*{ending}")
+    files = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [status.getPath().toString() for status in files.globStatus(pattern) or []]
+    return [int(path.removesuffix(ending).rpartition("=")[2]) for path in found]
+
+
 def read_stored(spark: SparkSession, table_folder: str) -> DataFrame | None:
-    """The stored table, or None if there is none yet. A folder without readable
-    data raises: taking it for an empty table would lose what it should hold."""
+    """The newest complete version of the stored table, or None if there is none yet.
+
+    A folder that holds Parquet files but no versions is read as one table. A
+    folder without readable data raises: taking it for an empty table would lose
+    what it should hold.
+    """
+    complete = _versions(spark, table_folder, "/_SUCCESS")
+    if complete:
+        return spark.read.parquet(version_folder(table_folder, max(complete)))
+    if _versions(spark, table_folder):
+        return None
     try:
         return spark.read.parquet(table_folder)
     except AnalysisException as error:
@@ -107,23 +124,26 @@ def read_stored(spark: SparkSession, table_folder: str) -> DataFrame | None:
         raise
 
 
+def version_folder(table_folder: str, version: int) -> str:
+    return f"{table_folder.rstrip('/')}/version={version}"
+
+
 def upsert_results(spark: SparkSession, new_batch: DataFrame, table_folder: str, written_at=None) -> DataFrame:
-    """Merge ``new_batch`` into the stored table at ``table_folder`` and replace it.
+    """Merge ``new_batch`` into the stored table at ``table_folder`` as a new version.
 
-    The merged table is first written to a staging folder under the checkpoint
-    root (Spark cannot overwrite a folder it is reading), then copied over the
-    table folder in one overwrite. Returns the table as stored.
+    A version counts once Spark has marked its write as successful, so a run that
+    stops half-way leaves the table as it was. Older versions stay until their
+    owner removes them. Returns the table as stored.
     """
     stored = read_stored(spark, table_folder)
     if stored is None:
         stored = spark.createDataFrame([], new_batch.select("repo_key", *LEGACY_FIELDS).schema).select(
             "*", F.lit("stored").alias("source"), F.current_timestamp().alias("written_at")
         ).limit(0)
-    merged = merge_results(stored, new_batch, written_at)
-    staging = new_run_folder(spark, "results-staging")
-    merged.write.mode("errorifexists").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(table_folder)
-    return spark.read.parquet(table_folder)
+    folder = version_folder(table_folder, max(_versions(spark, table_folder), default=0) + 1)
+    marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    merge_results(stored, new_batch, written_at).write.mode("errorifexists").options(**marked).parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def keyed(report: DataFrame) -> DataFrame:

@@ -101,10 +101,12 @@ def hourly_intake(records: DataFrame) -> DataFrame:
         if records.isStreaming
         else watermarked.dropDuplicates(["partition", "offset"])
     )
-    per_hour = unique.groupBy(F.window("timestamp", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.count_if(F.col("value").isNull()).alias("n_null"),
-        F.size(F.collect_set("value")).cast("long").alias("n_urls"),
+    # One row of state per hour and URL, then per hour, instead of a growing set of URLs.
+    per_url = unique.groupBy(F.window("timestamp", "1 hour").alias("hour"), "value").agg(F.count(F.lit(1)).alias("n"))
+    per_hour = per_url.groupBy(F.window("hour", "1 hour").alias("w")).agg(
+        F.sum("n").alias("n_records"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("n_null"),
+        F.count("value").alias("n_urls"),
     )
     return per_hour.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_records", "n_null", "n_urls"

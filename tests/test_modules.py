@@ -1,25 +1,25 @@
-"""Module usage checked against Python's own parser on every import line."""
+"""Module usage checked against Python's own parser, and by hand where Python rejects a line."""
 
 import ast
 
+from sourcegauge.operators.lines import line_features
 from sourcegauge.operators.modules import imported_modules, module_usage
 from sourcegauge.plans.corpus import Corpus
 
 
 def _parsed_top_levels(line):
-    stmt = line.strip().split("#", 1)[0].split(";", 1)[0].strip()
+    """Modules imported by the line's own statements, None if it is not complete Python."""
     try:
-        tree = ast.parse(stmt)
+        tree = ast.parse(line.strip())
     except SyntaxError:
         return None
-    if len(tree.body) != 1:
-        return None
-    node = tree.body[0]
-    if isinstance(node, ast.Import):
-        return {a.name.split(".")[0] for a in node.names}
-    if isinstance(node, ast.ImportFrom):
-        return set() if node.level or not node.module else {node.module.split(".")[0]}
-    return None
+    found = set()
+    for node in ast.walk(tree):
+        if isinstance(node, ast.Import):
+            found |= {a.name.split(".")[0] for a in node.names}
+        elif isinstance(node, ast.ImportFrom) and not node.level:
+            found.add(node.module.split(".")[0])
+    return found
 
 
 def test_modules_match_python_parser(spark, small_tables):
@@ -33,11 +33,48 @@ def test_modules_match_python_parser(spark, small_tables):
         want = _parsed_top_levels(r.line)
         if want is None:
             continue
-        checked += 1
+        checked += bool(want)
         assert got.get((r.repository_url, r.path, r.line_no), set()) == want, r.line
     assert checked > 100
 
 
+# Made-up lines with the modules they import.
+CASES = [
+    ("from the server", set()),
+    ("    import them later", set()),
+    ("from now on we import nothing at all", set()),
+    ("import", set()),
+    ("import a,", set()),
+    ("import 1a, b..c", set()),
+    (">>> import doctest", set()),
+    ("x = 'a; import no'; import yes", {"yes"}),
+    ("import os; import sys", {"os", "sys"}),
+    ("import os.path as p, re  # and; import more", {"os", "re"}),
+    ("try: import json", {"json"}),
+    ("except ImportError: from b.c import d; import e", {"b", "e"}),
+    ("from wide.er import (", {"wide"}),
+    ("from .near import x", set()),
+    ("from . import x", set()),
+    ("\timport\tülm", {"ülm"}),
+    ("import first, \\\n    second", {"first", "second"}),
+    ("from far \\\n  import \\\n  away", {"far"}),
+    ("y = 1 + \\\n  2", set()),
+    ("s = '" + "\\\\x; " * 20_000 + "'; import long", {"long"}),
+    ("import " + ", ".join(f"m{i}" for i in range(5_000)), {f"m{i}" for i in range(5_000)}),
+]
+
+
+def test_single_statements(spark):
+    rows = [("r", f"{i:02}.py", n, line) for i, (code, _) in enumerate(CASES) for n, line in enumerate(code.split("\n"), 1)]
+    lines = spark.createDataFrame(rows, "repository_url string, path string, line_no int, line string")
+    got = {}
+    for r in imported_modules(line_features(lines)).collect():
+        assert r.line_no == 1
+        got.setdefault(int(r.path[:2]), set()).add(r.top_level)
+    for i, (code, want) in enumerate(CASES):
+        assert got.get(i, set()) == want, code[:80]
+
+
 def test_module_usage_counts(spark, small_tables):
     corpus = Corpus(spark, small_tables)
     mods = imported_modules(corpus.features).collect()

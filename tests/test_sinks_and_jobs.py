@@ -113,7 +113,7 @@ def test_refresh_second_run_measures_nothing(spark, corpus):
     due = B.refresh_changed_repos(spark, spark.read.parquet(table), corpus.repo_files)
     assert due.count() > 0
     R.upsert_results(spark, due.select("repo_key", *R.LEGACY_FIELDS), table)
-    assert B.refresh_changed_repos(spark, spark.read.parquet(table), corpus.repo_files).count() == 0
+    assert B.refresh_changed_repos(spark, R.read_stored(spark, table), corpus.repo_files).count() == 0
 
 
 def test_approximate_figures_within_bounds(spark, corpus):
@@ -218,7 +218,7 @@ def test_fetch_local_repositories(spark):
     _git("commit", "-q", "-m", "init", cwd=main_only)
     urls += ["file://" + main_only, "file://" + base + "/absent"]
     df = spark.createDataFrame([(u,) for u in urls], "repository_url string")
-    fetched = CK.fetch_repos(df, branch="master", partitions=3).cache()
+    fetched = CK.fetch_repos(df, branch="master", partitions=3, protocols="file").cache()
     rows = fetched.collect()
     errors = {r.repository_url for r in rows if r.fetch_error is not None}
     assert errors == {"file://" + main_only, "file://" + base + "/absent"}
@@ -238,3 +238,66 @@ def test_read_url_csv(spark):
         fh.write(body)
     got = [r.repository_url for r in read_url_csv(spark, folder).orderBy("seq").collect()]
     assert got == ["https://h.example/a/x", "https://h.example/b/y ", 'https://h.example/c/"q"']
+
+
+def test_interrupted_write_leaves_the_stored_table(spark, tmp_path):
+    table = str(tmp_path / "t")
+    columns = "repo_key string, repository_url string, numberOfLines long, libraries string, nestingFactor double, codeDuplication double, averageParameters double, averageVariables double"
+    record = lambda key, n: (key, f"https://h.example/o/{key}", n, "[]", 0.0, None, 0.0, 0.0)
+    R.upsert_results(spark, spark.createDataFrame([record("a", 1), record("b", 2)], columns), table)
+    # What a write that stopped half-way leaves: part files without the success mark.
+    R.read_stored(spark, table).limit(1).write.parquet(R.version_folder(table, 2))
+    os.remove(os.path.join(R.version_folder(table, 2), "_SUCCESS"))
+    assert R.read_stored(spark, table).count() == 2
+    R.upsert_results(spark, spark.createDataFrame([record("b", 3)], columns), table)
+    assert {r.repo_key: r.numberOfLines for r in R.read_stored(spark, table).collect()} == {"a": 1, "b": 3}
+
+
+def test_unreadable_files_are_reported(tmp_path, monkeypatch):
+    (tmp_path / "good.py").write_text("x = 1\n")
+    (tmp_path / "locked.py").write_text("x = 1\n")
+
+    def guarded(path, mode):
+        if path.endswith("locked.py"):
+            raise PermissionError(13, "Permission denied")
+        return open(path, mode)
+
+    monkeypatch.setattr(CK, "open", guarded, raising=False)
+    assert list(CK.walk_files(str(tmp_path))) == [("good.py", b"x = 1\n", None), ("locked.py", None, "unreadable: Permission denied")]
+
+
+def test_local_folders_are_not_cloned_by_default(tmp_path):
+    (tmp_path / "repo").mkdir()
+    _git("init", "-q", "-b", "master", cwd=tmp_path / "repo")
+    assert "not allowed" in CK.clone(f"file://{tmp_path}/repo", str(tmp_path / "copy"))
+
+
+def test_from_listed_urls_to_records(spark, tmp_path):
+    (tmp_path / "good").mkdir()
+    (tmp_path / "good" / "a.py").write_text("import os\nx = 1\n")
+    _git("init", "-q", "-b", "master", cwd=tmp_path / "good")
+    _git("add", "-A", cwd=tmp_path / "good")
+    _git("commit", "-q", "-m", "init", cwd=tmp_path / "good")
+    urls = [f"file://{tmp_path}/good", f"file://{tmp_path}/absent"]
+    listed = spark.createDataFrame(list(enumerate(["repository_url", *urls], 1)), "line_no long, line string")
+    folders = [str(tmp_path / name) for name in ("files", "results", "quarantine")]
+    run = lambda batch: B.fetch_report_batch(
+        spark, listed, spark.createDataFrame([], schemas.RESULT_LOG), *folders, batch_id=batch, protocols="file"
+    )
+    records = {r.repo_key: r for r in run(1).collect()}
+    assert set(records) == {"good", "absent"}
+    assert (records["good"].numberOfLines, records["good"].libraries, records["good"].fetch_error) == (2, "[os]", None)
+    assert records["absent"].numberOfLines == 0 and records["absent"].fetch_error
+    assert run(2).count() == 0
+
+
+def test_repository_of_many_files_with_the_same_imports(spark):
+    files = spark.range(20_000).select(
+        F.lit(1).cast("long").alias("fetch_id"), F.lit("https://h.example/o/r").alias("repository_url"),
+        F.current_timestamp().alias("fetched_at"), F.format_string("%05d.py", "id").alias("path"),
+        F.concat(F.lit("import b\nimport a\nx = "), (F.col("id") % 10).cast("string")).cast("binary").alias("content"),
+        F.lit(None).cast("string").alias("fetch_error"),
+    )
+    row = Corpus(spark, "", repo_files=files).report.first()
+    assert (row.numberOfLines, row.libraries) == (60_000, "[b,a]")
+    assert row.codeDuplication == pytest.approx((60_000 - 12) * 100 / 60_000)
