@@ -14,17 +14,16 @@ import functools
 import heapq
 import json
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sourcegauge.functions.shipping import ship_by_value
+from sourcegauge.llm.batches import in_parts
 
 ship_by_value(__name__)
 
@@ -38,7 +37,6 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 # Beyond these scripts, Unicode versions differ on what is a letter; there the
 # vocabulary file's own splitter decides.
 OTHER_SCRIPT = re.compile("[^\0-\u0557]")
-BYTES_AT_ONCE = 8 << 20
 
 
 def byte_symbols() -> dict[str, int]:
@@ -233,17 +231,6 @@ def encode_texts(texts: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     return gathered, np.diff(text_stops, prepend=0)
 
 
-def in_parts(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """``batch`` in slices whose texts hold about ``BYTES_AT_ONCE`` bytes, a longer text alone."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy())
-    start = 0
-    while start < batch.num_rows:
-        before = ends[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(ends, before + BYTES_AT_ONCE, side="right")))
-        yield batch.slice(start, end - start)
-        start = end
-
-
 def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """``docs`` with the token ids of its whole text in ``ids_col`` (array of int).
 
@@ -258,7 +245,7 @@ def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", ids_co
 
     def run(batches):
         vocabulary = load_vocabulary(vocabulary_path)
-        for batch in (part for whole in batches for part in in_parts(whole, at)):
+        for batch in in_parts(batches, at):
             ids, counts = encode_texts([t or "" for t in batch.column(at).to_pylist()], vocabulary)
             offsets = np.append(0, np.cumsum(counts))
             column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))

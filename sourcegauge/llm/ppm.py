@@ -15,6 +15,7 @@ training words.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sourcegauge.functions.shipping import ship_by_value
+from sourcegauge.llm.batches import in_parts
 from sourcegauge.session import materialise
 
 ship_by_value(__name__)
@@ -250,7 +252,6 @@ def build_model(counts: DataFrame, finest_context: int = 1 << 22, finest_word: i
     tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     total = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
 
-
     def summed(key, least: float) -> tuple[np.ndarray, np.ndarray]:
         table = grams.groupBy(key.alias("key")).agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow()
         return table.column("key").to_numpy().astype(np.uint64), table.column("n").to_numpy()
@@ -284,8 +285,8 @@ def score(docs: DataFrame, counts: DataFrame, text_col: str = "text") -> DataFra
     schema = kept.selectExpr("*", *(f"cast(null as {kind}) {name}" for name, kind in added.items())).schema
 
     def run(batches):
-        frequent = {word: (n, float(np.log10(n + 1))) for word, n in shared.value.frequent.items()}
-        for batch in batches:
+        frequent = shared.value.frequent
+        for batch in in_parts(batches, len(names)):
             data = [b" ".join(text.as_py().lower().split()) for text in batch.column(batch.num_columns - 1)]
             scores = np.zeros(len(data))
             for first, end, starts, stops, grams in gram_blocks(data):
@@ -295,7 +296,7 @@ def score(docs: DataFrame, counts: DataFrame, text_col: str = "text") -> DataFra
             for text in data:
                 words = Counter(text.split())
                 words[b""] = 1
-                known = [(n, frequent[w][1]) for w, n in words.items() if w in frequent]
+                known = [(n, math.log10(frequent[w] + 1)) for w, n in words.items() if w in frequent]
                 n_tokens.append(words.total())
                 n_known.append(sum(n for n, _ in known))
                 log_sum.append(sum(n * x for n, x in known))
