@@ -4,10 +4,14 @@ The model keeps, for every context of up to ``ORDER`` preceding bytes, how often
 each next byte followed it in the training texts. A byte is predicted from the
 longest known context. If it is not listed there, the model pays for an escape
 and goes on with the context one byte shorter, where the bytes already ruled out
-no longer count. Each listed byte gives half a count to the escape, which also
-has the counts of bytes too rare to list. The code lengths of all bytes and of
-the text's end add up to its score. Texts are scored as their words, lower-cased
-and joined by single spaces.
+no longer count. Each listed byte gives half a count to the escape. The code
+lengths of all bytes and of the text's end add up to its score. Texts are scored
+as their words, lower-cased and joined by single spaces.
+
+All counts are used, however rare. A byte's probability depends only on it and the
+``ORDER`` bytes before, its gram. So the distinct grams of some megabytes of text
+at a time are sent to where the counts of their contexts are, and the probabilities
+sent back to the texts. No task and no broadcast holds the whole model.
 
 Beside it, every text gets a word-frequency score from exact counts of all
 training words.
@@ -22,6 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +43,12 @@ DISCOUNT = 0.5
 SYMBOLS = 257
 BYTES_AT_ONCE = 1 << 20
 EMPTY = np.uint64((1 << 64) - 1)
+# Contexts with the same last SHARED bytes have their counts in the same bucket. Shorter
+# contexts are known everywhere; they have at most 2^(8 * SHARED) continuations.
+SHARED = 3
+BUCKET_GRAMS = 1 << 19
+# So many parts of the texts are looked up in one copy of a bucket.
+PARTS_PER_COPY = 256
 
 
 def _low_bytes(n: int) -> np.uint64:
@@ -95,38 +106,37 @@ class Order:
     first: np.ndarray
     weight: np.ndarray
     contexts: KeyTable
+    total: np.ndarray  # count of all that followed the context
+    escape: np.ndarray  # the part of it that escapes have
     leave: np.ndarray  # an escape from this context when it is the first one tried
     shorter: np.ndarray  # row of the context one byte shorter
     remaining: np.ndarray  # weight left in the shorter context after an escape from here
     leave_shorter: np.ndarray  # an escape from the shorter context after one from here
 
 
-def build_orders(counts: list[tuple[np.ndarray, np.ndarray]], totals: list[tuple[np.ndarray, np.ndarray]]) -> list[Order]:
-    """Probability tables, from contexts of no byte up.
+def build_orders(grams: np.ndarray, n: np.ndarray, lengths: range, lower: list[Order]) -> list[Order]:
+    """``lower`` and the probability tables of contexts of ``lengths`` bytes, which follow on it.
 
-    ``counts`` has the listed continuations of each length with their counts;
-    ``totals`` every context of that length that has any, with all that followed it.
+    ``grams`` are distinct and have every continuation of the contexts they end in, with its count.
     """
-    orders: list[Order] = []
-    for length, ((grams, n), (contexts, total)) in enumerate(zip(counts, totals, strict=True)):
-        order = np.argsort(grams)
-        grams, weight = grams[order], n[order] - DISCOUNT
-        listed, start = np.unique(grams >> np.uint64(8), return_index=True)
-        order = np.argsort(contexts)
-        total = total[order][np.searchsorted(contexts[order], listed)].astype(np.float64)
-        own = np.repeat(np.arange(len(listed)), np.diff(start, append=len(grams)))
-        escape = total - np.bincount(own, weight, len(listed))
+    orders = list(lower)
+    for length in lengths:
+        keys, where = np.unique(grams & _low_bytes(length + 1), return_inverse=True)
+        weight = np.bincount(where, n, len(keys)) - DISCOUNT
+        listed, start = np.unique(keys >> np.uint64(8), return_index=True)
+        own = np.repeat(np.arange(len(listed)), np.diff(start, append=len(keys)))
+        escape = DISCOUNT * np.bincount(own, minlength=len(listed))
+        total = np.bincount(own, weight, len(listed)) + escape
         shorter, remaining, leave_shorter = np.zeros(len(listed), np.int64), np.zeros(0), np.zeros(0)
         if length:
             low = orders[-1]
             shorter = low.contexts.find(listed & _low_bytes(length - 1))
-            ruled_out = np.bincount(own, np.exp(low.weight[low.grams.find(grams & _low_bytes(length))]), len(listed))
-            left = np.maximum(low_total[shorter] - ruled_out, low_escape[shorter])
-            remaining, leave_shorter = np.log(left), np.log(low_escape[shorter] / left)
-        low_total, low_escape = total, escape
+            ruled_out = np.bincount(own, np.exp(low.weight[low.grams.find(keys & _low_bytes(length))]), len(listed))
+            left = np.maximum(low.total[shorter] - ruled_out, low.escape[shorter])
+            remaining, leave_shorter = np.log(left), np.log(low.escape[shorter] / left)
         orders.append(
             Order(
-                KeyTable(grams), np.log(weight / total[own]), np.log(weight), KeyTable(listed),
+                KeyTable(keys), np.log(weight / total[own]), np.log(weight), KeyTable(listed), total, escape,
                 np.log(escape / total), shorter, remaining, leave_shorter,
             )
         )
@@ -228,43 +238,117 @@ def corpus_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return counted.groupBy("word", "gram").agg(F.sum("n").alias("n"))
 
 
+def by_bucket(grams: np.ndarray, buckets: int) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """The order that sorts ``grams`` by bucket, and where each bucket is in it."""
+    context = (grams >> np.uint64(8)) & _low_bytes(SHARED)
+    bucket = ((context * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    found, start = np.unique(bucket[order], return_index=True)
+    return order, [(int(k), slice(a, b)) for k, a, b in zip(found, start, [*start[1:], len(grams)], strict=True)]
+
+
+def distinct_grams(texts: list[bytes]) -> np.ndarray:
+    return np.unique(np.concatenate([np.unique(grams) for *_, grams in gram_blocks(texts)]))
+
+
+def normal_texts(texts: pa.Array) -> list[bytes]:
+    return [b" ".join(text.as_py().lower().split()) for text in texts]
+
+
 @dataclass
 class TextModel:
-    """Byte model, the frequent words with their counts, and the totals of all words."""
+    """Byte model of contexts shorter than ``SHARED``, the number of buckets for the
+    longer ones, the frequent words with their counts, and the totals of all words."""
 
     orders: list[Order]
+    buckets: int
     frequent: dict[bytes, int]
     least_frequent: int
     train_tokens: int
     vocabulary: int
 
 
-def build_model(counts: DataFrame, finest_context: int = 1 << 22, finest_word: int = 1 << 20) -> TextModel:
+def build_model(counts: DataFrame, finest_word: int = 1 << 20) -> TextModel:
     """Model from ``corpus_counts``.
 
-    A continuation that makes up less than one ``finest_context``-th of the training
-    bytes is not listed, so each broadcast table has at most that many entries at
-    any corpus size; it still counts in its context's escape and in every shorter
-    context. Words below one ``finest_word``-th of all words are not broadcast either;
-    ``score`` looks them up by a join.
+    Words below one ``finest_word``-th of all words are not broadcast; ``score``
+    looks them up by a join.
     """
     words, grams = counts.where("word is not null"), counts.where("gram is not null")
     tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    total = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-
-    def summed(key, least: float) -> tuple[np.ndarray, np.ndarray]:
-        table = grams.groupBy(key.alias("key")).agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow()
-        return table.column("key").to_numpy().astype(np.uint64), table.column("n").to_numpy()
-
-    listed, totals = [], []
-    for length in range(ORDER + 1):
-        least = total / finest_context if length else 0
-        listed.append(summed(F.col("gram").bitwiseAND(F.lit((1 << 8 * (length + 1)) - 1)), least))
-        totals.append(summed(F.shiftrightunsigned("gram", 8).bitwiseAND(F.lit((1 << 8 * length) - 1)), least))
+    short = grams.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * SHARED) - 1)).alias("key"))
+    short = short.agg(F.sum("n").alias("n"), F.count("n").alias("grams")).toArrow()
+    keys, n = short.column("key").to_numpy().astype(np.uint64), short.column("n").to_numpy()
+    buckets = 2 * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(buckets, int(short.column("grams").to_numpy().sum()) // BUCKET_GRAMS)
     least = tokens // finest_word + 1
     frequent = words.where(F.col("n") >= least).select("word", "n").toArrow()
     known = dict(zip(frequent.column("word").to_pylist(), frequent.column("n").to_pylist(), strict=True))
-    return TextModel(build_orders(listed, totals), known, least, tokens, vocabulary)
+    return TextModel(build_orders(keys, n, range(SHARED), []), buckets, known, least, tokens, vocabulary)
+
+
+def counts_by_bucket(counts: DataFrame, buckets: int) -> DataFrame:
+    """``bucket, grams, n``: the gram counts of ``corpus_counts``, many to a row."""
+
+    def packed(pending):
+        grams = np.concatenate([b.column(0).to_numpy() for b in pending]).astype(np.uint64)
+        n = np.concatenate([b.column(1).to_numpy() for b in pending])
+        order, places = by_bucket(grams, buckets)
+        grams, n = grams[order], n[order]
+        columns = [[k for k, _ in places], [grams[at].tobytes() for _, at in places], [n[at].tobytes() for _, at in places]]
+        kinds = [pa.int32(), pa.binary(), pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["bucket", "grams", "n"])
+
+    def run(batches):
+        pending, size = [], 0
+        for batch in batches:
+            pending.append(batch)
+            size += batch.num_rows
+            if size >= 1 << 20:
+                yield packed(pending)
+                pending, size = [], 0
+        if size:
+            yield packed(pending)
+
+    return counts.where("gram is not null").select("gram", "n").mapInArrow(run, "bucket int, grams binary, n binary")
+
+
+def gram_probabilities(parts: DataFrame, counts: DataFrame, shared, buckets: int) -> DataFrame:
+    """``part, bucket, data``: the log-probabilities of the grams in each row of ``parts``, in their order.
+
+    Each copy of a bucket serves a bounded number of parts, so no task grows with the texts.
+    """
+    copies = parts.where("bucket is null").count() // PARTS_PER_COPY + 1
+    asked = parts.where("bucket is not null").select(
+        "bucket", F.pmod(F.xxhash64("part"), F.lit(copies)).alias("copy"), "part", F.col("data").alias("grams"), F.lit(None).cast("binary").alias("n")
+    )
+    known = counts_by_bucket(counts, buckets).select(
+        "bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))).alias("copy"),
+        F.lit(None).cast("long").alias("part"), "grams", "n",
+    )
+    # The counts of a bucket come before what is looked up in them.
+    both = known.unionByName(asked).repartition("bucket", "copy").sortWithinPartitions("bucket", "copy", F.col("part").asc_nulls_first())
+
+    def run(batches):
+        place, listed, orders = None, [], None
+        for batch in batches:
+            answers = []
+            for bucket, copy, part, grams, n in zip(*batch.columns, strict=True):
+                if place != (bucket.as_py(), copy.as_py()):
+                    place, listed, orders = (bucket.as_py(), copy.as_py()), [], None
+                grams = np.frombuffer(grams.as_buffer(), np.uint64)
+                if n.is_valid:
+                    listed.append((grams.copy(), np.frombuffer(n.as_buffer(), np.int64).copy()))
+                    continue
+                if orders is None:
+                    own = [np.concatenate(x) for x in zip(*listed, strict=True)] or [np.zeros(0, np.uint64), np.zeros(0, np.int64)]
+                    orders, listed = build_orders(*own, range(SHARED, ORDER + 1), shared.value.orders), []
+                answers.append((part.as_py(), place[0], log_probabilities(grams, orders).astype(np.float32).tobytes()))
+            kinds = [pa.int64(), pa.int32(), pa.binary()]
+            columns = zip(*answers, strict=True) if answers else [[], [], []]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["part", "bucket", "data"])
+
+    return both.mapInArrow(run, "part bigint, bucket int, data binary")
 
 
 def score(docs: DataFrame, counts: DataFrame, text_col: str = "text") -> DataFrame:
@@ -276,6 +360,7 @@ def score(docs: DataFrame, counts: DataFrame, text_col: str = "text") -> DataFra
     empty and still has its end. ``counts`` must be a stored table.
     """
     model = build_model(counts)
+    buckets = model.buckets
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = [c for c in docs.columns if c not in (text_col, "n_tokens", "n_known", "train_tokens", "base_score", "score")]
     kept = docs.select(names)
@@ -284,36 +369,76 @@ def score(docs: DataFrame, counts: DataFrame, text_col: str = "text") -> DataFra
     added = {"n_tokens": "bigint", "n_known": "bigint", "log_sum": "double", "score": "double", "rare": rare}
     schema = kept.selectExpr("*", *(f"cast(null as {kind}) {name}" for name, kind in added.items())).schema
 
-    def run(batches):
-        frequent = shared.value.frequent
-        for batch in in_parts(batches, len(names)):
-            data = [b" ".join(text.as_py().lower().split()) for text in batch.column(batch.num_columns - 1)]
-            scores = np.zeros(len(data))
-            for first, end, starts, stops, grams in gram_blocks(data):
-                running = np.append(0, np.cumsum(log_probabilities(grams, shared.value.orders)))
-                scores[first:end] += running[stops] - running[starts]
-            n_tokens, n_known, log_sum, unknown = [], [], [], []
-            for text in data:
-                words = Counter(text.split())
-                words[b""] = 1
-                known = [(n, math.log10(frequent[w] + 1)) for w, n in words.items() if w in frequent]
-                n_tokens.append(words.total())
-                n_known.append(sum(n for n, _ in known))
-                log_sum.append(sum(n * x for n, x in known))
-                unknown.append([{"word": w, "n": n} for w, n in words.items() if w not in frequent])
+    def cut(batches):
+        # One row with the texts of a part (bucket null), and one per bucket with its distinct grams.
+        first = TaskContext.get().partitionId() << 32
+        for i, batch in enumerate(in_parts(batches, len(names))):
+            data = normal_texts(batch.column(batch.num_columns - 1))
+            grams = distinct_grams(data)
+            order, places = by_bucket(grams, buckets)
+            grams = grams[order]
+            batch = pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(data, pa.binary())], batch.schema.names)
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(batch)
             yield pa.RecordBatch.from_arrays(
                 [
-                    *batch.columns[:-1],
-                    pa.array(n_tokens, pa.int64()),
-                    pa.array(n_known, pa.int64()),
-                    pa.array(log_sum, pa.float64()),
-                    pa.array(scores / np.log(10)),
-                    pa.array(unknown, pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int32())]))),
+                    pa.array([first + i] * (len(places) + 1), pa.int64()),
+                    pa.array([None, *(k for k, _ in places)], pa.int32()),
+                    pa.array([sink.getvalue().to_pybytes(), *(grams[at].tobytes() for _, at in places)], pa.binary()),
                 ],
-                schema.names,
+                ["part", "bucket", "data"],
             )
 
-    scored = rows.mapInArrow(run, schema).withColumn("__row", F.monotonically_increasing_id())
+    def scored_part(batch, answers):
+        frequent = shared.value.frequent
+        data = batch.column(batch.num_columns - 1).to_pylist()
+        known_grams = distinct_grams(data)
+        order, _ = by_bucket(known_grams, buckets)
+        weights = np.empty(len(order))
+        weights[order] = np.concatenate(answers)
+        scores = np.zeros(len(data))
+        for first, end, starts, stops, grams in gram_blocks(data):
+            own, where = np.unique(grams, return_inverse=True)
+            running = np.append(0, np.cumsum(weights[np.searchsorted(known_grams, own)][where]))
+            scores[first:end] += running[stops] - running[starts]
+        n_tokens, n_known, log_sum, unknown = [], [], [], []
+        for text in data:
+            words = Counter(text.split())
+            words[b""] = 1
+            known = [(n, math.log10(frequent[w] + 1)) for w, n in words.items() if w in frequent]
+            n_tokens.append(words.total())
+            n_known.append(sum(n for n, _ in known))
+            log_sum.append(sum(n * x for n, x in known))
+            unknown.append([{"word": w, "n": n} for w, n in words.items() if w not in frequent])
+        return pa.RecordBatch.from_arrays(
+            [
+                *batch.columns[:-1],
+                pa.array(n_tokens, pa.int64()),
+                pa.array(n_known, pa.int64()),
+                pa.array(log_sum, pa.float64()),
+                pa.array(scores / np.log(10)),
+                pa.array(unknown, pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int32())]))),
+            ],
+            schema.names,
+        )
+
+    def run(batches):
+        answers = []
+        for batch in batches:
+            for bucket, data in zip(batch.column(1), batch.column(2), strict=True):
+                if bucket.is_valid:
+                    answers.append(np.frombuffer(data.as_buffer(), np.float32).copy())
+                    continue
+                for part in pa.ipc.open_stream(data.as_buffer()):
+                    yield scored_part(part, answers)
+                answers = []
+
+    parts = materialise(rows.mapInArrow(cut, "part bigint, bucket int, data binary"), "text-parts")
+    answered = gram_probabilities(parts, counts, shared, buckets).unionByName(parts.where("bucket is null"))
+    # The texts of a part come after the probabilities of all its grams.
+    answered = answered.repartition("part").sortWithinPartitions("part", F.col("bucket").asc_nulls_last())
+    scored = answered.mapInArrow(run, schema).withColumn("__row", F.monotonically_increasing_id())
     scored = materialise(scored, "text-scores")
     # Each rare word is below a millionth of the corpus, so no join key is hot.
     rare_counts = counts.where((F.col("word").isNotNull()) & (F.col("n") < model.least_frequent)).select("word", F.col("n").alias("c"))

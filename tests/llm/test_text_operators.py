@@ -109,6 +109,16 @@ def test_scores_match_a_plain_byte_model(spark):
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), sum(w in words for w in tokens), total)
 
 
+def test_rare_continuations_count_in_large_corpora(spark):
+    counts = ppm.corpus_counts(with_ids(spark, ["zqxjkv", "ab"]))
+    # As if "b" had followed "a" five million times.
+    often = F.col("gram").bitwiseAND(F.lit(0xFF)) == ord("b")
+    counts = counts.withColumn("n", F.when(often, 5_000_000).otherwise(F.col("n")))
+    row = ppm.score(with_ids(spark, ["zqxjkv"]), counts).first()
+    # "z" begins one of two texts; the five other bytes and the end alone follow their contexts.
+    assert row.score == pytest.approx(math.log10(0.25 * 0.5**6))
+
+
 def test_targets_share_out_the_excess():
     targets = mixing.fill_targets([100, 100, 1000], [3, 1, 2], 1800, 2)
     assert targets == [200, 200, 1400]
