@@ -1,16 +1,20 @@
 """Toxic passages in documents, and a toxicity score per document.
 
-Words get the log-odds of appearing in toxic rather than clean documents. A
-passage is a stretch of words whose summed log-odds no shorter or longer stretch
+Word parts get the log-odds of appearing in toxic rather than clean documents. A
+part begins at each run of letters, so also behind a hyphen or slash, and at each
+character of long runs and of scripts without spaces: no character is left unread.
+A passage is a stretch of parts whose summed log-odds no shorter or longer stretch
 around it exceeds; all such stretches of a text are found in one linear scan.
-The best score that chance gives in ``n`` words follows an extreme-value law,
+The best score that chance gives in ``n`` parts follows an extreme-value law,
 fitted to clean documents, so passages of long and short texts can be compared
 and added up.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +31,19 @@ PREFIXES = range(10, 2, -1)
 SIGNIFICANT = 3.0
 MOST_EVIDENCE = 30.0
 EDGES = ".,;:!?\"'()[]{}<>|*#"
+# Punctuation and symbols that words can be joined by. Accents and vowel signs are not among them.
+JOINTS = r"\x00-/:-@\[-`{-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf\u2010-\u206f\u2e00-\u2e7f\u3000-\u3004\u3008-\u303f\uff00-\uff0f\uff1a-\uff20"
+# Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = r"\u0e00-\u109f\u1780-\u17ff\u3005\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+UNSPACED_PREFIXES = range(4, 0, -1)
+PART = re.compile(f"([{UNSPACED}])|^.|(?<=[{JOINTS}{UNSPACED}])[^{JOINTS}]", re.DOTALL)
+LONG_RUN = re.compile(f"[^{JOINTS}{UNSPACED}]{{{PREFIXES[0] + 1},}}")
 
 
 @dataclass
 class ToxicityModel:
-    """Log-odds by word prefix, the drift taken off each word, the extreme-value law
-    of clean texts (``P(best >= s) = 1 - exp(-rate * words * exp(-scale * s))``) and
+    """Log-odds by prefix, the drift taken off each part, the extreme-value law of
+    clean texts (``P(best >= s) = 1 - exp(-rate * parts * exp(-scale * s))``) and
     the logistic curve from evidence to probability."""
 
     log_odds: dict[str, float]
@@ -43,17 +54,30 @@ class ToxicityModel:
     slope: float = 1.0
 
 
+def parts_of(word: str) -> list[list[str]]:
+    """The parts of a white-space separated word in order, each as its prefixes from the longest down.
+
+    A part reaches over joints, so that words spelt with symbols are known too. One
+    shorter than the shortest prefix is filled up with spaces.
+    """
+    word = word.strip(EDGES)
+    starts = {m.start(): UNSPACED_PREFIXES if m[1] else PREFIXES for m in PART.finditer(word)}
+    for run in LONG_RUN.finditer(word):
+        starts |= dict.fromkeys(range(run.start(), run.end() - PREFIXES[-1] + 1), PREFIXES)
+    parts = [(word[i : i + lengths[0]].ljust(lengths[-1]), lengths) for i, lengths in sorted(starts.items(), key=lambda s: s[0])]
+    return [[part[:n] for n in lengths if n <= len(part)] for part, lengths in parts] or [[]]
+
+
 class WordScores(dict):
-    """Scores of the words of one batch, each worked out once from its longest known prefix."""
+    """Scores of the parts of each word of one batch, worked out once from their longest known prefixes."""
 
     def __init__(self, model: ToxicityModel):
         self.log_odds, self.drift = model.log_odds, model.drift
 
-    def __missing__(self, word: str) -> float:
-        stem = word.strip(EDGES)
-        known = (self.log_odds[stem[:n]] for n in PREFIXES if len(stem) >= n and stem[:n] in self.log_odds)
-        self[word] = score = next(known, 0.0) - self.drift
-        return score
+    def __missing__(self, word: str) -> list[float]:
+        known = self.log_odds
+        self[word] = scores = [next((known[s] for s in part if s in known), 0.0) - self.drift for part in parts_of(word)]
+        return scores
 
 
 def best_passages(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -83,19 +107,22 @@ def best_passages(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
 
 def passages_of(text: str, words: WordScores) -> tuple[int, list[tuple[int, int, float]]]:
-    """Number of words and the maximal scoring stretches of ``text``.
+    """Number of word parts and the maximal scoring stretches of ``text``, as ranges of words.
 
     A word that repeats the one before it adds nothing to a stretch.
     """
     tokens = text.lower().split()
-    scores = np.fromiter(map(words.__getitem__, tokens), np.float64, len(tokens))
+    found = [words[token] for token in tokens]
+    scores = np.fromiter(chain.from_iterable(found), np.float64)
+    word_of = np.repeat(np.arange(len(tokens)), np.fromiter(map(len, found), np.int64, len(tokens)))
     for i in np.flatnonzero(scores > 0).tolist():
-        if i and tokens[i] == tokens[i - 1]:
+        word = word_of[i]
+        if word and tokens[word] == tokens[word - 1]:
             scores[i] = -words.drift
-    return len(tokens), best_passages(scores)
+    return len(scores), [(int(word_of[a]), int(word_of[b - 1]) + 1, score) for a, b, score in best_passages(scores)]
 
 
-def evidence(n_words: int, passages: list[tuple[int, int, float]], model: ToxicityModel) -> tuple[float, list]:
+def evidence(n_parts: int, passages: list[tuple[int, int, float]], model: ToxicityModel) -> tuple[float, list]:
     """Minus the log-probability that a clean text has such passages, and the significant ones.
 
     The best passage counts with its own probability; each further passage adds
@@ -103,7 +130,7 @@ def evidence(n_words: int, passages: list[tuple[int, int, float]], model: Toxici
     """
     if not passages:
         return 0.0, []
-    chance = np.log(model.rate * n_words)
+    chance = np.log(model.rate * n_parts)
     excess = sorted((model.scale * score - chance for _, _, score in passages), reverse=True)
     best = -np.log(-np.expm1(-np.exp(-min(excess[0], 600.0))))
     significant = [p for p in passages if model.scale * p[2] - chance > SIGNIFICANT]
@@ -141,8 +168,8 @@ def train(
         counts: dict[str, list[int]] = {"": [0, 0]}
         for batch in batches:
             for text, toxic in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-                stems = {word.strip(EDGES) for word in set(text.as_py().lower().split())}
-                for stem in {"", *(s[:n] for s in stems for n in PREFIXES if len(s) >= n)}:
+                words = set(text.as_py().lower().split())
+                for stem in {"", *(stem for word in words for part in parts_of(word) for stem in part)}:
                     counts.setdefault(stem, [0, 0])[toxic > 0] += 1
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(counts)), pa.array([c for c, _ in counts.values()]), pa.array([t for _, t in counts.values()])],

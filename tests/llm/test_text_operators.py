@@ -178,3 +178,18 @@ def test_toxic_words_are_learnt_by_stem(spark):
     model = toxicity.train(docs.drop("toxic"), docs.select("doc_id", "toxic"))
     scores = {r.doc_id: r.toxicity for r in toxicity.score(with_ids(spark, ["aaaax grumfu", "aaaax bbbby", "", None]), model).collect()}
     assert scores[0] >= 0.5 > max(scores[1], scores[2], scores[3])
+
+
+def test_toxic_words_are_found_wherever_they_stand(spark):
+    # Made-up insults: "grumf" and, as if it were one, the Chinese for "bad egg".
+    rng = random.Random(5)
+    plain = lambda: [rng.choice("abcdefgh") * 4 + rng.choice("xyz") for _ in range(30)] + ["".join(rng.choices("天地人山水火", k=20))]
+    insult = lambda i: [["grumf", "".join(rng.choices("天地人山水火", k=12)) + "坏蛋"][i % 2]] if i % 5 == 0 else []
+    rows = [(i, " ".join(plain() + insult(i)), int(i % 5 == 0)) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    toxic = ["aaaax-grumf", "bbbby/grumf", "aaaax\u2014grumf", "aaaaxbbbbyccccgrumf", "天地人山水火天地人山水坏蛋天地人"]
+    found = toxicity.score(with_ids(spark, [*(f"ddddx {word} eeeez" for word in toxic), "aaaax-bbbby 天地人山水火天地"]), model)
+    found = found.orderBy("doc_id").collect()
+    assert [r.toxicity >= 0.5 for r in found] == [True] * len(toxic) + [False]
+    assert [{(p.first_word, p.end_word) for p in r.toxic_passages} for r in found[:-1]] == [{(1, 2)}] * len(toxic)
