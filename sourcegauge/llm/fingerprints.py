@@ -5,8 +5,9 @@ hashes the smallest is kept, the rightmost if several are. Two texts that share
 a passage of ``GRAM + WINDOW - 1`` words or more therefore share a kept hash,
 wherever the passage lies. Each hash is kept with its position.
 
-All of it is SQL over the text. Texts without spaces are cut into pieces of
-``PIECE`` characters, which count as words.
+All of it is SQL over the text. In scripts without spaces, and in runs of more than
+``LONGEST_WORD`` characters, every character counts as a word, so a passage is found
+there at any offset too.
 """
 
 from __future__ import annotations
@@ -16,7 +17,12 @@ from pyspark.sql import functions as F
 
 GRAM = 4  # both are powers of two, see _doubled
 WINDOW = 4
-PIECE = 16
+LONGEST_WORD = 16
+SPACE = r"\x20\x09-\x0D"
+# Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = r"\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{3005}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+LETTER = f"[^{SPACE}{UNSPACED}]"
+WORD = f"(?<!{LETTER}){LETTER}{{1,{LONGEST_WORD}}}+(?!{LETTER})|[^{SPACE}]"
 BLOCK = 4096
 OFFSET_BITS = 13  # enough for a position in a block and its overlap
 
@@ -41,7 +47,7 @@ def winnow(text_col: str) -> Column:
     Positions count words from 0. A text of fewer words than ``GRAM`` is one gram; a
     text that is null or has no word has the hash of no word.
     """
-    words = f"regexp_extract_all(coalesce(`{text_col}`, ''), '[^\\\\x20\\\\x09-\\\\x0D]{{1,{PIECE}}}', 0)"
+    words = f"regexp_extract_all(coalesce(`{text_col}`, ''), r'{WORD}', 0)"
     low = (1 << OFFSET_BITS) - 1
     hashes = "transform(if(size(part) = 0, array(''), part), w -> xxhash64(w))"
     # The low bits hold the distance from the end of the block, so that the

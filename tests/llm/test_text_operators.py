@@ -62,6 +62,18 @@ def test_fingerprints_find_every_shared_passage(spark):
     assert all(r.near > 0 for r in both.select(fingerprints.likeness("a", "b").alias("near")).collect())
 
 
+def test_fingerprints_find_passages_without_spaces_at_any_offset(spark):
+    rng = random.Random(6)
+    some = lambda letters, n: "".join(rng.choices(letters, k=n))
+    rows = []
+    for i in range(34):
+        for shared, other in (("天地人山水火", "日月木金土石"), ("abcdefgh", "mnopqrst")):
+            passage = some(shared, 20)
+            rows.append((some(other, 17) + passage + some(other, 9), some(other, 17 + i) + passage))
+    both = spark.createDataFrame(rows, "a string, b string").select(fingerprints.winnow("a").alias("a"), fingerprints.winnow("b").alias("b"))
+    assert all(r.near > 0 for r in both.select(fingerprints.likeness("a", "b").alias("near")).collect())
+
+
 def test_equal_texts_have_likeness_one(spark, texts):
     rows = fingerprints.add_fingerprint(with_ids(spark, texts), out_col="f")
     assert {r[0] for r in rows.select(fingerprints.likeness("f", "f")).collect()} == {1.0}
