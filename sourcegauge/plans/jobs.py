@@ -133,7 +133,8 @@ def line_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Corpus(spark, tables_dir)
     # The written table keeps empty-file placeholder rows (they count files);
     # the job's rows are the physical lines.
-    return L.only_lines(c.materialise_lines(new_run_folder(spark, "line_features")))
+    written = c.materialise_lines(new_run_folder(spark, "line_features"))
+    return L.feature_columns(L.only_lines(written))
 
 
 # --- per-file and per-repository metrics ---------------------------------------------

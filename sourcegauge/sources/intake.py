@@ -94,14 +94,15 @@ def list_field(line) -> F.Column:
     return F.when(body.startswith('"'), quoted).otherwise(plain)
 
 
-def parse_url_list(url_list: DataFrame) -> DataFrame:
-    """Every list line with its parsed field and whether it is the header line.
+def parse_url_list(url_list: DataFrame, file_col: str | None = None) -> DataFrame:
+    """Every list line with its parsed field and whether it is a header line.
 
     Columns: ``line_no, line, field, is_header``. The header is the line with
-    the smallest ``line_no`` when its field is exactly ``repository_url``.
+    the smallest ``line_no`` when its field is exactly ``repository_url``. With
+    ``file_col``, every file that this column names has its own header.
     """
     parsed = url_list.select("line_no", "line", list_field(F.col("line")).alias("field"))
-    first = url_list.agg(F.min("line_no").alias("line_no"))
+    first = url_list.groupBy(*([file_col] if file_col else [])).agg(F.min("line_no").alias("line_no"))
     header = parsed.where(F.col("field") == F.lit(HEADER)).select("line_no").join(first, "line_no", "left_semi")
     flagged = header.withColumn("is_header", F.lit(True))
     return parsed.join(F.broadcast(flagged), "line_no", "left").select(
@@ -109,18 +110,21 @@ def parse_url_list(url_list: DataFrame) -> DataFrame:
     )
 
 
-def read_url_list(url_list: DataFrame) -> DataFrame:
+def read_url_list(url_list: DataFrame, file_col: str | None = None) -> DataFrame:
     """The uploaded list as ``repository_url, seq``: header and blank lines skipped,
     repeated URLs kept."""
-    parsed = parse_url_list(url_list)
+    parsed = parse_url_list(url_list, file_col)
     return parsed.where(~F.col("is_header") & (F.col("field") != F.lit(""))).select(
         F.col("field").alias("repository_url"), F.col("line_no").alias("seq")
     )
 
 
 def read_url_csv(spark: SparkSession, path: str) -> DataFrame:
-    """An uploaded CSV file of URLs read as raw lines (one-column schema), then parsed
-    like the stored list. Line numbers follow the file order within each input file."""
-    lines = spark.read.schema("line string").option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
-    numbered = lines.withColumn("line_no", F.monotonically_increasing_id() + 1)
-    return read_url_list(numbered.select("line_no", "line"))
+    """Uploaded CSV files of URLs read as raw lines (one-column schema), then parsed
+    like the stored list. Line numbers follow the order within each input file, and
+    each file may start with a header."""
+    lines = spark.read.schema("line string").option("lineSep", "\n").text(path)
+    numbered = lines.select(
+        (F.monotonically_increasing_id() + 1).alias("line_no"), "line", F.col("_metadata.file_path").alias("file")
+    )
+    return read_url_list(numbered, "file")

@@ -238,6 +238,10 @@ def test_read_url_csv(spark):
         fh.write(body)
     got = [r.repository_url for r in read_url_csv(spark, folder).orderBy("seq").collect()]
     assert got == ["https://h.example/a/x", "https://h.example/b/y ", 'https://h.example/c/"q"']
+    with open(os.path.join(folder, "more.csv"), "w") as fh:
+        fh.write("repository_url\nhttps://h.example/d/z\nrepository_url\n")
+    both = sorted(r.repository_url for r in read_url_csv(spark, folder).collect())
+    assert both == sorted([*got, "https://h.example/d/z", "repository_url"])
 
 
 def test_interrupted_write_leaves_the_stored_table(spark, tmp_path):
