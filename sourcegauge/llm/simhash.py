@@ -92,41 +92,60 @@ def _first_agreeing_bit(differing: str, max_bits: int) -> str:
     return f"case {' '.join(cases)} end"
 
 
-def linking_pairs(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
-    """Pairs ``src, dst`` of linked ``node`` values that join the same groups as all links do.
-
-    ``distinct`` holds ``node, fingerprint, n_docs``, each fingerprint once. In every
-    index entry the fingerprint of most documents is the hub. Fingerprints linked to
-    it are joined to it alone, since any two of them meet there; only pairs with a
-    member out of the hub's reach are compared. So a dense group of near copies costs
-    about one pair per copy, not one per pair of copies.
+def shared_keys(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """Index rows ``bit, rest, node, fingerprint, hub, reached`` of all keys that several fingerprints have.
+
+    The fingerprint of most documents is the key's hub; ``reached`` tells which others are linked to it.
     """
-    keys = distinct.select("node", "fingerprint", "n_docs", F.explode(_variants("fingerprint", max_bits)).alias("v"))
-    keys = keys.select("node", "fingerprint", "n_docs", "v.bit", "v.rest")
+    n = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = distinct.repartition(n, "node").select("node", "fingerprint", "n_docs", F.explode(_variants("fingerprint", max_bits)).alias("v"))
+    keys = spread.select("node", "fingerprint", "n_docs", "v.bit", "v.rest")
     hubs = (
         keys.groupBy("bit", "rest")
         .agg(F.count("*").alias("n"), F.max(F.struct("n_docs", (-F.col("node")).alias("rank"), "fingerprint")).alias("hub"))
         .where("n > 1")
         .select("bit", "rest", (-F.col("hub.rank")).alias("hub"), F.col("hub.fingerprint").alias("hub_fingerprint"))
     )
-    shared = keys.join(hubs, ["bit", "rest"]).withColumn(
-        "reached", F.expr(f"bit_count(fingerprint ^ hub_fingerprint) <= {max_bits}")
-    )
-    shared = materialise(shared.select("node", "fingerprint", "bit", "rest", "hub", "reached"), "simhash-index")
-    to_hub = shared.where("reached and node != hub").select(F.col("node").alias("src"), F.col("hub").alias("dst"))
+    reached = F.expr(f"bit_count(fingerprint ^ hub_fingerprint) <= {max_bits}").alias("reached")
+    return materialise(keys.join(hubs, ["bit", "rest"]).select("bit", "rest", "node", "fingerprint", "hub", reached), "simhash-index")
+
+
+def links_beyond_hubs(keys: DataFrame, labels: DataFrame, max_bits: int) -> DataFrame:
+    """Pairs ``src, dst`` of linked nodes of one key that ``labels`` (``node, label``) does not join yet.
+
+    Hubs are compared with all others already, so only keys with two more
+    fingerprints, one of them out of the hub's reach, can hold such a pair.
+    """
+    in_doubt = keys.groupBy("bit", "rest").agg(F.count_if("reached").alias("near"), F.count("*").alias("n")).where("n > 2 and near < n")
+    others = keys.where("node != hub").join(in_doubt.select("bit", "rest"), ["bit", "rest"]).join(labels, "node", "left")
+    others = others.select("bit", "rest", "node", "fingerprint", F.coalesce("label", "node").alias("label"))
+    labelled = materialise(others, "simhash-in-doubt")
+    several = labelled.groupBy("bit", "rest").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
+    rows = labelled.join(several.select("bit", "rest"), ["bit", "rest"])
     differing = "(a.fingerprint ^ b.fingerprint)"
-    beyond = (
-        shared.where("not reached").alias("a")
-        .join(
-            shared.alias("b"),
-            F.expr(
-                "a.bit = b.bit and a.rest = b.rest and (b.reached or a.fingerprint < b.fingerprint)"
-                f" and bit_count{differing} <= {max_bits} and a.bit = {_first_agreeing_bit(differing, max_bits)}"
-            ),
-        )
-        .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst"))
+    pairs = rows.alias("a").join(
+        rows.alias("b"),
+        F.expr(
+            "a.bit = b.bit and a.rest = b.rest and a.label < b.label"
+            f" and bit_count{differing} <= {max_bits} and a.bit = {_first_agreeing_bit(differing, max_bits)}"
+        ),
     )
-    return to_hub.unionByName(beyond).distinct()
+    return pairs.select(F.col("a.node").alias("src"), F.col("b.node").alias("dst"))
+
+
+def linked_groups(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
+    """``node, label``: the smallest node reachable over links, for every node that has one.
+
+    ``distinct`` holds ``node, fingerprint, n_docs``, each fingerprint once. Links to
+    the hubs of the index come first. They join nearly all of a dense group of near
+    copies, so that few pairs are left for the comparison of the rest, which only
+    looks for links between groups. Links inside a group would add nothing to it.
+    """
+    keys = shared_keys(distinct, max_bits)
+    to_hub = keys.where("reached and node != hub").select(F.col("node").alias("src"), F.col("hub").alias("dst")).distinct()
+    labels = materialise(connected_components(to_hub), "simhash-labels")
+    between = links_beyond_hubs(keys, labels, max_bits)
+    return connected_components(labels.select(F.col("node").alias("src"), F.col("label").alias("dst")).unionByName(between))
 
 
 def near_duplicate_groups(
@@ -145,8 +164,7 @@ def near_duplicate_groups(
         marked.where(F.col(id_col).isNotNull()).groupBy("fingerprint").agg(F.min(id_col).alias("node"), F.count("*").alias("n_docs")),
         "simhash-distinct",
     )
-    labels = connected_components(linking_pairs(distinct, max_bits))
-    groups = distinct.join(labels, "node", "left").select(
+    groups = distinct.join(linked_groups(distinct, max_bits), "node", "left").select(
         "fingerprint", F.coalesce("label", "node").alias("component_id")
     )
     return marked.join(groups, "fingerprint", "left").select(id_col, "fingerprint", "component_id")
@@ -155,11 +173,13 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` without the documents linked to one of smaller id.
+    """``docs`` with one row of each group of near-duplicates, that of the smallest id.
 
-    Rows that share an id are one document and stay or go together; rows with a
-    null id stay.
+    Every row counts by itself, also if it shares its id with others. A null id
+    comes after all others.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits, id_col, text_col)
-    repeats = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(repeats, id_col, "left_anti").select(docs.columns)
+    rows = materialise(docs.withColumn("__row", F.monotonically_increasing_id()), "documents-by-row")
+    groups = near_duplicate_groups(rows, shingle_words, max_bits, "__row", text_col).select("__row", "component_id")
+    order = F.struct(F.col(id_col).isNull(), F.col(id_col), F.col("__row"))
+    first = rows.select("__row", order.alias("place")).join(groups, "__row").groupBy("component_id").agg(F.min("place").alias("first"))
+    return rows.join(first.select("first.__row"), "__row", "left_semi").select(docs.columns)

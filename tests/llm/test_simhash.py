@@ -2,8 +2,8 @@ import random
 
 import xxhash
 
-from sourcegauge.llm.simhash import drop_near_duplicates, linking_pairs, near_duplicate_groups
-from sourcegauge.operators.duplicates import connected_components
+from sourcegauge.llm import simhash
+from sourcegauge.llm.simhash import drop_near_duplicates, near_duplicate_groups
 
 
 def fingerprint(text):
@@ -55,15 +55,33 @@ def test_links_of_random_neighbours_are_all_found(spark):
         prints.append(near)
     prints = dict(enumerate(dict.fromkeys(prints)))
     signed = [(i, p - 2**64 if p >> 63 else p, 1) for i, p in prints.items()]
-    pairs = linking_pairs(spark.createDataFrame(signed, "node long, fingerprint long, n_docs long"))
-    assert all((prints[r.src] ^ prints[r.dst]).bit_count() <= 4 for r in pairs.collect())
-    found = {r.node: r.label for r in connected_components(pairs).collect()}
+    found = simhash.linked_groups(spark.createDataFrame(signed, "node long, fingerprint long, n_docs long"))
+    found = {r.node: r.label for r in found.collect()}
     assert {i: found.get(i, i) for i in prints} == groups(prints)
 
 
+def test_dense_group_is_not_joined_pair_by_pair(spark, monkeypatch):
+    rng = random.Random(7)
+    flips = [sum(1 << bit for bit in rng.sample(range(63), rng.randint(0, 3))) for _ in range(900)]
+    prints = dict(enumerate(dict.fromkeys(0x0123456789ABCDEF ^ flip for flip in flips)))
+    joined = []
+    between = simhash.links_beyond_hubs
+    monkeypatch.setattr(simhash, "links_beyond_hubs", lambda *a: joined.append(between(*a)) or joined[0])
+    found = simhash.linked_groups(spark.createDataFrame([(i, p, 1) for i, p in prints.items()], "node long, fingerprint long, n_docs long"))
+    assert {r.label for r in found.collect()} == {0} and found.count() == len(prints)
+    linked_pairs = sum((a ^ b).bit_count() <= 4 for a in prints.values() for b in prints.values()) // 2
+    assert linked_pairs > 50 * len(prints) and joined[0].count() < len(prints)
+
+
 def test_empty_table_and_clashing_columns(spark):
     docs = spark.createDataFrame([(1, "a b c d e", 7), (2, "a b c d e", 8), (None, None, 9)], "doc_id long, text string, fingerprint int")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(r.fingerprint for r in kept.collect()) == [7, 9]
     assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_rows_of_one_id_are_judged_by_themselves(spark):
+    rows = [(1, "a b c d e"), (1, "a b c d e"), (1, "quite another text than that"), (None, "x"), (None, "x")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == ["a b c d e", "quite another text than that", "x"]
