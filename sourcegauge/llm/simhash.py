@@ -92,36 +92,30 @@ def _first_agreeing_bit(differing: str, max_bits: int) -> str:
     return f"case {' '.join(cases)} end"
 
 
-def shared_keys(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """Index rows ``bit, rest, node, fingerprint, hub, reached`` of all keys that several fingerprints have.
+def pivot_links(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """Index rows ``bit, rest, node, fingerprint, n, first, last`` of keys that several fingerprints have.
 
-    The fingerprint of most documents is the key's hub; ``reached`` tells which others are linked to it.
+    Each key's fingerprints of most and of fewest documents are its pivots. ``first``
+    and ``last`` name them where the row is linked to them. Pivots settle a key of up
+    to three fingerprints, which is what chance gives, so of those keys only linked
+    rows are returned; larger keys (``n`` fingerprints) come whole.
     """
-    n = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = distinct.repartition(n, "node").select("node", "fingerprint", "n_docs", F.explode(_variants("fingerprint", max_bits)).alias("v"))
+    parts = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = distinct.repartition(parts, "node").select("node", "fingerprint", "n_docs", F.explode(_variants("fingerprint", max_bits)).alias("v"))
     keys = spread.select("node", "fingerprint", "n_docs", "v.bit", "v.rest")
-    hubs = (
-        keys.groupBy("bit", "rest")
-        .agg(F.count("*").alias("n"), F.max(F.struct("n_docs", (-F.col("node")).alias("rank"), "fingerprint")).alias("hub"))
-        .where("n > 1")
-        .select("bit", "rest", (-F.col("hub.rank")).alias("hub"), F.col("hub.fingerprint").alias("hub_fingerprint"))
-    )
-    reached = F.expr(f"bit_count(fingerprint ^ hub_fingerprint) <= {max_bits}").alias("reached")
-    return materialise(keys.join(hubs, ["bit", "rest"]).select("bit", "rest", "node", "fingerprint", "hub", reached), "simhash-index")
-
-
-def links_beyond_hubs(keys: DataFrame, labels: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs ``src, dst`` of linked nodes of one key that ``labels`` (``node, label``) does not join yet.
-
-    Hubs are compared with all others already, so only keys with two more
-    fingerprints, one of them out of the hub's reach, can hold such a pair.
-    """
-    in_doubt = keys.groupBy("bit", "rest").agg(F.count_if("reached").alias("near"), F.count("*").alias("n")).where("n > 2 and near < n")
-    others = keys.where("node != hub").join(in_doubt.select("bit", "rest"), ["bit", "rest"]).join(labels, "node", "left")
-    others = others.select("bit", "rest", "node", "fingerprint", F.coalesce("label", "node").alias("label"))
-    labelled = materialise(others, "simhash-in-doubt")
-    several = labelled.groupBy("bit", "rest").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
-    rows = labelled.join(several.select("bit", "rest"), ["bit", "rest"])
+    place = F.struct("n_docs", (-F.col("node")).alias("rank"), "fingerprint")
+    pivots = keys.groupBy("bit", "rest").agg(F.count("*").alias("n"), F.max(place).alias("a"), F.min(place).alias("b")).where("n > 1")
+    linked = lambda pivot: F.expr(f"if(node != -{pivot}.rank and bit_count(fingerprint ^ {pivot}.fingerprint) <= {max_bits}, -{pivot}.rank, null)")
+    shared = keys.join(pivots, ["bit", "rest"]).where(linked("a").isNotNull() | linked("b").isNotNull() | (F.col("n") > 3))
+    return materialise(shared.select("bit", "rest", "node", "fingerprint", "n", linked("a").alias("first"), linked("b").alias("last")), "simhash-index")
+
+
+def links_between_groups(keys: DataFrame, labels: DataFrame, max_bits: int) -> DataFrame:
+    """Pairs ``src, dst`` of linked nodes of one key that ``labels`` (``node, label``) does not join yet."""
+    large = keys.where("n > 3").select("bit", "rest", "node", "fingerprint").join(labels, "node", "left")
+    large = materialise(large.withColumn("label", F.coalesce("label", "node")), "simhash-large-keys")
+    several = large.groupBy("bit", "rest").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
+    rows = large.join(several.select("bit", "rest"), ["bit", "rest"], "left_semi")
     differing = "(a.fingerprint ^ b.fingerprint)"
     pairs = rows.alias("a").join(
         rows.alias("b"),
@@ -137,14 +131,14 @@ def linked_groups(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
     """``node, label``: the smallest node reachable over links, for every node that has one.
 
     ``distinct`` holds ``node, fingerprint, n_docs``, each fingerprint once. Links to
-    the hubs of the index come first. They join nearly all of a dense group of near
+    the pivots of the index come first. They join nearly all of a dense group of near
     copies, so that few pairs are left for the comparison of the rest, which only
     looks for links between groups. Links inside a group would add nothing to it.
     """
-    keys = shared_keys(distinct, max_bits)
-    to_hub = keys.where("reached and node != hub").select(F.col("node").alias("src"), F.col("hub").alias("dst")).distinct()
-    labels = materialise(connected_components(to_hub), "simhash-labels")
-    between = links_beyond_hubs(keys, labels, max_bits)
+    keys = pivot_links(distinct, max_bits)
+    to_pivots = keys.select(F.col("node").alias("src"), F.explode(F.array_compact(F.array("first", "last"))).alias("dst")).distinct()
+    labels = materialise(connected_components(to_pivots), "simhash-labels")
+    between = links_between_groups(keys, labels, max_bits)
     return connected_components(labels.select(F.col("node").alias("src"), F.col("label").alias("dst")).unionByName(between))
 
 

@@ -65,8 +65,8 @@ def test_dense_group_is_not_joined_pair_by_pair(spark, monkeypatch):
     flips = [sum(1 << bit for bit in rng.sample(range(63), rng.randint(0, 3))) for _ in range(900)]
     prints = dict(enumerate(dict.fromkeys(0x0123456789ABCDEF ^ flip for flip in flips)))
     joined = []
-    between = simhash.links_beyond_hubs
-    monkeypatch.setattr(simhash, "links_beyond_hubs", lambda *a: joined.append(between(*a)) or joined[0])
+    between = simhash.links_between_groups
+    monkeypatch.setattr(simhash, "links_between_groups", lambda *a: joined.append(between(*a)) or joined[0])
     found = simhash.linked_groups(spark.createDataFrame([(i, p, 1) for i, p in prints.items()], "node long, fingerprint long, n_docs long"))
     assert {r.label for r in found.collect()} == {0} and found.count() == len(prints)
     linked_pairs = sum((a ^ b).bit_count() <= 4 for a in prints.values() for b in prints.values()) // 2
