@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sourcegauge.llm import bpe, language, mixing, ppm, quality, simhash, toxicity
+from sourcegauge.llm import additive, bpe, language, mixing, ppm, quality, ranking, simhash, toxicity
 from sourcegauge.session import materialise
 
 
@@ -89,3 +89,16 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
         base_failed.alias("base_failed"),
         (~base_failed & quality.passes(rules, text_col=None)).alias("kept"),
     )
+
+
+def documents_for_items(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranking.rank(_table(spark, tables, "documents").select("doc_id", "text"), _table(spark, tables, "benchmark"), k=10)
+
+
+def document_grades(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's probability of good quality, learnt from labelled documents outside fold 0 of 5."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text", (fold("doc_id", 5) == 0).alias("held_out"))
+    labels = _table(spark, tables, "labels").where(fold("doc_id", 5) != 0)
+    model = additive.train(docs.where(~F.col("held_out")), labels, "quality")
+    return additive.score(docs, model).select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
