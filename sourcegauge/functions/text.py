@@ -129,6 +129,18 @@ def repo_key(url) -> Column:
     return F.substring_index(F.rtrim(_col(url), F.lit("/")), "/", -1)
 
 
+def repo_address(url) -> Column:
+    """``host, path`` of a repository URL ``scheme://host/path`` or ``user@host:path``; null for other forms.
+
+    The host is in lower case and keeps its port. Characters up to U+0020 around the URL are ignored.
+    """
+    u = F.btrim(_col(url), F.lit(LOW_SET))
+    web, scp = r"(?s)^[A-Za-z0-9+]+://(?:[^/]*@)?([^/]*)/(.*)", r"(?s)^[^/@]+@([^/:]*):(.*)"
+    form = F.when(u.rlike(web), F.lit(web)).when(u.rlike(scp), F.lit(scp))
+    part = lambda i: F.when(u.rlike(web), F.regexp_extract(u, web, i)).otherwise(F.regexp_extract(u, scp, i))
+    return F.when(form.isNotNull(), F.struct(F.lower(part(1)).alias("host"), part(2).alias("path")))
+
+
 def file_extension(path) -> Column:
     """Lower-cased text after the last dot of the file name; '' when the name has none
     or its only dot leads the name."""

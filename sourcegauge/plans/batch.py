@@ -14,11 +14,12 @@ from sourcegauge import schemas
 from sourcegauge.functions import text
 from sourcegauge.operators import intake as IN
 from sourcegauge.plans.corpus import Corpus
+from sourcegauge.plans.fetching import fetch_once
+from sourcegauge.plans.outputs import write_once
 from sourcegauge.sinks import results as R
 from sourcegauge.sources import intake as I
 from sourcegauge.session import cut_lineage
 from sourcegauge.sources import legacy
-from sourcegauge.sources.checkouts import fetch_repos
 
 REPORT_COLUMNS = [f.name for f in schemas.REPO_REPORT.fields]
 
@@ -116,14 +117,17 @@ def fetch_report_batch(
     """From listed URLs to appended records in one run: like ``repo_report_batch``,
     but every new repository is fetched first.
 
-    The fetched files are kept as batch ``batch_id`` of ``files_folder``. A URL that
-    cannot be fetched gets a record with the error and zero figures, and is not
-    fetched again by later batches. ``fetch_options`` go to ``fetch_repos``.
+    The chosen URLs and their Python files are kept as batch ``batch_id`` of
+    ``files_folder``, so a batch that is started again fetches only what it had not
+    finished. A URL that cannot be fetched gets a record with the error and zero figures,
+    and is not fetched again by later batches. ``fetch_options`` go to ``fetch_repos``.
     """
-    unseen = new_urls(spark, url_list, result_log, results_folder, quarantine_folder, batch_id)
     folder = R.batch_folder(files_folder, batch_id)
-    fetch_repos(unseen.select("repository_url"), **fetch_options).write.mode("overwrite").parquet(folder)
-    return append_records(spark, unseen, spark.read.parquet(folder), results_folder, batch_id)
+    unseen = write_once(
+        spark, f"{folder}/urls", lambda: new_urls(spark, url_list, result_log, results_folder, quarantine_folder, batch_id)
+    )
+    files = fetch_once(spark, unseen, f"{folder}/files", suffix=".py", **fetch_options)
+    return append_records(spark, unseen, files, results_folder, batch_id)
 
 
 def _earlier_batches(spark: SparkSession, results_folder: str, batch_id: str | int) -> DataFrame:

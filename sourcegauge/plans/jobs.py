@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sourcegauge import schemas
 from sourcegauge.operators import intake as IN
 from sourcegauge.operators import lines as L
 from sourcegauge.operators import metrics as M
@@ -444,7 +445,9 @@ def fetch_repos(
 
     c = Corpus(spark, tables_dir)
     unseen = IN.unseen_repos(IN.dedup_urls(c.listed), c.done_keys)
-    return write_and_read(spark, fetch(unseen.select("repository_url"), branch=branch, stall_s=stall_s), "fetched_files")
+    fetched = write_and_read(spark, fetch(unseen.select("repository_url"), branch=branch, stall_s=stall_s), "fetched_files")
+    # A fetch without files has no row here unless it failed.
+    return fetched.where("path is not null or fetch_error is not null").select(*schemas.REPO_FILES.names)
 
 
 # --- module and host views -------------------------------------------------------------------

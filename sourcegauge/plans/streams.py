@@ -67,3 +67,12 @@ def stream_repo_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     _run(query)
     return Q.read_stream_reports(spark, f"{run}/results")
+
+
+def run_measured_repos(spark: SparkSession, tables_dir: str, **fetch_options) -> DataFrame:
+    """Fetch and measure the repositories of the queue as their URLs arrive; all records of the run."""
+    run = new_run_folder(spark, "stream_measured_repos")
+    folders = [f"{run}/{name}" for name in ("files", "results", "quarantine", "checkpoint")]
+    done = Corpus(spark, tables_dir).done_keys
+    _run(Q.stream_measured_repos(spark, _queue(spark, tables_dir), done, *folders, available_now=True, **fetch_options))
+    return Q.read_stream_reports(spark, f"{run}/results")

@@ -36,6 +36,18 @@ REPO_FILES = T.StructType(
     ]
 )
 
+# Fetched files: before the rows of its files, every fetch has one without a path. It
+# tells how the fetch went: the commit read or the error, when it began, and when to
+# try again.
+FETCHED_FILES = T.StructType(
+    REPO_FILES.fields
+    + [
+        T.StructField("commit_id", T.StringType()),
+        T.StructField("started_at", T.TimestampType()),
+        T.StructField("retry_at", T.TimestampType()),
+    ]
+)
+
 RESULT_LOG = T.StructType(
     [
         T.StructField("instance", T.StringType()),

@@ -97,6 +97,13 @@ def merge_results(stored: DataFrame, new_batch: DataFrame, written_at=None) -> D
     return kept.unionByName(new_rows)
 
 
+def existing_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders with a file that matches ``pattern``, such as ``.../*/_SUCCESS``."""
+    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
+    return [status.getPath().getParent().toString() for status in found or []]
+
+
 def _versions(spark: SparkSession, table_folder: str, ending: str = "") -> list[int]:
     pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table_folder.rstrip('/')}/version=*{ending}")
     files = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -140,9 +147,14 @@ def upsert_results(spark: SparkSession, new_batch: DataFrame, table_folder: str,
         stored = spark.createDataFrame([], new_batch.select("repo_key", *LEGACY_FIELDS).schema).select(
             "*", F.lit("stored").alias("source"), F.current_timestamp().alias("written_at")
         ).limit(0)
+    return write_version(spark, merge_results(stored, new_batch, written_at), table_folder)
+
+
+def write_version(spark: SparkSession, rows: DataFrame, table_folder: str) -> DataFrame:
+    """``rows`` written as the next version of the stored table, and read back."""
     folder = version_folder(table_folder, max(_versions(spark, table_folder), default=0) + 1)
     marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    merge_results(stored, new_batch, written_at).write.mode("errorifexists").options(**marked).parquet(folder)
+    rows.write.mode("errorifexists").options(**marked).parquet(folder)
     return spark.read.parquet(folder)
 
 

@@ -129,6 +129,21 @@ def close_open_windows(emitted: DataFrame, records_batch: DataFrame) -> DataFram
 # --- whole streaming report job ------------------------------------------------------------------
 
 
+def _first_records(records: DataFrame) -> DataFrame:
+    """The stream's first record of every repository key (``ok``) and each rejected record, once."""
+    keyed = _keyed(records)
+    ok = _accepted(keyed)
+    dedup_key = F.when(ok, F.concat(F.lit("k:"), F.col("repo_key"))).otherwise(
+        F.concat(F.lit("r:"), F.col("partition").cast("string"), F.lit(":"), F.col("offset").cast("string"))
+    )
+    return keyed.withColumn("dedup_key", dedup_key).withColumn("ok", ok).dropDuplicates(["dedup_key"])
+
+
+def _write_rejects(batch: DataFrame, quarantine: str, batch_id: int) -> None:
+    rejects = IN.queue_rejects(batch.where(~F.col("ok")).select("repository_url", "partition", "offset"))
+    rejects.write.mode("overwrite").parquet(R.batch_folder(quarantine, batch_id))
+
+
 def stream_repo_reports(
     spark: SparkSession,
     records: DataFrame,
@@ -153,17 +168,11 @@ def stream_repo_reports(
     """
     from sourcegauge.plans.batch import REPORT_COLUMNS, or_zero
 
-    keyed = _keyed(records)
-    ok = _accepted(keyed)
-    dedup_key = F.when(ok, F.concat(F.lit("k:"), F.col("repo_key"))).otherwise(
-        F.concat(F.lit("r:"), F.col("partition").cast("string"), F.lit(":"), F.col("offset").cast("string"))
-    )
-    firsts = keyed.withColumn("dedup_key", dedup_key).withColumn("ok", ok).dropDuplicates(["dedup_key"])
+    firsts = _first_records(records)
     done = done_keys.select("repo_key").distinct()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rejects = IN.queue_rejects(batch.where(~F.col("ok")).select("repository_url", "partition", "offset"))
-        rejects.write.mode("overwrite").parquet(R.batch_folder(quarantine, batch_id))
+        _write_rejects(batch, quarantine, batch_id)
         new = batch.where(F.col("ok")).select("repo_key", "repository_url").join(done, "repo_key", "left_anti")
         # One join reads the batch once: a second reading could keep another URL per key.
         known = reports.select(*REPORT_COLUMNS, F.lit(True).alias("measured"))
@@ -172,6 +181,45 @@ def stream_repo_reports(
     return _start(firsts.writeStream.foreachBatch(process), checkpoint, available_now).start()
 
 
+def stream_measured_repos(
+    spark: SparkSession,
+    records: DataFrame,
+    done_keys: DataFrame,
+    files: str,
+    results: str,
+    quarantine: str,
+    checkpoint: str,
+    available_now: bool = False,
+    **fetch_options,
+) -> StreamingQuery:
+    """Fetch, measure and record each new repository key once, as its URL arrives.
+
+    Every step of a micro-batch is stored under the batch's id: which URLs it fetches, in
+    ``files/batch=<id>/urls``, their Python files beside it, and their records in
+    ``results/batch=<id>``. So a batch that is replayed goes on where it stopped, and one
+    that had finished fetches and writes nothing. A key whose fetch failed has its record
+    too and is not tried again. ``fetch_options`` go to ``fetch_repos``.
+    """
+    from sourcegauge.plans.batch import append_records
+    from sourcegauge.plans.fetching import fetch_once
+    from sourcegauge.plans.outputs import is_written, write_once
+
+    done = done_keys.select("repo_key").distinct()
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if is_written(spark, R.batch_folder(results, batch_id)):
+            # Reading the batch is what brings the state of seen keys up to date.
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        _write_rejects(batch, quarantine, batch_id)
+        folder = R.batch_folder(files, batch_id)
+        accepted = batch.where("ok").select("repo_key", "repository_url").join(done, "repo_key", "left_anti")
+        new = write_once(spark, f"{folder}/urls", lambda: accepted)
+        append_records(spark, new, fetch_once(spark, new, f"{folder}/files", suffix=".py", **fetch_options), results, batch_id)
+
+    return _start(_first_records(records).writeStream.foreachBatch(process), checkpoint, available_now).start()
+
+
 def read_stream_reports(spark: SparkSession, results: str) -> DataFrame:
     """All records appended by the streaming report job, with their repo_key."""
     rows = R.read_results(spark, results).select(*[f.name for f in schemas.REPO_REPORT.fields])
