@@ -226,3 +226,35 @@ def fork_families(python_files: DataFrame, num: int = 1, den: int = 2) -> DataFr
         .where(F.col("family_size") >= 2)
         .select("repository_url", "family_id", "family_size")
     )
+
+
+def block_duplication(features: DataFrame, repos: DataFrame, block_lines: int = 4) -> DataFrame:
+    """Per repository the share of its code that lies in copied blocks.
+
+    A block is ``block_lines`` consecutive code lines of one file, other lines passed over.
+    It is a repeat if an equal one starts earlier in the repository, by path, then line.
+    A line in several repeats counts once.
+
+    Blocks are made in the files' own partitions and grouped by a hash of their text, which
+    spreads a large repository over all tasks. Only blocks that occur twice come back to be
+    compared with the first of their kind.
+    """
+    in_file = Window.partitionBy(*L.FILE_KEYS).orderBy("line_no")
+    code = features.where(F.col("line_class") == "code").select(*L.FILE_KEYS, "line_no", "line")
+    # No line holds a line feed, so equal joined texts are equal blocks.
+    texts = F.concat_ws("\n", "line", *(F.lead("line", i).over(in_file) for i in range(1, block_lines)))
+    whole = F.lead("line", block_lines - 1).over(in_file).isNotNull()
+    blocks = code.select(*L.FILE_KEYS, "line_no", F.row_number().over(in_file).alias("at"), F.when(whole, F.md5(texts)).alias("block"))
+    blocks = materialise(blocks, "code-blocks")
+    place = F.struct("path", "line_no")
+    copied = blocks.where("block is not null").groupBy("repository_url", "block").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    repeats = blocks.join(copied.where("n > 1"), ["repository_url", "block"]).where(place != F.col("first"))
+    # What each repeat adds to the lines that the one before it covers.
+    before = F.lag("at").over(Window.partitionBy(*L.FILE_KEYS).orderBy("at"))
+    added = repeats.select("repository_url", F.least(F.lit(block_lines), F.coalesce(F.col("at") - before, F.lit(block_lines))).alias("added"))
+    sums = added.groupBy("repository_url").agg(F.sum("added").alias("n_repeated"))
+    sizes = blocks.groupBy("repository_url").agg(F.count("*").alias("n_code_lines"))
+    counted = repos.select("repository_url").join(sizes, "repository_url", "left").join(sums, "repository_url", "left")
+    counted = counted.fillna(0, ["n_code_lines", "n_repeated"])
+    share = F.when(F.col("n_code_lines") > 0, F.col("n_repeated") * 100.0 / F.col("n_code_lines"))
+    return counted.select("repository_url", "n_code_lines", "n_repeated", share.alias("block_duplication"))

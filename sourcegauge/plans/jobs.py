@@ -226,6 +226,14 @@ def top_requested_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return IN.top_requested_keys(Corpus(spark, tables_dir).stream_urls)
 
 
+def publish_url_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forward the uploaded list to a new queue table."""
+    from sourcegauge.session import new_run_folder
+    from sourcegauge.sinks.publishing import publish_url_batches as publish
+
+    return publish(spark, Corpus(spark, tables_dir).listed, new_run_folder(spark, "url-queue"), "list")
+
+
 def url_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sourcegauge.plans.outputs import write_and_read
 
@@ -302,6 +310,20 @@ def fork_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forks(Corpus(spark, tables_dir).python_files)
 
 
+def block_duplication(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sourcegauge.operators.duplicates import block_duplication as blocks
+
+    c = Corpus(spark, tables_dir)
+    return blocks(c.features, c.repositories)
+
+
+def external_libraries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sourcegauge.operators.packages import external_libraries as external
+
+    c = Corpus(spark, tables_dir)
+    return external(c.features, c.python_files, c.repositories)
+
+
 def corpus_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sourcegauge.operators.summary import corpus_summary as summary
 
