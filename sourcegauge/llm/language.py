@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sourcegauge.functions.shipping import ship_by_value
+from sourcegauge.functions.shipping import ship_by_value, shared
 
 ship_by_value(__name__)
 
@@ -39,7 +39,9 @@ def trigrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     counts = None
     for start in range(0, len(text), CHARS_AT_ONCE):
         part = text[start : start + CHARS_AT_ONCE + 2].lower()
-        codes = np.frombuffer(f" {part} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+        # The text's own ends are padded, not those of its parts.
+        padded = " " * (start == 0) + part + " " * (start + CHARS_AT_ONCE + 2 >= len(text))
+        codes = np.frombuffer(padded.encode("utf-32-le", "surrogatepass"), np.uint32)
         keys = (codes[:-2] * np.uint32(0x9E3779B1) + codes[1:-1] * np.uint32(0x85EBCA77) + codes[2:] * np.uint32(0xC2B2AE3D)) >> 16
         if len(text) > CHARS_AT_ONCE:
             counts = np.bincount(keys, minlength=BUCKETS) + (0 if counts is None else counts)
@@ -136,11 +138,12 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
         "*", "cast(null as string) lang_pred", "cast(null as double) score", "cast(null as map<string,double>) lang_shares"
     ).schema
     at = kept.columns.index(text_col)
-    model = docs.sparkSession.sparkContext.broadcast(model)
+    shipped = shared(docs.sparkSession, model)
 
     def run(batches):
+        model = shipped()
         for batch in batches:
-            found = [infer(text.as_py() or "", model.value) for text in batch.column(at)]
+            found = [infer(text.as_py() or "", model) for text in batch.column(at)]
             top = [next(iter(shares.items()), (UNDETERMINED, 0.0)) for shares in found]
             yield pa.RecordBatch.from_arrays(
                 [

@@ -30,6 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sourcegauge.functions.shipping import shared as shipped
 from sourcegauge.functions.shipping import ship_by_value
 from sourcegauge.llm.batches import in_parts
 from sourcegauge.session import materialise
@@ -47,8 +48,8 @@ EMPTY = np.uint64((1 << 64) - 1)
 # contexts are known everywhere; they have at most 2^(8 * SHARED) continuations.
 SHARED = 3
 BUCKET_GRAMS = 1 << 19
-# So many parts of the texts are looked up in one copy of a bucket.
-PARTS_PER_COPY = 256
+# So many grams are looked up in one copy of a bucket.
+GRAMS_PER_COPY = 1 << 28
 
 
 def _low_bytes(n: int) -> np.uint64:
@@ -316,21 +317,26 @@ def counts_by_bucket(counts: DataFrame, buckets: int) -> DataFrame:
 def gram_probabilities(parts: DataFrame, counts: DataFrame, shared, buckets: int) -> DataFrame:
     """``part, bucket, data``: the log-probabilities of the grams in each row of ``parts``, in their order.
 
-    Each copy of a bucket serves a bounded number of parts, so no task grows with the texts.
+    Only buckets that are asked for more than ``GRAMS_PER_COPY`` grams are copied, as often
+    as that takes, so no task grows with the texts.
     """
-    copies = parts.where("bucket is null").count() // PARTS_PER_COPY + 1
-    asked = parts.where("bucket is not null").select(
-        "bucket", F.pmod(F.xxhash64("part"), F.lit(copies)).alias("copy"), "part", F.col("data").alias("grams"), F.lit(None).cast("binary").alias("n")
+    questions = parts.where("bucket is not null")
+    loads = questions.groupBy("bucket").agg((F.sum(F.octet_length("data")) / (8 * GRAMS_PER_COPY) + 1).cast("long").alias("copies"))
+    # Every hot bucket stands for GRAMS_PER_COPY grams of text, so there are few.
+    hot = F.broadcast(loads.where("copies > 1"))
+    copies = F.coalesce("copies", F.lit(1))
+    asked = questions.join(hot, "bucket", "left").select(
+        "bucket", F.pmod(F.xxhash64("part"), copies).alias("copy"), "part", F.col("data").alias("grams"), F.lit(None).cast("binary").alias("n")
     )
-    known = counts_by_bucket(counts, buckets).select(
-        "bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))).alias("copy"),
+    known = counts_by_bucket(counts, buckets).join(hot, "bucket", "left").select(
+        "bucket", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1)).alias("copy"),
         F.lit(None).cast("long").alias("part"), "grams", "n",
     )
     # The counts of a bucket come before what is looked up in them.
     both = known.unionByName(asked).repartition("bucket", "copy").sortWithinPartitions("bucket", "copy", F.col("part").asc_nulls_first())
 
     def run(batches):
-        place, listed, orders = None, [], None
+        place, listed, orders, shorter = None, [], None, shared().orders
         for batch in batches:
             answers = []
             for bucket, copy, part, grams, n in zip(*batch.columns, strict=True):
@@ -342,7 +348,7 @@ def gram_probabilities(parts: DataFrame, counts: DataFrame, shared, buckets: int
                     continue
                 if orders is None:
                     own = [np.concatenate(x) for x in zip(*listed, strict=True)] or [np.zeros(0, np.uint64), np.zeros(0, np.int64)]
-                    orders, listed = build_orders(*own, range(SHARED, ORDER + 1), shared.value.orders), []
+                    orders, listed = build_orders(*own, range(SHARED, ORDER + 1), shorter), []
                 answers.append((part.as_py(), place[0], log_probabilities(grams, orders).astype(np.float32).tobytes()))
             kinds = [pa.int64(), pa.int32(), pa.binary()]
             columns = zip(*answers, strict=True) if answers else [[], [], []]
@@ -361,7 +367,7 @@ def score(docs: DataFrame, counts: DataFrame, text_col: str = "text") -> DataFra
     """
     model = build_model(counts)
     buckets = model.buckets
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = shipped(docs.sparkSession, model)
     names = [c for c in docs.columns if c not in (text_col, "n_tokens", "n_known", "train_tokens", "base_score", "score")]
     kept = docs.select(names)
     rows = docs.select(*names, F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("__text"))
@@ -390,8 +396,7 @@ def score(docs: DataFrame, counts: DataFrame, text_col: str = "text") -> DataFra
                 ["part", "bucket", "data"],
             )
 
-    def scored_part(batch, answers):
-        frequent = shared.value.frequent
+    def scored_part(batch, answers, frequent):
         data = batch.column(batch.num_columns - 1).to_pylist()
         known_grams = distinct_grams(data)
         order, _ = by_bucket(known_grams, buckets)
@@ -424,14 +429,14 @@ def score(docs: DataFrame, counts: DataFrame, text_col: str = "text") -> DataFra
         )
 
     def run(batches):
-        answers = []
+        answers, frequent = [], shared().frequent
         for batch in batches:
             for bucket, data in zip(batch.column(1), batch.column(2), strict=True):
                 if bucket.is_valid:
                     answers.append(np.frombuffer(data.as_buffer(), np.float32).copy())
                     continue
                 for part in pa.ipc.open_stream(data.as_buffer()):
-                    yield scored_part(part, answers)
+                    yield scored_part(part, answers, frequent)
                 answers = []
 
     parts = materialise(rows.mapInArrow(cut, "part bigint, bucket int, data binary"), "text-parts")

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sourcegauge.functions.shipping import shared as shipped
 from sourcegauge.functions.shipping import ship_by_value
 from sourcegauge.session import materialise
 
@@ -88,22 +89,23 @@ def best_passages(scores: np.ndarray) -> list[tuple[int, int, float]]:
     shorter stretch.
     """
     totals = np.cumsum(scores)
-    found: list[list[float]] = []  # first, end, total before, total after
+    # First, end, total before, total after, and the place of the nearest earlier stretch
+    # that starts from a lower total. Those between can never join a later one.
+    found: list[list[float]] = []
     for i in np.flatnonzero(scores > 0).tolist():
         after = float(totals[i])
-        current = [i, i + 1, after - float(scores[i]), after]
+        current, j = [i, i + 1, after - float(scores[i]), after], len(found) - 1
         while True:
-            j = len(found) - 1
-            # The nearest earlier stretch that starts from a lower total; those
-            # between can never join a later one.
             while j >= 0 and found[j][2] >= current[2]:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= current[3]:
                 break
-            current = [found[j][0], current[1], found[j][2], current[3]]
+            first, _, before, _, earlier = found[j]
+            current = [first, current[1], before, current[3]]
             del found[j:]
-        found.append(current)
-    return [(int(a), int(b), after - before) for a, b, before, after in found]
+            j = earlier
+        found.append([*current, j])
+    return [(int(a), int(b), after - before) for a, b, before, after, _ in found]
 
 
 def passages_of(text: str, words: WordScores) -> tuple[int, list[tuple[int, int, float]]]:
@@ -203,11 +205,12 @@ def calibrated(log_odds: dict[str, float], known: DataFrame) -> ToxicityModel:
     """Model with the extreme-value law of the clean documents kept out of the
     counts, and a logistic curve fitted to all that were kept out."""
     model = ToxicityModel(log_odds)
-    shared = known.sparkSession.sparkContext.broadcast(model)
+    shared = shipped(known.sparkSession, model)
 
     def run(batches):
+        model = shared()
         for batch in batches:
-            words = WordScores(shared.value)
+            words = WordScores(model)
             found = [passages_of(text.as_py(), words) for text in batch.column(0)]
             n = pa.array([n for n, _ in found], pa.int64())
             scores = pa.array([[s for _, _, s in own] for _, own in found], pa.list_(pa.float64()))
@@ -250,11 +253,11 @@ def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> Data
     passage = "array<struct<first_word:int,end_word:int,score:double>>"
     schema = kept.selectExpr("*", "cast(null as double) toxicity", f"cast(null as {passage}) toxic_passages").schema
     at = kept.columns.index(text_col)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = shipped(docs.sparkSession, model)
     kind = pa.list_(pa.struct([("first_word", pa.int32()), ("end_word", pa.int32()), ("score", pa.float64())]))
 
     def run(batches):
-        model = shared.value
+        model = shared()
         for batch in batches:
             words = WordScores(model)
             found = [evidence(*passages_of(text.as_py() or "", words), model) for text in batch.column(at)]

@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -88,7 +89,10 @@ def test_token_ids_match_the_tokenizers_library(spark, texts):
         assert row.decoded == (row.text or "")
 
 
-def test_scores_match_a_plain_byte_model(spark):
+@pytest.mark.parametrize("grams_per_copy", [ppm.GRAMS_PER_COPY, 2])
+def test_scores_match_a_plain_byte_model(spark, monkeypatch, grams_per_copy):
+    # With two grams to a copy, every bucket is copied several times.
+    monkeypatch.setattr(ppm, "GRAMS_PER_COPY", grams_per_copy)
     rng = random.Random(3)
     train = ["".join(rng.choice("abcd ") for _ in range(rng.randint(0, 40))) for _ in range(30)]
     scored = [*train[:4], "", None, "ABXX ba", "zz"]
@@ -181,6 +185,14 @@ def test_best_passages_are_maximal():
         assert [(a, b) for a, b, _ in toxicity.best_passages(scores)] == plain(scores)
 
 
+def test_best_passages_take_linear_time():
+    # Many stretches that never join: each starts from a higher total than the one before.
+    scores = np.tile([3.0, -1.0, -1.5], 400_000)
+    started = time.perf_counter()
+    assert len(toxicity.best_passages(scores[:30])) == 1 and len(toxicity.best_passages(-scores[::-1])) == 400_000
+    assert time.perf_counter() - started < 30
+
+
 def test_toxic_words_are_learnt_by_stem(spark):
     # Made-up insults: every word that starts with "grumf".
     rng = random.Random(9)
