@@ -248,8 +248,14 @@ def by_bucket(grams: np.ndarray, buckets: int) -> tuple[np.ndarray, list[tuple[i
     return order, [(int(k), slice(a, b)) for k, a, b in zip(found, start, [*start[1:], len(grams)], strict=True)]
 
 
+def distinct(grams: np.ndarray) -> np.ndarray:
+    """Sorted distinct values. Sorting numbers is several times faster than hashing them."""
+    grams = np.sort(grams)
+    return grams[np.append(True, grams[1:] != grams[:-1])] if len(grams) else grams
+
+
 def distinct_grams(texts: list[bytes]) -> np.ndarray:
-    return np.unique(np.concatenate([np.unique(grams) for *_, grams in gram_blocks(texts)]))
+    return distinct(np.concatenate([distinct(grams) for *_, grams in gram_blocks(texts)]))
 
 
 def normal_texts(texts: pa.Array) -> list[bytes]:
@@ -403,9 +409,9 @@ def score(docs: DataFrame, counts: DataFrame, text_col: str = "text") -> DataFra
         weights = np.empty(len(order))
         weights[order] = np.concatenate(answers)
         scores = np.zeros(len(data))
+        place = KeyTable(known_grams)
         for first, end, starts, stops, grams in gram_blocks(data):
-            own, where = np.unique(grams, return_inverse=True)
-            running = np.append(0, np.cumsum(weights[np.searchsorted(known_grams, own)][where]))
+            running = np.append(0, np.cumsum(weights[place.find(grams)]))
             scores[first:end] += running[stops] - running[starts]
         n_tokens, n_known, log_sum, unknown = [], [], [], []
         for text in data:
