@@ -141,6 +141,20 @@ def repo_address(url) -> Column:
     return F.when(form.isNotNull(), F.struct(F.lower(part(1)).alias("host"), part(2).alias("path")))
 
 
+def repo_place(url) -> Column:
+    """``host, owner, name`` of a repository URL; null if its form is unknown or one of them is empty.
+
+    The name loses one final ``.git``; the owner is all that stands before it, joined by slashes.
+    """
+    address = repo_address(url)
+    parts = F.filter(F.split(address["path"], "/"), lambda part: part != F.lit(""))
+    name = F.regexp_replace(F.element_at(parts, -1), r"\.git\z", "")
+    owner = F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/")
+    whole = (F.size(parts) > 1) & (address["host"] != F.lit(""))
+    place = F.struct(address["host"].alias("host"), owner.alias("owner"), name.alias("name"))
+    return F.when(whole, F.when(name != F.lit(""), place))
+
+
 def file_extension(path) -> Column:
     """Lower-cased text after the last dot of the file name; '' when the name has none
     or its only dot leads the name."""

@@ -258,3 +258,24 @@ def block_duplication(features: DataFrame, repos: DataFrame, block_lines: int =
     counted = counted.fillna(0, ["n_code_lines", "n_repeated"])
     share = F.when(F.col("n_code_lines") > 0, F.col("n_repeated") * 100.0 / F.col("n_code_lines"))
     return counted.select("repository_url", "n_code_lines", "n_repeated", share.alias("block_duplication"))
+
+
+SPREADS = {
+    "lines": "numberOfLines", "nesting": "nestingFactor", "duplication": "codeDuplication",
+    "params": "averageParameters", "variables": "averageVariables",
+}
+
+
+def fork_family_report(families: DataFrame, python_files: DataFrame, report: DataFrame) -> DataFrame:
+    """Per fork family the file contents that several members share, its largest member and the spread of each figure."""
+    members = families.select("repository_url", "family_id", "family_size")
+    held = content_hashes(python_files).select("repository_url", "h").distinct().join(members, "repository_url")
+    shared = held.groupBy("family_id", "h").agg(F.count("*").alias("n")).where("n > 1")
+    shared = shared.groupBy("family_id").agg(F.array_sort(F.collect_list("h")).alias("shared_files"))
+    ends = [end(column).alias(f"{name}_{end.__name__}") for name, column in SPREADS.items() for end in (F.min, F.max)]
+    largest = F.min(F.struct((-F.col("numberOfLines")).alias("size"), "repository_url")).alias("largest")
+    figures = report.join(members, "repository_url").groupBy("family_id", "family_size").agg(largest, *ends)
+    return figures.join(shared, "family_id", "left").select(
+        "family_id", "family_size", F.coalesce("shared_files", F.array().cast("array<string>")).alias("shared_files"),
+        F.col("largest.repository_url").alias("largest_url"), *(f"{name}_{end}" for name in SPREADS for end in ("min", "max")),
+    )

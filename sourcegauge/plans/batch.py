@@ -39,10 +39,11 @@ def zero_report(urls: DataFrame) -> DataFrame:
     )
 
 
-def or_zero(joined: DataFrame) -> DataFrame:
-    """Report rows, those without ``measured`` replaced by the zero record."""
+def or_zero(joined: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Report rows, those without ``measured`` replaced by the zero record; columns in ``keep`` stay."""
     zero = {"numberOfLines": 0, "libraries": "[]", "nestingFactor": 0.0, "averageParameters": 0.0, "averageVariables": 0.0, "malformed_import_lines": 0}
     return joined.select(
+        *keep,
         *(F.when(F.col("measured"), F.col(c)).otherwise(F.lit(zero[c])).alias(c) if c in zero else F.col(c) for c in REPORT_COLUMNS)
     )
 
@@ -155,6 +156,24 @@ def refresh_changed_repos(
     return winners.join(report, "repository_url").select("repo_key", *REPORT_COLUMNS)
 
 
+def report_by_host(listed: DataFrame, repositories: DataFrame, report: DataFrame) -> DataFrame:
+    """The record of every listed repository by host, owner and name, so that none hides another of its name.
+
+    A repository is found under any spelling of its URL; its newest fetch counts. One that
+    was never fetched has the zero record. URLs without these parts are left out.
+    """
+    place = text.repo_place("repository_url").alias("place")
+    first = listed.select(place, F.struct("seq", "repository_url").alias("listed")).where("place is not null")
+    first = first.groupBy("place").agg(F.min("listed").alias("listed"))
+    order = F.struct((-F.unix_micros("fetched_at")).alias("age"), F.col("repository_url").alias("measured_url"))
+    newest = repositories.select(place, order.alias("m")).where("place is not null").groupBy("place").agg(F.min("m").alias("m"))
+    found = first.join(newest, "place", "left").select("place", F.col("listed.repository_url").alias("listed_url"), "m.measured_url")
+    known = report.select(F.col("repository_url").alias("measured_url"), *REPORT_COLUMNS[1:], F.lit(True).alias("measured"))
+    joined = found.join(known, "measured_url", "left").withColumn("repository_url", F.col("listed_url"))
+    zero = or_zero(joined, keep=("place", "measured_url"))
+    return zero.select("place.host", "place.owner", "place.name", "repository_url", "measured_url", *REPORT_COLUMNS[1:])
+
+
 def legacy_comparison(stored: DataFrame, report: DataFrame) -> DataFrame:
     """Stored legacy records against freshly computed ones, per repository key."""
     new = R.keyed(report)

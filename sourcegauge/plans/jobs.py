@@ -485,3 +485,40 @@ def host_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sourcegauge.operators.modules import host_summary as hosts
 
     return hosts(Corpus(spark, tables_dir).measures)
+
+
+def repo_report_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records by host, owner and name; listed URLs without these parts are quarantined."""
+    from sourcegauge.functions.text import repo_place
+    from sourcegauge.plans.batch import report_by_host
+    from sourcegauge.plans.outputs import write_and_read
+
+    c = Corpus(spark, tables_dir)
+    write_and_read(spark, c.listed.where(repo_place("repository_url").isNull()), "urls-without-place")
+    return report_by_host(c.listed, c.repositories, c.report)
+
+
+# --- over all fetches and families ---------------------------------------------------------------
+
+
+def repo_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sourcegauge.plans.history import repo_history as history
+    from sourcegauge.session import new_run_folder
+
+    return history(spark, Corpus(spark, tables_dir).repo_files, new_run_folder(spark, "history"), "1")
+
+
+def library_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sourcegauge.plans.history import library_trends as trends
+    from sourcegauge.session import new_run_folder
+
+    return trends(spark, Corpus(spark, tables_dir).repo_files, new_run_folder(spark, "history"), "1")
+
+
+def fork_family_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sourcegauge.operators import duplicates as D
+    from sourcegauge.plans.outputs import write_and_read
+
+    c = Corpus(spark, tables_dir)
+    families = write_and_read(spark, D.fork_families(c.python_files), "fork-families")
+    return D.fork_family_report(families, c.python_files, c.report)

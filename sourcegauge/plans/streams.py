@@ -43,6 +43,12 @@ def stream_request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.latest_request_counts(spark, f"{run}/out")
 
 
+def stream_first_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_folder(spark, "stream_first_urls")
+    _run(Q.stream_first_urls(_queue(spark, tables_dir), f"{run}/out", f"{run}/checkpoint", available_now=True))
+    return Q.latest_first_urls(spark, f"{run}/out")
+
+
 def ingest_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_folder(spark, "ingest_rate_by_hour")
     _run(Q.stream_ingest_rate(_queue(spark, tables_dir), f"{run}/out", f"{run}/checkpoint", available_now=True))

@@ -86,6 +86,30 @@ def latest_request_counts(spark: SparkSession, sink: str) -> DataFrame:
     return latest.select("repo_key", "r.n_requests", "r.first_at", "r.last_at")
 
 
+def stream_first_urls(records: DataFrame, sink: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """The earliest URL of every repository key, by time, partition and offset.
+
+    A key's earliest record is its state, so one that comes late still takes its place and
+    a redelivered one changes nothing. Keys whose URL changed are written to ``batch=<id>``;
+    see ``latest_first_urls``.
+    """
+    keyed = _keyed(records)
+    first = F.min(F.struct("timestamp", "partition", "offset", "repository_url")).alias("first")
+    firsts = keyed.where(_accepted(keyed)).groupBy("repo_key").agg(first)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(R.batch_folder(sink, batch_id))
+
+    return _start(firsts.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint, available_now).start()
+
+
+def latest_first_urls(spark: SparkSession, sink: str) -> DataFrame:
+    """The URL that claimed each key first, of all records so far."""
+    rows = spark.read.option("basePath", sink).parquet(f"{sink.rstrip('/')}/batch=*")
+    firsts = rows.groupBy("repo_key").agg(F.min("first").alias("first"))
+    return firsts.select("repo_key", "first.repository_url", F.col("first.timestamp").alias("first_at"))
+
+
 # --- hourly intake monitor ------------------------------------------------------------------
 
 
