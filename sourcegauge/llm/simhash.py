@@ -111,16 +111,21 @@ def pivot_links(distinct: DataFrame, max_bits: int) -> DataFrame:
 
 
 def links_between_groups(keys: DataFrame, labels: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs ``src, dst`` of linked nodes of one key that ``labels`` (``node, label``) does not join yet."""
+    """Pairs ``src, dst`` of linked nodes of one key that ``labels`` (``node, label``) does not join yet.
+
+    Only nodes outside the largest group of their key are compared with the key's others,
+    so a dense group meets the few strangers among it and never itself.
+    """
     large = keys.where("n > 3").select("bit", "rest", "node", "fingerprint").join(labels, "node", "left")
     large = materialise(large.withColumn("label", F.coalesce("label", "node")), "simhash-large-keys")
-    several = large.groupBy("bit", "rest").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
-    rows = large.join(several.select("bit", "rest"), ["bit", "rest"], "left_semi")
+    sizes = large.groupBy("bit", "rest", "label").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("bit", "rest").agg(F.max(F.struct("n", "label")).alias("largest"))
+    strangers = large.join(largest, ["bit", "rest"]).where("label != largest.label")
     differing = "(a.fingerprint ^ b.fingerprint)"
-    pairs = rows.alias("a").join(
-        rows.alias("b"),
+    pairs = strangers.alias("a").join(
+        large.alias("b"),
         F.expr(
-            "a.bit = b.bit and a.rest = b.rest and a.label < b.label"
+            "a.bit = b.bit and a.rest = b.rest and a.label != b.label"
             f" and bit_count{differing} <= {max_bits} and a.bit = {_first_agreeing_bit(differing, max_bits)}"
         ),
     )
