@@ -76,13 +76,14 @@ def record(record_id: str, url: str | None, payload: bytes, refers_to: str | Non
 
 def with_revisits(pages: DataFrame, id_col: str, payload_col: str, least_bytes: int = 0) -> DataFrame:
     """``pages`` with ``refers_to``: for payloads of at least ``least_bytes`` that occur more
-    than once, the largest id holding them, except on that page itself."""
+    than once, the largest id holding them, except on that page itself. An existing column
+    of that name is replaced."""
     payload = F.coalesce(F.col(payload_col), F.lit("")).cast("binary")
     keys = pages.select(F.col(id_col).alias("__id"), F.sha1(payload).alias("h"), F.length(payload).alias("n"))
     shared = keys.where(F.col("n") >= least_bytes).groupBy("h").agg(F.max("__id").alias("refers_to"), F.count("*").alias("k"))
     links = keys.where(F.col("n") >= least_bytes).join(shared.where("k > 1"), "h").where("__id < refers_to")
     links = links.select("__id", "refers_to").distinct()
-    return pages.join(links, F.col(id_col) == F.col("__id"), "left").drop("__id")
+    return pages.drop("refers_to").join(links, F.col(id_col) == F.col("__id"), "left").drop("__id")
 
 
 def write_archives(pages: DataFrame, folder: str, id_col: str, url_col: str, payload_col: str) -> DataFrame:

@@ -38,3 +38,9 @@ def test_turn_order_and_loss_mask(spark):
     assert order == {(1, 0): True, (1, 1): True, (1, 2): False, (2, 0): False, (3, 0): False}
     digests = {r.conv_id: (r.n_turns, r.loss_chars) for r in digest_conversations(formatted).collect()}
     assert digests == {1: (3, 8), 2: (1, 0), 3: (1, 0)}
+
+
+def test_pages_may_name_what_they_refer_to_already(spark):
+    pages = spark.createDataFrame([(1, "x", 9), (2, "x", 9), (3, "y", 9)], "page_id long, html string, refers_to long")
+    found = warc.with_revisits(pages, "page_id", "html").collect()
+    assert {r.page_id: r.refers_to for r in found} == {1: 2, 2: None, 3: None}
