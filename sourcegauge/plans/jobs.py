@@ -324,6 +324,19 @@ def external_libraries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return external(c.features, c.python_files, c.repositories)
 
 
+def dependency_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sourcegauge.operators.packages import dependency_audit as audit
+
+    c = Corpus(spark, tables_dir)
+    return audit(c.features, c.python_files, c.snapshot)
+
+
+def function_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from sourcegauge.operators.callables import function_report as functions
+
+    return functions(Corpus(spark, tables_dir).features)
+
+
 def corpus_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     from sourcegauge.operators.summary import corpus_summary as summary
 

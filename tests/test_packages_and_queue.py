@@ -109,3 +109,25 @@ def test_stopped_upload_goes_on_where_it_was(spark, tmp_path, monkeypatch):
     publish("second")
     assert read() == sorted(urls * 2)
     assert publishing.publish_url_batches(spark, listed.limit(0), queue, "empty").count() == 0
+
+
+@pytest.mark.parametrize("line, name", [
+    ("numpy", "numpy"), (" Foo.-Bar == 1 # why", "Foo.-Bar"), ("a[extra]>=2", "a"), ("a ; python_version > '3'", "a"),
+    ("a @ https://h.example/a.zip", "a"), ("a~=1", "a"), ("a!=1", "a"), ("a=1", None), ("a b", None), ("a-", None), ("-r other.txt", None),
+    ("git+https://h.example/a", None), ("# a", None), ("", None), ("3to2(>1)", "3to2"), ("é", None),
+])
+def test_declared_packages_of_a_line(spark, line, name):
+    c = corpus(spark, {"one": {"requirements.txt": line}})
+    assert [r.package for r in packages.declared_packages(c.snapshot).collect()] == [name] * (name is not None)
+
+
+def test_dependency_audit_compares_imports_with_requirements(spark):
+    c = corpus(spark, {
+        "one": {"a.py": "import numpy, os, own\nimport Foo_Bar, foo__bar\n", "own.py": "", "requirements.txt": "NumPy>1\r\nunused\n", "x/requirements.txt": "foo.bar\nunused\n", "dev-requirements.txt": "other\n"},
+        "two": {"requirements.txt": "b\n"},
+        "three": {"a.py": "x = 1\n"},
+    })
+    rows = packages.dependency_audit(c.features, c.python_files, c.snapshot).collect()
+    assert sorted(tuple(r) for r in rows) == [
+        ("one", "foo_bar", True, True), ("one", "numpy", True, True), ("one", "unused", False, True), ("two", "b", False, True),
+    ]
