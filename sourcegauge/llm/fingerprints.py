@@ -1,71 +1,99 @@
 """Document fingerprints by winnowing.
 
-Every ``GRAM`` consecutive words are hashed, and of every ``WINDOW`` consecutive
-hashes the smallest is kept, the rightmost if several are. Two texts that share
-a passage of ``GRAM + WINDOW - 1`` words or more therefore share a kept hash,
-wherever the passage lies. Each hash is kept with its position.
-
-All of it is SQL over the text. In scripts without spaces, and in runs of more than
-``LONGEST_WORD`` characters, every character counts as a word, so a passage is found
-there at any offset too.
+Every ``GRAM`` consecutive characters are hashed by a rolling polynomial, and of every
+``WINDOW`` consecutive hashes the smallest is kept, the rightmost if several are. Two
+texts that share a passage of ``GRAM + WINDOW - 1`` characters or more therefore share a
+kept hash, wherever the passage lies and whatever its script. Each hash is kept with its
+position.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-GRAM = 4  # both are powers of two, see _doubled
-WINDOW = 4
-LONGEST_WORD = 16
-SPACE = r"\x20\x09-\x0D"
-# Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
-UNSPACED = r"\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{3005}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
-LETTER = f"[^{SPACE}{UNSPACED}]"
-WORD = f"(?<!{LETTER}){LETTER}{{1,{LONGEST_WORD}}}+(?!{LETTER})|[^{SPACE}]"
-BLOCK = 4096
-OFFSET_BITS = 13  # enough for a position in a block and its overlap
+from sourcegauge.functions.shipping import ship_by_value
 
+ship_by_value(__name__)
 
-def _doubled(values: str, width: int, joined: str) -> str:
-    """SQL that combines every ``width`` neighbours of array ``values`` into one.
+GRAM = 24
+WINDOW = 27
+BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
+BLOCK = 1 << 18
+KEPT = T.ArrayType(T.StructType([T.StructField("hash", T.LongType()), T.StructField("position", T.LongType())]))
 
-    ``joined`` combines ``x`` and ``y``. Spans of 1, 2, 4, ... neighbours are joined
-    pairwise, so a span costs log2(width) steps. Without as many values, all make one span.
+
+def _powers(base: int, n: int) -> np.ndarray:
+    factors = np.full(n, base, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
+
+
+def gram_hashes(codes: np.ndarray, powers: np.ndarray, inverses: np.ndarray) -> np.ndarray:
+    """Hashes of every ``GRAM`` consecutive code points, or of all if there are fewer.
+
+    A gram's polynomial is the difference of two running sums, brought to the same power.
     """
-    step, sql = 1, values
-    while step < width:
-        pairs = f"zip_with(m, slice(m, {step + 1}, size(m)), (x, y) -> {joined})"
-        sql = f"transform(array({sql}), m -> {pairs})[0]"
-        step *= 2
-    return f"transform(array({sql}), m -> slice(m, 1, greatest(1, size(m) - {width - 1})))[0]"
+    n = len(codes)
+    width = min(GRAM, n)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * powers[:n], out=sums[1:])
+    hashes = (sums[width:] - sums[: n + 1 - width]) * inverses[: n + 1 - width]
+    # Low bits of a product depend on low bits only, so high ones are mixed in.
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ (hashes >> np.uint64(32))
+
+
+def window_minima(hashes: np.ndarray) -> np.ndarray:
+    """Places of the smallest hash of every ``WINDOW`` consecutive ones, the rightmost of equals, each once."""
+    least, at = hashes, np.arange(len(hashes))
+    span, width = 1, min(WINDOW, len(hashes))
+    while span < width:
+        # Two overlapping windows of ``span`` make one that is up to twice as wide.
+        step = min(span, width - span)
+        later = least[step:] <= least[:-step]
+        least, at = np.where(later, least[step:], least[:-step]), np.where(later, at[step:], at[:-step])
+        span += step
+    return at[np.r_[True, at[1:] != at[:-1]]]
+
+
+def kept_hashes(text: str, powers: np.ndarray, inverses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The kept hashes of a whole text and their positions, worked out ``BLOCK`` windows at a time."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    hashes, places = [], []
+    for start in range(0, max(1, len(codes) - GRAM - WINDOW + 2), BLOCK):
+        own = gram_hashes(codes[start : start + BLOCK + GRAM + WINDOW - 2], powers, inverses)
+        at = window_minima(own)
+        # Neighbouring blocks may both keep the hash where they meet.
+        at = at[at + start > places[-1][-1]] if places else at
+        if len(at):
+            hashes.append(own[at].view(np.int64))
+            places.append(at + start)
+    return np.concatenate(hashes), np.concatenate(places)
+
+
+@F.arrow_udf(KEPT)
+def _winnow(texts: pa.Array) -> pa.Array:
+    longest = BLOCK + GRAM + WINDOW
+    powers, inverses = _powers(BASE, longest), _powers(pow(BASE, -1, 1 << 64), longest)
+    found = [kept_hashes(text.as_py() or "", powers, inverses) for text in texts]
+    ends = np.cumsum([0] + [len(h) for h, _ in found])
+    flat = [np.concatenate([f[i] for f in found]) if found else np.zeros(0, np.int64) for i in (0, 1)]
+    kept = pa.StructArray.from_arrays([pa.array(flat[0], pa.int64()), pa.array(flat[1], pa.int64())], ["hash", "position"])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), kept)
 
 
 def winnow(text_col: str) -> Column:
     """``array<struct<hash: bigint, position: bigint>>``: the kept hashes of a whole text in order.
 
-    Positions count words from 0. A text of fewer words than ``GRAM`` is one gram; a
-    text that is null or has no word has the hash of no word.
+    Positions count characters from 0. A text of fewer characters than ``GRAM`` is one
+    gram; one that is null or empty has the hash of no character.
     """
-    words = f"regexp_extract_all(coalesce(`{text_col}`, ''), r'{WORD}', 0)"
-    low = (1 << OFFSET_BITS) - 1
-    hashes = "transform(if(size(part) = 0, array(''), part), w -> xxhash64(w))"
-    # The low bits hold the distance from the end of the block, so that the
-    # rightmost of equal hashes is the smallest value.
-    grams = f"transform({_doubled(hashes, GRAM, 'xxhash64(x, y)')}, (h, i) -> (h & {~low}L) | ({low} - i))"
-    minima = _doubled(grams, WINDOW, "if(y < x, y, x)")
-    kept = f"transform(array({minima}), m -> filter(m, (x, i) -> i = 0 or x != m[greatest(i - 1, 0)]))[0]"
-    placed = (
-        f"transform({kept}, v -> struct(shiftright(v, {OFFSET_BITS}) as hash, b * {BLOCK} + {low} - (v & {low}) as position))"
-    )
-    starts = f"sequence(0L, greatest(0L, cast(size(words) - {GRAM + WINDOW - 1} as bigint)) div {BLOCK})"
-    part = f"slice(words, cast(b * {BLOCK} + 1 as int), {BLOCK + GRAM + WINDOW - 2})"
-    blocks = f"flatten(transform({starts}, b -> transform(array({part}), part -> {placed})[0]))"
-    # Neighbouring blocks may both keep the hash where they meet.
-    return F.expr(
-        f"transform(transform(array({words}), words -> {blocks}), f ->"
-        " filter(f, (x, i) -> i = 0 or x.position > f[greatest(i - 1, 0)].position))[0]"
-    )
+    return _winnow(F.col(text_col))
 
 
 def digest(fingerprint: str) -> Column:

@@ -4,8 +4,9 @@ Each source has a weight schedule over training time 0 to 1. Its integral gives
 the source's share of all words; shares that ask for more repeats than allowed
 are cut to that limit and the excess goes to the others. A source's documents
 are laid end to end in an arbitrary fixed order, as often as the share asks, and
-each one's place in that row of words is turned into a training position by
-inverting the source's cumulative demand. Sorting by position gives the mix.
+each one's place in that row of words is turned into a time by inverting the source's
+cumulative demand. What all sources together have asked for by then, as a share of
+the whole, is its training position. Sorting by position gives the mix.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ class Schedule:
         return (self.start + self.end) / 2
 
 
-# Mean weights 3, 1 and 2 in turn; together they are level over training.
+# Mean weights 3, 1 and 2 in turn.
 CURRICULUM = (Schedule(4.0, 2.0), Schedule(0.5, 1.5), Schedule(1.5, 2.5))
 
 
@@ -70,7 +71,8 @@ def place(
     """``<id_col>, size, source_size, target, taken, positions`` for every row of ``docs``.
 
     ``size`` counts words that end at ASCII white space, ``taken`` the words the mix
-    takes of the document, and ``positions`` holds one training time per visit.
+    takes of the document, and ``positions`` holds one training position, from 0 to 1, per visit:
+    the share of the mix's words that come before it.
     Sources take the schedules of ``curriculum`` in turn, in code-point order, a null
     source last. Whole documents are taken, at most ``most_repeats`` times. One visit
     per source is then added or dropped if that brings it nearer its target. Rows of equal
@@ -138,7 +140,12 @@ def place(
     done = lambda at: F.greatest(F.lit(0.0), F.least(F.lit(1.0), at / F.col("target")))
     slope, mean = F.col("end") - F.col("start"), (F.col("end") + F.col("start")) / 2
     curved = lambda at: (F.sqrt(F.col("start") ** 2 + 2 * slope * mean * done(at)) - F.col("start")) / slope
-    positions = F.transform("__taken", lambda at: F.when(slope == 0, done(at)).otherwise(curved(at)))
+    time = lambda at: F.when(slope == 0, done(at)).otherwise(curved(at))
+    # All sources together ask for ``first + change * time`` words per unit of time.
+    first = sum(t * s.start / s.share for t, s in zip(targets, schedules, strict=True))
+    change = sum(t * (s.end - s.start) / s.share for t, s in zip(targets, schedules, strict=True))
+    whole = (first + change / 2) or 1.0
+    positions = F.transform("__taken", lambda at: (first * time(at) + change / 2 * time(at) ** 2) / whole)
     # At most one changed row per source.
     return laid.join(F.broadcast(changed), "__row", "left").withColumn("__taken", visits).select(
         id_col, "size", "source_size", "target", (F.size("__taken") * F.col("size")).alias("taken"), positions.alias("positions")

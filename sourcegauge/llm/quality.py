@@ -3,12 +3,14 @@
 Every rule is a SQL expression over text measures. Some measures cost far more
 than others, and some rules reject far more texts; a sample tells which. The
 cascade runs the rules in the order of rejections per second, and a text that
-one rule rejects is not measured for the next.
+one rule rejects is not measured for the next. Measures that a frame already has
+as columns are read from there.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -46,6 +48,12 @@ MEASURES = {
     "n_dup_lines": N_DUP_LINES,
     "n_repeat_words": N_REPEAT_WORDS,
 }
+# Measures that only the cascade takes, of the texts that get so far.
+DETAILS = {
+    "n_letters": r"regexp_count({text}, '[\\p{L}\\p{M}]')",
+    "n_cut_lines": r"regexp_count({text}, '(?m)(?:\\.\\.\\.|\u2026)[\\x20\\t\\r]*+$')",
+    "n_bullet_lines": r"regexp_count({text}, '(?m)^[\\x20\\t]*+[-*\u2022\u2023\u25aa\u25cf][\\x20\\t]')",
+}
 
 
 def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -80,42 +88,57 @@ class Rule:
 
 
 RULES = (
-    Rule("too few words", "{n_words} < 50"),
+    Rule("too few words", "{n_words} < 5"),
     Rule("symbols among the words", "5 * {n_symbols} > {n_words}"),
     Rule("words too short or long on average", "not {word_chars} between 2 * {n_words} and 15 * {n_words}"),
     Rule("lines repeated", "2 * {n_dup_lines} > {n_lines}"),
     Rule("word sequences repeated", "2 * {n_repeat_words} > {n_words}"),
+    Rule("few letters", "2 * {n_letters} < {word_chars}"),
+    Rule("lines cut off", "10 * {n_cut_lines} > 3 * {n_lines}"),
+    Rule("hardly more than a list", "10 * {n_bullet_lines} > 9 * {n_lines}"),
 )
 
 
-def rejects(rule: Rule, text_col: str | None = "text") -> Column:
-    """Whether ``rule`` rejects a text, measured on the spot, or by measure columns if ``text_col`` is None."""
+def rejects(rule: Rule, text_col: str = "text", known: Collection[str] = ()) -> Column:
+    """Whether ``rule`` rejects a text; measures in ``known`` are columns, the others are taken on the spot."""
     sql = rule.rejects
-    for name, measure in MEASURES.items():
-        sql = sql.replace(f"{{{name}}}", name if text_col is None else measure.replace("{text}", f"coalesce(`{text_col}`, '')"))
+    for name, measure in (MEASURES | DETAILS).items():
+        sql = sql.replace(f"{{{name}}}", name if name in known else measure.replace("{text}", f"coalesce(`{text_col}`, '')"))
     return F.expr(sql)
 
 
 def order_rules(
-    docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text", sample_rows: int = 1000
+    docs: DataFrame,
+    rules: tuple[Rule, ...] = RULES,
+    text_col: str = "text",
+    known: Collection[str] = (),
+    sample_rows: int = 1000,
 ) -> list[Rule]:
     """``rules`` by rejections per second on ``sample_rows`` texts, the best first.
 
-    The order changes only the cost of a cascade, never what it keeps.
+    A rule costs the time that it adds to reading the sample, the better of two runs. The
+    order changes only the cost of a cascade, never what it keeps.
     """
-    sample = docs.select(text_col).limit(sample_rows).cache()
-    total, gains = sample.count(), {}
-    for rule in rules:
+    sample = docs.select(text_col, *known).limit(sample_rows).cache()
+    total = sample.count()
+
+    def run(condition: Column) -> tuple[float, int]:
         started = time.perf_counter()
-        rejected = sample.where(rejects(rule, text_col)).count()
-        gains[rule] = (rejected + 1) / (total + 1) / (time.perf_counter() - started)
+        rejected = sample.where(condition).count()
+        return time.perf_counter() - started, rejected
+
+    reading = min(run(F.length(text_col) >= 0) for _ in range(2))[0]
+    gains = {}
+    for rule in rules:
+        seconds, rejected = min(run(rejects(rule, text_col, known)) for _ in range(2))
+        gains[rule] = (rejected + 1) / (total + 1) / max(seconds - reading, 1e-3)
     sample.unpersist()
     return sorted(rules, key=gains.get, reverse=True)
 
 
-def passes(ordered: list[Rule], text_col: str | None = "text") -> Column:
+def passes(ordered: list[Rule], text_col: str = "text", known: Collection[str] = ()) -> Column:
     """Whether a text passes every rule; rules after the first that rejects it are not evaluated."""
     verdict = F.lit(True)
     for rule in reversed(ordered):
-        verdict = F.when(rejects(rule, text_col), F.lit(False)).otherwise(verdict)
+        verdict = F.when(rejects(rule, text_col, known), F.lit(False)).otherwise(verdict)
     return verdict

@@ -75,11 +75,14 @@ def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
-    """Each document's quality measures and whether it passes the base limits and the rule cascade."""
-    docs = _table(spark, tables, "documents").select("doc_id", "text")
-    rules = quality.order_rules(docs)
+    """Each document's quality measures and whether it passes the base limits and the rule cascade.
+
+    Only texts within the base limits enter the cascade.
+    """
+    measured = quality.measures(_table(spark, tables, "documents").select("doc_id", "text"))
+    rules = quality.order_rules(measured, known=quality.MEASURES)
     base_failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
-    return quality.measures(docs).select(
+    return measured.select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -87,7 +90,7 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
         "n_dup_lines",
         "n_repeat_words",
         base_failed.alias("base_failed"),
-        (~base_failed & quality.passes(rules, text_col=None)).alias("kept"),
+        F.when(base_failed, F.lit(False)).otherwise(quality.passes(rules, known=quality.MEASURES)).alias("kept"),
     )
 
 

@@ -2,7 +2,8 @@
 
 Word parts get the log-odds of appearing in toxic rather than clean documents. A
 part begins at each run of letters, so also behind a hyphen or slash, and at each
-character of long runs and of scripts without spaces: no character is left unread.
+character of scripts without spaces; long runs are read from each of their characters
+on. No character is left unread.
 A passage is a stretch of parts whose summed log-odds no shorter or longer stretch
 around it exceeds; all such stretches of a text are found in one linear scan.
 The best score that chance gives in ``n`` parts follows an extreme-value law,
@@ -55,29 +56,36 @@ class ToxicityModel:
     slope: float = 1.0
 
 
-def parts_of(word: str) -> list[list[str]]:
-    """The parts of a white-space separated word in order, each as its prefixes from the longest down.
+def parts_of(word: str) -> list[list[list[str]]]:
+    """The parts of a white-space separated word in order, each as its readings.
 
-    A part reaches over joints, so that words spelt with symbols are known too. One
-    shorter than the shortest prefix is filled up with spaces.
+    A reading is a list of prefixes from the longest down. Long runs of letters can be
+    read from each of their characters on, other parts from their first only. A reading
+    reaches over joints, so that words spelt with symbols are known too. One shorter than
+    the shortest prefix is filled up with spaces.
     """
     word = word.strip(EDGES)
-    starts = {m.start(): UNSPACED_PREFIXES if m[1] else PREFIXES for m in PART.finditer(word)}
+    starts = {m.start(): ((m.start(),), UNSPACED_PREFIXES if m[1] else PREFIXES) for m in PART.finditer(word)}
     for run in LONG_RUN.finditer(word):
-        starts |= dict.fromkeys(range(run.start(), run.end() - PREFIXES[-1] + 1), PREFIXES)
-    parts = [(word[i : i + lengths[0]].ljust(lengths[-1]), lengths) for i, lengths in sorted(starts.items(), key=lambda s: s[0])]
-    return [[part[:n] for n in lengths if n <= len(part)] for part, lengths in parts] or [[]]
+        starts[run.start()] = range(run.start(), run.end() - PREFIXES[-1] + 1), PREFIXES
+    parts = [[(word[i : i + lengths[0]].ljust(lengths[-1]), lengths) for i in own] for _, (own, lengths) in sorted(starts.items())]
+    return [[[text[:n] for n in lengths if n <= len(text)] for text, lengths in part] for part in parts] or [[[]]]
 
 
 class WordScores(dict):
-    """Scores of the parts of each word of one batch, worked out once from their longest known prefixes."""
+    """Scores of the parts of each word of one batch, worked out once.
+
+    A reading scores by its longest known prefix and a part by its most toxic reading,
+    less the drift, so that long words pay it no more often than short ones.
+    """
 
     def __init__(self, model: ToxicityModel):
         self.log_odds, self.drift = model.log_odds, model.drift
 
     def __missing__(self, word: str) -> list[float]:
         known = self.log_odds
-        self[word] = scores = [next((known[s] for s in part if s in known), 0.0) - self.drift for part in parts_of(word)]
+        best = lambda readings: max(next((known[s] for s in reading if s in known), 0.0) for reading in readings)
+        self[word] = scores = [best(readings) - self.drift for readings in parts_of(word)]
         return scores
 
 
@@ -171,7 +179,7 @@ def train(
         for batch in batches:
             for text, toxic in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
                 words = set(text.as_py().lower().split())
-                for stem in {"", *(stem for word in words for part in parts_of(word) for stem in part)}:
+                for stem in {"", *(stem for word in words for part in parts_of(word) for reading in part for stem in reading)}:
                     counts.setdefault(stem, [0, 0])[toxic > 0] += 1
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(counts)), pa.array([c for c, _ in counts.values()]), pa.array([t for _, t in counts.values()])],

@@ -44,32 +44,60 @@ def test_quality_measures_match_counting(spark, texts):
 
 
 def test_cascade_verdict_does_not_depend_on_rule_order(spark, texts):
-    docs = with_ids(spark, [*texts, "good plain words all of them differ " + " ".join(f"w{i}" for i in range(60))])
+    good = "good plain words all of them differ " + " ".join(chr(97 + i % 26) * (3 + i // 26) for i in range(60))
+    poor = ["1 2 3 4 5 6 7 88 99", "one line ...\nand two more…\nthree goes on here", "- a bc def\n* ghi jkl\n• mno pqr"]
+    docs = with_ids(spark, [good, *poor, *ODD_TEXTS])
     rules = list(quality.RULES)
-    kept = [{r.doc_id for r in docs.where(quality.passes(order)).collect()} for order in (rules, rules[::-1])]
-    assert kept[0] == kept[1] == {len(texts)}
+    kept = [{r.doc_id for r in docs.where(quality.passes(order)).collect()} for order in (rules, rules[::-1], quality.order_rules(docs))]
+    assert kept == [{0}] * 3
+    measured = quality.measures(docs)
+    assert {r.doc_id for r in measured.where(quality.passes(rules, known=quality.MEASURES)).collect()} == {0}
 
 
-def test_fingerprints_find_every_shared_passage(spark):
-    rng = random.Random(4)
-    least = fingerprints.GRAM + fingerprints.WINDOW - 1
-    rows = []
-    for i in range(40):
-        passage = [rng.choice("abcdefgh") for _ in range(least)]
-        a, b = ([rng.choice("mnopq") for _ in range(rng.randint(0, 30))] for _ in range(2))
-        rows.append((i, " ".join(a + passage), " ".join(passage + b)))
-    both = spark.createDataFrame(rows, "i int, a string, b string")
-    both = both.select(fingerprints.winnow("a").alias("a"), fingerprints.winnow("b").alias("b"))
-    assert all(r.near > 0 for r in both.select(fingerprints.likeness("a", "b").alias("near")).collect())
+def test_cascade_measures_no_rejected_text(spark):
+    docs = with_ids(spark, ["reject", "keep"])
+    fails = quality.Rule("fails on what the first rule rejects", "if(text = 'reject', cast(raise_error('measured') as boolean), false)")
+    ordered = [quality.Rule("first", "text = 'reject'"), fails]
+    assert [r.text for r in docs.where(quality.passes(ordered)).collect()] == ["keep"]
+    with pytest.raises(Exception, match="measured"):
+        docs.where(quality.passes(ordered[::-1])).collect()
+
+
+def plain_winnowing(text):
+    """Positions kept by trying every window; hashes are taken one gram at a time."""
+    k, w, size = fingerprints.GRAM, fingerprints.WINDOW, 1 << 64
+
+    def gram(part):
+        h = sum((ord(c) + 1) * pow(fingerprints.BASE, i, size) for i, c in enumerate(part)) % size
+        h = (h ^ h >> 32) * 0xD6E8FEB86659FD93 % size
+        return h ^ h >> 32
 
+    hashes = [gram(text[i : i + k]) for i in range(max(1, len(text) - k + 1))]
+    windows = [range(i, min(i + w, len(hashes))) for i in range(max(1, len(hashes) - w + 1))]
+    kept = sorted({min(window, key=lambda i: (hashes[i], -i)) for window in windows})
+    return [((hashes[i] + size // 2) % size - size // 2, i) for i in kept]
 
-def test_fingerprints_find_passages_without_spaces_at_any_offset(spark):
+
+def test_fingerprints_match_trying_every_window(spark, texts, monkeypatch):
+    rng = random.Random(5)
+    texts = [*texts, "ab" * 100, "天地人山水火" * 30, *("".join(rng.choices("ab 天", k=n)) for n in range(20, 260, 7))]
+    rows = fingerprints.add_fingerprint(with_ids(spark, texts), out_col="f").collect()
+    expected = {i: plain_winnowing(text or "") for i, text in enumerate(texts)}
+    assert {r.doc_id: [tuple(x) for x in r.f] for r in rows} == expected
+    monkeypatch.setattr(fingerprints, "BLOCK", 16)
+    tables = [fingerprints._powers(b, 100) for b in (fingerprints.BASE, pow(fingerprints.BASE, -1, 1 << 64))]
+    for i, text in enumerate(texts):
+        hashes, places = fingerprints.kept_hashes(text or "", *tables)
+        assert list(zip(hashes.tolist(), places.tolist())) == expected[i]
+
+
+def test_fingerprints_find_every_shared_passage(spark):
     rng = random.Random(6)
     some = lambda letters, n: "".join(rng.choices(letters, k=n))
     rows = []
     for i in range(34):
-        for shared, other in (("天地人山水火", "日月木金土石"), ("abcdefgh", "mnopqrst")):
-            passage = some(shared, 20)
+        for shared, other in (("天地人山水火", "日月木金土石"), ("abcdefgh", "mnopqrst"), ("ab cd ef", "mn op")):
+            passage = some(shared, fingerprints.GRAM + fingerprints.WINDOW - 1)
             rows.append((some(other, 17) + passage + some(other, 9), some(other, 17 + i) + passage))
     both = spark.createDataFrame(rows, "a string, b string").select(fingerprints.winnow("a").alias("a"), fingerprints.winnow("b").alias("b"))
     assert all(r.near > 0 for r in both.select(fingerprints.likeness("a", "b").alias("near")).collect())
@@ -150,6 +178,12 @@ def test_mix_takes_what_the_targets_ask(spark):
         own = [r for r in placed if r.source == source]
         assert sum(r.taken for r in own) == pytest.approx(own[0].target, rel=0.01)
         assert all(r.taken <= 2 * r.size and len(r.positions) * r.size == r.taken for r in own)
+    # A position is the share of the mix that comes before it.
+    visits = sorted((at, r.size) for r in placed for at in r.positions)
+    total, before = sum(size for _, size in visits), 0
+    for at, size in visits:
+        assert at == pytest.approx(before / total, abs=0.03)
+        before += size
     mixed = mixing.mix(docs)
     assert mixed.columns == docs.columns
     assert mixed.count() == sum(len(r.positions) for r in placed)
