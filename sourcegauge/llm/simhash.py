@@ -10,6 +10,10 @@ segment differs in at most one bit. Every segment is indexed once per bit with
 that bit wiped out; such a segment then agrees in at least one of its variants.
 An equality join on the variants gives the candidates and the join condition
 checks the whole distance, so only true links leave the join.
+
+The index has 64 rows per fingerprint, far more than Spark expects from the size of
+the table it is made of. Its joins therefore ask to be merged; Spark would otherwise
+send one side whole to its driver.
 """
 
 from __future__ import annotations
@@ -106,7 +110,7 @@ def pivot_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     place = F.struct("n_docs", (-F.col("node")).alias("rank"), "fingerprint")
     pivots = keys.groupBy("bit", "rest").agg(F.count("*").alias("n"), F.max(place).alias("a"), F.min(place).alias("b")).where("n > 1")
     linked = lambda pivot: F.expr(f"if(node != -{pivot}.rank and bit_count(fingerprint ^ {pivot}.fingerprint) <= {max_bits}, -{pivot}.rank, null)")
-    shared = keys.join(pivots, ["bit", "rest"]).where(linked("a").isNotNull() | linked("b").isNotNull() | (F.col("n") > 3))
+    shared = keys.join(pivots.hint("merge"), ["bit", "rest"]).where(linked("a").isNotNull() | linked("b").isNotNull() | (F.col("n") > 3))
     return materialise(shared.select("bit", "rest", "node", "fingerprint", "n", linked("a").alias("first"), linked("b").alias("last")), "simhash-index")
 
 
@@ -116,14 +120,14 @@ def links_between_groups(keys: DataFrame, labels: DataFrame, max_bits: int) -> D
     Only nodes outside the largest group of their key are compared with the key's others,
     so a dense group meets the few strangers among it and never itself.
     """
-    large = keys.where("n > 3").select("bit", "rest", "node", "fingerprint").join(labels, "node", "left")
+    large = keys.where("n > 3").select("bit", "rest", "node", "fingerprint").join(labels.hint("merge"), "node", "left")
     large = materialise(large.withColumn("label", F.coalesce("label", "node")), "simhash-large-keys")
     sizes = large.groupBy("bit", "rest", "label").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("bit", "rest").agg(F.max(F.struct("n", "label")).alias("largest"))
-    strangers = large.join(largest, ["bit", "rest"]).where("label != largest.label")
+    strangers = large.join(largest.hint("merge"), ["bit", "rest"]).where("label != largest.label")
     differing = "(a.fingerprint ^ b.fingerprint)"
     pairs = strangers.alias("a").join(
-        large.alias("b"),
+        large.alias("b").hint("merge"),
         F.expr(
             "a.bit = b.bit and a.rest = b.rest and a.label != b.label"
             f" and bit_count{differing} <= {max_bits} and a.bit = {_first_agreeing_bit(differing, max_bits)}"
@@ -163,10 +167,10 @@ def near_duplicate_groups(
         marked.where(F.col(id_col).isNotNull()).groupBy("fingerprint").agg(F.min(id_col).alias("node"), F.count("*").alias("n_docs")),
         "simhash-distinct",
     )
-    groups = distinct.join(linked_groups(distinct, max_bits), "node", "left").select(
+    groups = distinct.join(linked_groups(distinct, max_bits).hint("merge"), "node", "left").select(
         "fingerprint", F.coalesce("label", "node").alias("component_id")
     )
-    return marked.join(groups, "fingerprint", "left").select(id_col, "fingerprint", "component_id")
+    return marked.join(groups.hint("merge"), "fingerprint", "left").select(id_col, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

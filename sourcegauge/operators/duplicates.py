@@ -142,7 +142,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of the node its label names (pointer jumping, which doubles the distance
     labels travel). Rounds go on until none changes a label, so chains may have
     any length; each writes its labels to the checkpoint folder, which keeps
-    the plan short and lets a lost executor's share be read again.
+    the plan short and lets a lost executor's share be read again. Labels are merged,
+    never broadcast, so what the driver holds does not grow with the graph.
     """
     edges = edges.select("src", "dst")
     both = cut_lineage(edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
@@ -153,9 +154,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     while labels.where("changed").limit(1).count():
         known = labels.select("node", "label")
-        near = both.join(known.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
+        near = both.join(known.withColumnRenamed("node", "src").hint("merge"), "src").select(F.col("dst").alias("node"), "label")
         named = known.select(F.col("node").alias("via"), F.col("label").alias("onward"))
-        own = known.join(named, F.col("label") == F.col("via")).select(
+        own = known.join(named.hint("merge"), F.col("label") == F.col("via")).select(
             "node", F.col("onward").alias("label"), F.col("label").alias("old")
         )
         labels = cut_lineage(

@@ -85,3 +85,17 @@ def test_rows_of_one_id_are_judged_by_themselves(spark):
     rows = [(1, "a b c d e"), (1, "a b c d e"), (1, "quite another text than that"), (None, "x"), (None, "x")]
     kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(r.text for r in kept) == ["a b c d e", "quite another text than that", "x"]
+
+
+def planned(step, monkeypatch, capsys):
+    """The plans of all tables that ``step`` stores and of its result."""
+    store = simhash.materialise
+    monkeypatch.setattr(simhash, "materialise", lambda df, name: df.explain() or store(df, name))
+    step().explain()
+    return capsys.readouterr().out
+
+
+def test_index_is_never_sent_to_the_driver(spark, monkeypatch, capsys):
+    docs = spark.createDataFrame([(i, f"a b c d {i % 7} e f g") for i in range(50)], "doc_id long, text string")
+    plans = planned(lambda: near_duplicate_groups(docs), monkeypatch, capsys)
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
