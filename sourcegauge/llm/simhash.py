@@ -184,5 +184,5 @@ def drop_near_duplicates(
     rows = materialise(docs.withColumn("__row", F.monotonically_increasing_id()), "documents-by-row")
     groups = near_duplicate_groups(rows, shingle_words, max_bits, "__row", text_col).select("__row", "component_id")
     order = F.struct(F.col(id_col).isNull(), F.col(id_col), F.col("__row"))
-    first = rows.select("__row", order.alias("place")).join(groups, "__row").groupBy("component_id").agg(F.min("place").alias("first"))
-    return rows.join(first.select("first.__row"), "__row", "left_semi").select(docs.columns)
+    first = rows.select("__row", order.alias("place")).join(groups.hint("merge"), "__row").groupBy("component_id").agg(F.min("place").alias("first"))
+    return rows.join(first.select("first.__row").hint("merge"), "__row", "left_semi").select(docs.columns)

@@ -99,3 +99,11 @@ def test_index_is_never_sent_to_the_driver(spark, monkeypatch, capsys):
     docs = spark.createDataFrame([(i, f"a b c d {i % 7} e f g") for i in range(50)], "doc_id long, text string")
     plans = planned(lambda: near_duplicate_groups(docs), monkeypatch, capsys)
     assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
+def test_dropping_copies_sends_no_groups_to_the_driver(spark, monkeypatch, capsys):
+    docs = spark.createDataFrame([(i, f"a b c d {i % 7} e f g") for i in range(50)], "doc_id long, text string")
+    groups = docs.selectExpr("doc_id as __row", "0L as fingerprint", "doc_id % 7 as component_id")
+    monkeypatch.setattr(simhash, "near_duplicate_groups", lambda *_: groups)
+    plans = planned(lambda: drop_near_duplicates(docs), monkeypatch, capsys)
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
