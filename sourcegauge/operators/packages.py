@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sourcegauge.functions.text import LOW_SET
 from sourcegauge.operators.lines import FILE_KEYS, split_source_lines
+from sourcegauge.session import materialise
 
 GAP = r"[ \t\f]"
 NAME = r"[\p{L}\p{Nl}_][\w\p{M}]*+"
@@ -31,14 +32,17 @@ PACKAGE = rf"(?U)(?:^{GAP}*+(?:import|from){GAP}++|,{GAP}*+)({NAME})"
 
 def statement_lines(features: DataFrame) -> DataFrame:
     """``repository_url, text`` of code lines that may import something, without comments;
-    lines that end in a backslash are joined with the next."""
+    lines that end in a backslash are joined with the next.
+
+    These few lines are stored, so that files are split into lines once."""
     in_file = Window.partitionBy(*FILE_KEYS).orderBy("line_no")
     bare = F.regexp_replace("line", r"(?s)#.*", "")
     code = features.where("line_class = 'code'").select(*FILE_KEYS, "line_no", bare.alias("text"))
     code = code.withColumn("goes_on", F.col("text").endswith("\\"))
     joined = (F.lag("line_no").over(in_file) == F.col("line_no") - 1) & F.lag("goes_on").over(in_file)
     code = code.withColumn("joined", F.coalesce(joined, F.lit(False)))
-    alone = code.where("not goes_on and not joined and text like '%import%'").select("repository_url", "text")
+    code = materialise(code.where("goes_on or joined or text like '%import%'"), "statement-lines")
+    alone = code.where("not goes_on and not joined").select("repository_url", "text")
     parts = code.where("goes_on or joined")
     parts = parts.withColumn("start", F.max(F.when(~F.col("joined"), F.col("line_no"))).over(in_file))
     pieces = F.array_sort(F.collect_list(F.struct("line_no", "text")))

@@ -1,6 +1,8 @@
 """Tasks and plans of the jobs over fetched files keep their size in larger corpora."""
 
+from sourcegauge.operators import packages
 from sourcegauge.operators import snapshots as S
+from sourcegauge.plans.corpus import Corpus
 
 from golden import FETCHED, repo_files_frame
 
@@ -14,3 +16,11 @@ def test_tasks_follow_the_number_of_files(spark, monkeypatch):
     monkeypatch.setattr(S, "FILES_PER_TASK", 5)
     assert S.latest_snapshot_files(_files(spark, 200)).rdd.getNumPartitions() == 40
     assert S.latest_snapshot_files(_files(spark, 1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_files_are_split_once_for_import_statements(spark, capsys):
+    found = packages.statement_lines(Corpus(spark, "unused", repo_files=_files(spark, 1)).features)
+    assert sorted(r.text for r in found.collect()) == ["import os,    left", "x = 1; import right"]
+    capsys.readouterr()
+    found.explain()
+    assert "posexplode" not in capsys.readouterr().out
