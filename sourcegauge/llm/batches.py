@@ -15,13 +15,13 @@ ship_by_value(__name__)
 BYTES_AT_ONCE = 8 << 20
 
 
-def in_parts(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
-    """``batches`` in slices whose texts hold about ``BYTES_AT_ONCE`` bytes, a longer text alone."""
+def in_parts(batches: Iterable[pa.RecordBatch], column: int, size: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """``batches`` in slices whose texts hold about ``size`` bytes, a longer text alone."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy())
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(ends, before + BYTES_AT_ONCE, side="right")))
+            end = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(start, end - start)
             start = end

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,6 +48,9 @@ EMPTY = np.uint64((1 << 64) - 1)
 # contexts are known everywhere; they have at most 2^(8 * SHARED) continuations.
 SHARED = 3
 BUCKET_GRAMS = 1 << 19
+# Distinct grams and words that a task counts before it passes them on, and rows it passes on at once.
+GRAMS_HELD, WORDS_HELD, ROWS_AT_ONCE = 1 << 21, 1 << 17, 1 << 17
+NO_GRAMS = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 # So many grams are looked up in one copy of a bucket.
 GRAMS_PER_COPY = 1 << 28
 
@@ -203,6 +206,53 @@ def gram_blocks(texts: list[bytes]) -> Iterator[tuple[int, int, np.ndarray, np.n
         done, group, size = i + 1, [], 0
 
 
+def added_up(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of several lists, in order, and the sums of their counts."""
+    grams, n = (np.concatenate(x) for x in zip(*counted, strict=True))
+    order = np.argsort(grams, kind="stable")
+    grams = grams[order]
+    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[: len(grams)])
+    return grams[first], np.add.reduceat(n[order], first) if len(first) else n
+
+
+def _word_rows(words: Counter) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(list(words), pa.binary()), pa.nulls(len(words), pa.int64()), pa.array(list(words.values()), pa.int64())],
+        ["word", "gram", "n"],
+    )
+
+
+def _gram_rows(grams: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for at in range(0, len(grams), ROWS_AT_ONCE):
+        own = grams[at : at + ROWS_AT_ONCE].astype(np.int64)
+        columns = [pa.nulls(len(own), pa.binary()), pa.array(own), pa.array(n[at : at + ROWS_AT_ONCE])]
+        yield pa.RecordBatch.from_arrays(columns, ["word", "gram", "n"])
+
+
+def count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of words and grams, added up over many texts; only so many of them are held at a time."""
+    words, grams = Counter(), NO_GRAMS
+    for batch in in_parts(batches, 0):
+        data, pending = [], []
+        for text in batch.column(0):
+            own = text.as_py().lower().split()
+            words.update(own)
+            data.append(b" ".join(own))
+        words[b""] += len(data)
+        for *_, found in gram_blocks(data):
+            found = found[found & np.uint64(0xFF) != np.uint64(START[0])]
+            pending.append(np.unique(found, return_counts=True))
+        grams = added_up([grams, *pending])
+        if len(words) >= WORDS_HELD:
+            yield _word_rows(words)
+            words = Counter()
+        if len(grams[0]) >= GRAMS_HELD:
+            yield from _gram_rows(*grams)
+            grams = NO_GRAMS
+    yield _word_rows(words)
+    yield from _gram_rows(*grams)
+
+
 def corpus_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``word, gram, n``: how often each lower-cased word (``gram`` null) and each
     byte with its full context (``word`` null) occurs in all of ``docs``.
@@ -211,31 +261,7 @@ def corpus_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).cast("binary"))
 
-    def run(batches):
-        for batch in batches:
-            words: Counter = Counter()
-            data = []
-            for text in batch.column(0):
-                own = text.as_py().lower().split()
-                words.update(own)
-                data.append(b" ".join(own))
-            words[b""] = len(data)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(words), pa.binary()), pa.nulls(len(words), pa.int64()), pa.array(list(words.values()), pa.int64())],
-                ["word", "gram", "n"],
-            )
-            pending = []
-            for *_, grams in gram_blocks(data):
-                grams = grams[grams & np.uint64(0xFF) != np.uint64(START[0])]
-                pending.append(np.unique(grams, return_counts=True))
-            grams = np.concatenate([g for g, _ in pending] or [np.zeros(0, np.uint64)])
-            found, where = np.unique(grams, return_inverse=True)
-            n = np.bincount(where, np.concatenate([n for _, n in pending] or [[]]), len(found)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.nulls(len(found), pa.binary()), pa.array(found.astype(np.int64)), pa.array(n)], ["word", "gram", "n"]
-            )
-
-    counted = texts.mapInArrow(run, "word binary, gram bigint, n bigint")
+    counted = texts.mapInArrow(count_batches, "word binary, gram bigint, n bigint")
     return counted.groupBy("word", "gram").agg(F.sum("n").alias("n"))
 
 

@@ -6,8 +6,10 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -251,3 +253,30 @@ def test_toxic_words_are_found_wherever_they_stand(spark):
     found = found.orderBy("doc_id").collect()
     assert [r.toxicity >= 0.5 for r in found] == [True] * len(toxic) + [False]
     assert [{(p.first_word, p.end_word) for p in r.toxic_passages} for r in found[:-1]] == [{(1, 2)}] * len(toxic)
+
+
+def peak_megabytes(rows):
+    tracemalloc.start()
+    for _ in rows:
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return peak / 1e6
+
+
+def made_up_texts(megabytes, word):
+    letters = np.random.default_rng(3).integers(97, 123, megabytes * 1_000_000, np.uint8)
+    letters[::word] = 32
+    return [letters[i : i + 20_000].tobytes() for i in range(0, len(letters), 20_000)]
+
+
+def test_counting_a_large_batch_holds_a_part_of_it():
+    batch = pa.RecordBatch.from_arrays([pa.array(made_up_texts(30, 500), pa.binary())], ["text"])
+    assert peak_megabytes(ppm.count_batches([batch])) < 1000
+
+
+def test_counts_of_many_batches_are_added_up_within_a_task():
+    batches = [pa.RecordBatch.from_arrays([pa.array([b"Ab ab"], pa.binary())], ["text"])] * 5
+    rows = [tuple(row.values()) for rows in ppm.count_batches(batches) for row in rows.to_pylist()]
+    assert {(w, n) for w, _, n in rows if w is not None} == {(b"ab", 10), (b"", 5)}
+    assert len(rows) == len({row[:2] for row in rows}) and sum(n for w, _, n in rows if w is None) == 5 * 6
