@@ -14,6 +14,7 @@ import functools
 import heapq
 import json
 import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ from sourcegauge.llm.batches import in_parts
 
 ship_by_value(__name__)
 
+# Encoding takes some thirty times the memory of its text.
+BYTES_AT_ONCE = 3 << 20
+
 # A word piece never spans the start of a space that a non-space follows, so a
 # text can be cut there and equal units can share one encoding.
 UNIT_START = re.compile(r"(?= \S)")
@@ -231,6 +235,15 @@ def encode_texts(texts: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     return gathered, np.diff(text_stops, prepend=0)
 
 
+def encode_batches(batches: Iterable[pa.RecordBatch], at: int, vocabulary: Vocabulary, names: list[str]) -> Iterator[pa.RecordBatch]:
+    """``batches`` with the token ids of the texts in column ``at`` as a last column."""
+    for batch in in_parts(batches, at, BYTES_AT_ONCE):
+        ids, counts = encode_texts([t or "" for t in batch.column(at).to_pylist()], vocabulary)
+        offsets = np.append(0, np.cumsum(counts))
+        column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+        yield pa.RecordBatch.from_arrays([*batch.columns, column], names)
+
+
 def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """``docs`` with the token ids of its whole text in ``ids_col`` (array of int).
 
@@ -244,12 +257,7 @@ def encode(docs: DataFrame, vocabulary_path: str, text_col: str = "text", ids_co
     at = kept.columns.index(text_col)
 
     def run(batches):
-        vocabulary = load_vocabulary(vocabulary_path)
-        for batch in in_parts(batches, at):
-            ids, counts = encode_texts([t or "" for t in batch.column(at).to_pylist()], vocabulary)
-            offsets = np.append(0, np.cumsum(counts))
-            column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, column], schema.names)
+        return encode_batches(batches, at, load_vocabulary(vocabulary_path), schema.names)
 
     return kept.mapInArrow(run, schema)
 

@@ -280,3 +280,10 @@ def test_counts_of_many_batches_are_added_up_within_a_task():
     rows = [tuple(row.values()) for rows in ppm.count_batches(batches) for row in rows.to_pylist()]
     assert {(w, n) for w, _, n in rows if w is not None} == {(b"ab", 10), (b"", 5)}
     assert len(rows) == len({row[:2] for row in rows}) and sum(n for w, _, n in rows if w is None) == 5 * 6
+
+
+def test_encoding_a_large_batch_holds_a_part_of_it():
+    vocabulary = bpe.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = pa.array([t.decode() for t in made_up_texts(9, 8)])
+    batch = pa.RecordBatch.from_arrays([texts], ["text"])
+    assert peak_megabytes(bpe.encode_batches([batch], 0, vocabulary, ["text", "ids"])) < 500
