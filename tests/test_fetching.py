@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sourcegauge import schemas
 from sourcegauge.plans import fetching
+from sourcegauge.sources.checkouts import newest_commits
 from sourcegauge.sources.intake import queue_records_stream
 from sourcegauge.streaming import queue as Q
 
@@ -116,6 +117,16 @@ def test_only_repositories_that_moved_on_are_fetched_again(spark, tmp_path):
     assert run("fourth") == {"still": (False, 1, 40), "moved": (False, 3, 40)}
 
 
+def test_newest_commits_are_asked_for_by_many_tasks(spark, tmp_path):
+    remote = commit(tmp_path / "one", a="x = 1\n")
+    urls = spark.createDataFrame([(f"https://h.example/o/r{i}",) for i in range(40)], "repository_url string")
+    mirrors = urls.withColumn("remote", F.lit(remote)).repartition(3).hint("merge")
+    found = newest_commits(urls.distinct(), protocols="file", mirrors=mirrors)
+    told = found.withColumn("task", F.spark_partition_id()).collect()
+    assert len({r.task for r in told}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len({r.repository_url for r in told}) == 40 and {len(r.commit_id) for r in told} == {40}
+
+
 @pytest.mark.parametrize("url, host, path", [
     (" HTTPS://me@Git.Example:81/a/b.git\n", "git.example:81", "a/b.git"), ("git@h.example:a/b", "h.example", "a/b"),
     ("a/b", None, None), ("x@y/z:1", None, None), (None, None, None), ("ftp://h/", "h", ""),
