@@ -1,5 +1,7 @@
 """Tasks and plans of the jobs over fetched files keep their size in larger corpora."""
 
+import re
+
 from sourcegauge.operators import packages
 from sourcegauge.operators import snapshots as S
 from sourcegauge.plans.corpus import Corpus
@@ -24,3 +26,25 @@ def test_files_are_split_once_for_import_statements(spark, capsys):
     capsys.readouterr()
     found.explain()
     assert "posexplode" not in capsys.readouterr().out
+
+
+def _plan(df, capsys):
+    capsys.readouterr()
+    df.explain()
+    return re.sub(r"#\d+L?", "", capsys.readouterr().out)
+
+
+def test_contents_move_once_to_find_current_fetches(spark, monkeypatch, capsys):
+    files = _files(spark, 3).unionByName(repo_files_frame(spark, [(0, "https://h.example/o/r", FETCHED, "old.py", b"", None)]))
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Tables that Spark cannot tell to be small.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        current = S.latest_snapshot_files(files)
+        assert "SortMergeJoin" not in _plan(current, capsys)
+        monkeypatch.setattr(S, "BROADCAST_FETCHES", 0)
+        many = S.latest_snapshot_files(files)
+        assert "SortMergeJoin" in _plan(many, capsys)
+        assert sorted(r.path for r in current.collect()) == sorted(r.path for r in many.collect()) == ["m0.py", "m1.py", "m2.py"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
