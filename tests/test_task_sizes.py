@@ -34,6 +34,14 @@ def _plan(df, capsys):
     return re.sub(r"#\d+L?", "", capsys.readouterr().out)
 
 
+def test_tasks_that_group_lines_follow_the_number_of_files(spark, monkeypatch, capsys):
+    monkeypatch.setattr(S, "FILES_PER_TASK", 5)
+    measures = Corpus(spark, "unused", repo_files=_files(spark, 200)).measures
+    assert "hashpartitioning(repository_url, line_class, line, 40)" in _plan(measures, capsys)
+    row = measures.first()
+    assert (row.python_files, row.number_of_lines, row.n_distinct, row.libraries) == (200, 600, 3, ["os,"])
+
+
 def test_contents_move_once_to_find_current_fetches(spark, monkeypatch, capsys):
     files = _files(spark, 3).unionByName(repo_files_frame(spark, [(0, "https://h.example/o/r", FETCHED, "old.py", b"", None)]))
     kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
